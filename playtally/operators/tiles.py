@@ -1,0 +1,62 @@
+"""The part of the overlap count that runs inside a task: one tile of a sparse matrix product."""
+
+import sys
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ships these functions with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELLS = "first long, second long, shared int"
+ADDITIONS_PER_STEP = 500_000
+
+
+def multiply_tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Add up the members' slot lists per tile and yield the non-zero :data:`CELLS`.
+
+    The batches are sorted by tile (``row_block``, ``column_block``) and hold each member's sorted
+    ``row_slots`` and ``column_slots``. One ``width`` by ``width`` tile is in memory at a time.
+    """
+    for (row_block, column_block), parts in groupby(_cut_at_tiles(batches), _tile_of):
+        tile = np.zeros(width * width, np.int32)
+        for part in parts:
+            _accumulate(tile, width, part, on_diagonal=row_block == column_block)
+        filled = np.flatnonzero(tile)
+        rows, columns = np.divmod(filled, width)
+        cells = {
+            "first": rows + row_block * width,
+            "second": columns + column_block * width,
+            "shared": tile[filled],
+        }
+        yield from pa.table(cells).to_batches(max_chunksize=65_536)
+
+
+def _tile_of(part: pa.RecordBatch) -> tuple[int, int]:
+    return part["row_block"][0].as_py(), part["column_block"][0].as_py()
+
+
+def _cut_at_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        moves_on = np.diff(batch["row_block"]) | np.diff(batch["column_block"])
+        for start, stop in pairwise([0, *(np.flatnonzero(moves_on) + 1), len(batch)]):
+            yield batch[start:stop]
+
+
+def _accumulate(tile: np.ndarray, width: int, part: pa.RecordBatch, on_diagonal: bool) -> None:
+    """Add a member's column slots to each of their rows; on the diagonal only the upper half."""
+    row_lists, column_lists = part["row_slots"], part["column_slots"]
+    rows, columns = row_lists.flatten().to_numpy(), column_lists.flatten().to_numpy()
+    member = np.repeat(np.arange(len(part)), row_lists.value_lengths())
+    sizes = column_lists.value_lengths().to_numpy()
+
+    stops = np.cumsum(sizes)[member]
+    spans = stops - np.arange(len(rows)) if on_diagonal else sizes[member]
+    steps = np.flatnonzero(np.diff(np.cumsum(spans) // ADDITIONS_PER_STEP)) + 1
+    for start, stop in pairwise([0, *steps, len(rows)]):
+        span = spans[start:stop]
+        picks = np.arange(span.sum()) + np.repeat(stops[start:stop] - np.cumsum(span), span)
+        np.add.at(tile, np.repeat(rows[start:stop] * width, span) + columns[picks], np.int32(1))

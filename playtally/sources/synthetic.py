@@ -1,0 +1,62 @@
+"""Made-up inputs of any size, for trying the jobs out and for load tests."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from playtally.functions.times import DAY, MICROSECOND, moment
+from playtally.schemas import Inputs
+
+# The categories from which values are drawn.
+GENRES = ("Action", "Comedy", "Drama", "Sci-Fi", "Horror", "Documentary", "Animation")
+COUNTRIES = ("USA", "UK", "Canada", "Australia", "Germany", "France", "Japan", "Brazil", "India")
+AGE_GROUPS = ("13-17", "18-24", "25-34", "35-44", "45-54", "55+")
+DEVICES = ("Mobile", "Tablet", "Smart TV", "Desktop", "Laptop", "Console")
+
+
+def synthetic_inputs(
+    spark: SparkSession,
+    as_of: datetime,
+    n_users: int = 1000,
+    n_movies: int = 200,
+    n_events: int = 10_000,
+    seed: int = 0,
+) -> Inputs:
+    """Clean, uniformly drawn inputs: three years of signups and 30 days of viewing.
+
+    Every value is a hash of its row number and the seed, so a retried task makes the same rows.
+    """
+
+    def draw(what: str, values: range) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(seed), F.lit(what)), len(values)) + values.start
+
+    def pick(what: str, values: Sequence[str]) -> Column:
+        return F.get(F.lit(list(values)), draw(what, range(len(values))).cast("int")).alias(what)
+
+    user_numbers, movie_numbers = range(1, n_users + 1), range(1, n_movies + 1)
+    age_of_viewing = F.lit(MICROSECOND) * draw("timestamp", range(30 * DAY // MICROSECOND))
+    return Inputs(
+        watch_logs=spark.range(n_events).select(
+            F.format_string("U%04d", draw("user_id", user_numbers)).alias("user_id"),
+            F.format_string("M%04d", draw("movie_id", movie_numbers)).alias("movie_id"),
+            draw("watch_time", range(5, 180)).cast("double").alias("watch_time"),
+            pick("device", DEVICES),
+            (moment(as_of) - age_of_viewing).alias("timestamp"),
+        ),
+        movies=spark.range(1, n_movies + 1).select(
+            F.format_string("M%04d", "id").alias("movie_id"),
+            F.format_string("Movie Title %d", "id").alias("title"),
+            pick("genre", GENRES),
+            draw("duration", range(60, 180)).cast("string").alias("duration"),
+            draw("release_year", range(2000, 2025)).cast("int").alias("release_year"),
+        ),
+        users=spark.range(1, n_users + 1).select(
+            F.format_string("U%04d", "id").alias("user_id"),
+            F.format_string("User %d", "id").alias("name"),
+            (moment(as_of) - F.lit(DAY) * draw("tenure", range(1, 1096))).alias("signup_date"),
+            pick("country", COUNTRIES),
+            pick("age_group", AGE_GROUPS),
+        ),
+    )
