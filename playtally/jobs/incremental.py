@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.jobs.maintained import MaintainedTable, touched_dates
-from playtally.operators.frames import union_all
 from playtally.plans import estimates, marts
 from playtally.plans.cleaning import clean_movies, clean_users, clean_watch_logs
 from playtally.plans.profiles import latest_changes
@@ -144,13 +143,19 @@ class UserProfiles(MaintainedTable):
 
     PROFILES = Table("users", USER_UPDATES, key=("user_id",))
     tables = (PROFILES,)
+    sources = ("user_updates",)
 
-    def start_from(self, users: DataFrame) -> None:
-        """Store the profiles as they were before any change, unless something is stored already."""
+    def __init__(self, spark: SparkSession, path: str, starting_users: DataFrame) -> None:
+        super().__init__(spark, path)
+        unchanged = {"update_id": F.lit(None), "changed_at": F.lit(None), "deleted": F.lit(False)}
+        self.starting = clean_users(starting_users).withColumns(unchanged)
+
+    def load(self, rows: DataFrame, load_id: str) -> bool:
+        """Merge a delivery of changes. Before the first, the starting profiles are stored."""
         if self.is_new:
-            unchanged = {"update_id": F.lit(None), "changed_at": F.lit(None), "deleted": F.lit(False)}
             with self.store.commit("(starting profiles)") as commit:
-                commit.write(self.PROFILES, clean_users(users).withColumns(unchanged))
+                commit.write(self.PROFILES, self.starting)
+        return super().load(rows, load_id)
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         precedence = F.struct("changed_at", "update_id")

@@ -19,6 +19,8 @@ class IngestedFeed(MaintainedTable):
     folder.
     """
 
+    sources = ("csv_lines",)
+
     def __init__(self, spark: SparkSession, path: str, feed: str) -> None:
         super().__init__(spark, path)
         self.feed = feed

@@ -1,9 +1,11 @@
 """Stored tables that are kept current one load at a time, by a schedule or by a stream."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.frames import union_all
 from playtally.sources.store import Commit, Store, Table
 
 
@@ -13,9 +15,20 @@ class MaintainedTable(ABC):
     tables: tuple[Table, ...]
     """What is stored. The first is the table that readers see."""
 
+    sources: tuple[str, ...] = ("watch_logs",)
+    """The raw tables whose rows make up a load."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = Store(spark, path)
 
+    def gather(self, read: Callable[[SparkSession, str, str], DataFrame], data_dir: str) -> DataFrame:
+        """The rows of all sources in a data folder, through a batch or a streaming reader."""
+        return union_all(read(self.store.spark, data_dir, name) for name in self.sources)
+
+    def from_stream(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches are loaded. A table may put a stateful step in front."""
+        return stream
+
     def load(self, rows: DataFrame, load_id: str) -> bool:
         """Merge a delivery of raw rows. Returns false, and does nothing, if its id is known."""
         if self.store.has(load_id):

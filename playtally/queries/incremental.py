@@ -44,8 +44,8 @@ def late_viewing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users table after the change feed's updates, inserts and deletes."""
-    profiles = UserProfiles(spark, new_folder(spark, "profiles"))
-    profiles.start_from(read_table(spark, data_dir, "users"))
+    users = read_table(spark, data_dir, "users")
+    profiles = UserProfiles(spark, new_folder(spark, "profiles"), users)
     profiles.load(read_table(spark, data_dir, "user_updates"), "change feed")
     return profiles.read()
 

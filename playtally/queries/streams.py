@@ -39,8 +39,7 @@ def stream_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's running totals and level, kept up to date as viewings arrive."""
     raw, target = read_inputs(spark, data_dir), new_folder(spark, "live-engagement")
     engagement = marts.UserEngagement(spark, target, raw.movies, raw.users, data.AS_OF)
-    engagement.follow(stream_table(spark, data_dir, "watch_logs")).awaitTermination()
-    return engagement.read().drop(*PROFILE)
+    return _caught_up(engagement, data_dir).drop(*PROFILE)
 
 
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +59,9 @@ def stream_distinct_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_experiment_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewings credited to A/B test arms, from the streams of assignments and of viewings."""
-    pairs = ExperimentViewings(spark, new_folder(spark, "live-experiments"))
-    assignments = stream_table(spark, data_dir, "experiment_assignments")
-    pairs.follow(assignments, stream_table(spark, data_dir, "watch_logs")).awaitTermination()
-    return pairs.read()
+    return _caught_up(ExperimentViewings(spark, new_folder(spark, "live-experiments")), data_dir)
 
 
 def _caught_up(table: MaintainedTable, data_dir: str) -> DataFrame:
-    follow(stream_table(table.store.spark, data_dir, "watch_logs"), table).awaitTermination()
+    follow(table.gather(stream_table, data_dir), table).awaitTermination()
     return table.read()

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from playtally.concurrency import run_together
 from playtally.functions.times import WEEK, week_start
 from playtally.jobs.maintained import MaintainedTable, touched_dates
-from playtally.operators.frames import union_all
 from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.experiments import credited_viewings, placed
 from playtally.schemas import EXPERIMENT_ASSIGNMENTS
 from playtally.sources.store import Commit, Table
-from playtally.streaming.runner import follow
 
+ARM = {"experiment": "string", "arm": "string"}
 VIEWING = {"movie_id": "string", "timestamp": "timestamp_ntz", "watch_time": "double"}
 
 
@@ -24,7 +22,7 @@ class ExperimentViewings(MaintainedTable):
     and a pair is written by the batch that brings its second half, whichever that is.
     """
 
-    PAIRS = Table("experiment_viewings", {"experiment": "string", "arm": "string"} | EXPERIMENT_ASSIGNMENTS | VIEWING)
+    PAIRS = Table("experiment_viewings", ARM | EXPERIMENT_ASSIGNMENTS | VIEWING)
     ASSIGNMENTS = Table(
         "assignments", EXPERIMENT_ASSIGNMENTS | {"week": "date"}, partition_by=("week",)
     )
@@ -32,12 +30,7 @@ class ExperimentViewings(MaintainedTable):
         "viewings", {"user_id": "string"} | VIEWING | {"week": "date"}, partition_by=("week",)
     )
     tables = (PAIRS, ASSIGNMENTS, VIEWINGS)
-
-    def follow(
-        self, assignments: DataFrame, logs: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """Keep the pairs current. One query reads both streams, so they advance together."""
-        return follow(union_all([assignments, logs]), self, every)
+    sources = ("experiment_assignments", "watch_logs")
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         viewings = dated(clean_watch_logs(rows)).withColumn("week", week_start(F.col("timestamp")))

@@ -15,7 +15,7 @@ from playtally.plans.cleaning import clean, clean_movies, clean_users, clean_wat
 from playtally.plans.regional import with_top_genre
 from playtally.schemas import MARTS, Inputs, ddl
 from playtally.sources.store import Commit, Table
-from playtally.streaming.runner import follow, start
+from playtally.streaming.runner import start
 
 
 def start_watch_summary(raw: Inputs, target: str, every: str | None = None) -> StreamingQuery:
@@ -50,10 +50,10 @@ class GenreTrends(MaintainedTable):
 
 
 class UserEngagement(MaintainedTable):
-    """The user engagement mart. A load is the new running totals of the users it concerns.
+    """The user engagement mart, fed by a stream of the log.
 
-    Totals take constant room per user, so :meth:`follow` keeps them in Spark's state store, and a
-    batch costs only as much as the users who watched in it.
+    Running totals take constant room per user, so they are kept in Spark's state store. A load is
+    the new totals of the users who watched in a batch, and nothing stored is read to merge it.
     """
 
     ENGAGEMENT = Table("user_engagement", MARTS["user_engagement"], key=("user_id",))
@@ -70,9 +70,8 @@ class UserEngagement(MaintainedTable):
         super().__init__(spark, path)
         self.movies, self.users, self.as_of = movies, clean_users(users), as_of
 
-    def follow(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Keep the mart current from a stream of the raw log."""
-        return follow(marts.user_totals(clean_watch_logs(logs), self.movies), self, every)
+    def from_stream(self, stream: DataFrame) -> DataFrame:
+        return marts.user_totals(clean_watch_logs(stream), self.movies)
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         # Stored first, the stateful batch runs once, and the join gets adaptive execution.

@@ -20,5 +20,5 @@ def follow(stream: DataFrame, table: MaintainedTable, every: str | None = None)
             # A replayed batch is still computed, so that any state upstream moves on with it.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(load)
+    writer = table.from_stream(stream).writeStream.outputMode("update").foreachBatch(load)
     return start(writer, table.store.path, every)

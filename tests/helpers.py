@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.queries.statements import statement
-from playtally.schemas import RAW_TABLES, Schema
+from playtally.schemas import RAW_TABLES, RECEIVED_WATCH_LOGS, Schema, ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -36,6 +37,25 @@ def arrow_table(rows: Iterable[Sequence], schema: Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], fields)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """Tuples as a DataFrame of a declared schema."""
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
+
+
+def at(time: str) -> datetime:
+    """A zoneless time from its ISO text."""
+    return datetime.fromisoformat(time)
+
+
+def log(spark: SparkSession, *viewings: tuple[str, str, float, str]) -> DataFrame:
+    """A log of (user, movie, minutes, time) viewings that were received at once."""
+    rows = [
+        (user, movie, minutes, "Mobile", at(time), at(time))
+        for user, movie, minutes, time in viewings
+    ]
+    return frame(spark, rows, RECEIVED_WATCH_LOGS)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]], part: int = 0) -> str:
     """Add one file to each raw table of a data folder; tables that are not given get no rows."""
     for name, schema in RAW_TABLES.items():
