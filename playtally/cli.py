@@ -95,7 +95,8 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def summary(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the executive summary of the marts."""
-    return reporting.run_executive_summary(spark, args.marts, args.target).sort("section", "position")
+    stored = reporting.run_executive_summary(spark, args.marts, args.target)
+    return stored.sort("section", "position")
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -103,6 +104,11 @@ def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return reporting.run_dashboard(spark, args.marts, args.target).groupBy("chart").count()
 
 
+def advice(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store business advice drawn from the marts."""
+    return reporting.run_advice(spark, args.marts, args.target).select("topic", "advice")
+
+
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the marts as SQL tables."""
     return publish_marts(spark, args.marts, args.database)
@@ -168,6 +174,7 @@ COMMANDS = {
     report: ("--marts", "--target"),
     summary: ("--marts", "--target"),
     dashboard: ("--marts", "--target"),
+    advice: ("--marts", "--target"),
     publish: ("--marts", "--database"),
     export: ("--data", "--target"),
     sample: ("--target", "--as-of", "--users", "--movies", "--viewings", "--seed"),
@@ -189,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     result = args.run(build_session(), args)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,7 +14,7 @@ from playtally.plans.quality import row_counts
 from playtally.schemas import FEEDS, Inputs, Marts, ddl
 from playtally.sources.csv_files import DELIVERED, CsvFormat, read_csv_inputs
 from playtally.sources.marts import read_marts, write_marts
-from playtally.sources.workspace import new_folder
+from playtally.sources.workspace import materialize, scratch_folder
 
 
 def run_etl(
@@ -29,12 +29,15 @@ def run_etl(
     Tenure is measured up to ``as_of``, by default now. Returns the rows of each input and of each
     mart as found in storage. Faulty input stops the job before the stored marts are touched.
     """
-    raw = _parse_once(read_csv_inputs(spark, source, layout))
-    marts = refresh_marts(raw, target, as_of or datetime.now())
-    return union_all(
-        row_counts(tables._asdict()).select(F.lit(stage).alias("stage"), "*")
-        for stage, tables in (("input", raw), ("mart", marts))
-    )
+    delivered = read_csv_inputs(spark, source, layout)
+    with scratch_folder(spark) as staging:
+        raw = _parse_once(delivered, staging)
+        marts = refresh_marts(raw, target, as_of or datetime.now())
+        counts = union_all(
+            row_counts(tables._asdict()).select(F.lit(stage).alias("stage"), "*")
+            for stage, tables in (("input", raw), ("mart", marts))
+        )
+        return materialize(counts)
 
 
 def refresh_marts(raw: Inputs, target: str, as_of: datetime) -> Marts:
@@ -43,10 +46,9 @@ def refresh_marts(raw: Inputs, target: str, as_of: datetime) -> Marts:
     return read_marts(raw.watch_logs.sparkSession, target)
 
 
-def _parse_once(delivered: Inputs) -> Inputs:
+def _parse_once(delivered: Inputs, folder: str) -> Inputs:
     """Stage the typed inputs as Parquet: every value is checked, and later scans skip columns."""
     spark = delivered.watch_logs.sparkSession
-    folder = new_folder(spark, "typed-inputs")
     tables = delivered._asdict()
     run_together(
         spark, (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())

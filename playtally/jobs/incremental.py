@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.jobs.maintained import MaintainedTable, touched_dates
+from playtally.jobs.maintained import MaintainedTable, touched_weeks
 from playtally.plans import estimates, marts
 from playtally.plans.cleaning import clean_movies, clean_users, clean_watch_logs
 from playtally.plans.profiles import latest_changes
@@ -16,7 +16,7 @@ class ActiveUsers(MaintainedTable):
     """Exact daily and weekly active users. A load is a delivery of the viewing log.
 
     Distinct counts do not add up, so the days on which each user was seen are stored by week. A
-    load reads only the weeks it touches, stores the days that are new, and raises just their counts.
+    load reads only the weeks it touches, stores the days that are new, and raises their counts.
     """
 
     COUNTS = Table(
@@ -35,7 +35,7 @@ class ActiveUsers(MaintainedTable):
         commit.write(self.SEEN, self._unseen_days(marts.user_weeks(clean_watch_logs(rows))))
         added = commit.read(self.SEEN)
 
-        daily = marts.daily_active_users(added).select(F.lit("day"), "*")
+        daily = marts.daily_active_users(marts.week_patterns(added)).select(F.lit("day"), "*")
         weekly = added.where("opens_week").groupBy(F.lit("week"), "week_start").count()
         gains = daily.union(weekly).toDF(*self.COUNTS.key, "gain")
         raised = gains.join(self.read(), list(self.COUNTS.key), "left").withColumn(
@@ -48,7 +48,7 @@ class ActiveUsers(MaintainedTable):
             return weeks.withColumn("opens_week", F.lit(True))
         weeks = materialize(weeks)
         known = (
-            self.store.read(self.SEEN, F.col("week_start").isin(touched_dates(weeks, "week_start")))
+            self.store.read(self.SEEN, F.col("week_start").isin(touched_weeks(weeks, "week_start")))
             .groupBy("user_id", "week_start")
             .agg(F.bit_or("days").alias("known"))
         )
@@ -81,7 +81,7 @@ class ActiveUserSketches(MaintainedTable):
 
 
 class UserTotals(MaintainedTable):
-    """Each user's viewings, minutes, and first and last viewing. A load is a delivery of the log."""
+    """Each user's viewings, minutes, first and last viewing. A load is a delivery of the log."""
 
     TOTALS = Table(
         "user_totals",
@@ -113,7 +113,8 @@ class UserTotals(MaintainedTable):
             "first_viewing": F.least("first_viewing", "earliest"),
             "last_viewing": F.greatest("last_viewing", "latest"),
         }
-        commit.write(self.TOTALS, delivered.join(self.read(), "user_id", "left").withColumns(totals))
+        merged = delivered.join(self.read(), "user_id", "left").withColumns(totals)
+        commit.write(self.TOTALS, merged)
 
 
 class DatedWatchSummary(MaintainedTable):

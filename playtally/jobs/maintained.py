@@ -2,12 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.times import week_start
 from playtally.operators.frames import union_all
 from playtally.sources.store import Commit, Store, Table
 
+Reader = Callable[[SparkSession, str, str], DataFrame]
+
 
 class MaintainedTable(ABC):
     """Takes in every load exactly once, however often it is offered or interrupted."""
@@ -21,7 +26,7 @@ class MaintainedTable(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = Store(spark, path)
 
-    def gather(self, read: Callable[[SparkSession, str, str], DataFrame], data_dir: str) -> DataFrame:
+    def gather(self, read: Reader, data_dir: str) -> DataFrame:
         """The rows of all sources in a data folder, through a batch or a streaming reader."""
         return union_all(read(self.store.spark, data_dir, name) for name in self.sources)
 
@@ -57,6 +62,7 @@ class MaintainedTable(ABC):
         return not self.store.history()
 
 
-def touched_dates(rows: DataFrame, column: str) -> list:
-    """A load's distinct dates, with which stored partitions are pruned. The calendar bounds them."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def touched_weeks(rows: DataFrame, time: Column | str) -> list[date | None]:
+    """The Mondays of a load's times, to prune stored partitions with. The calendar bounds them."""
+    mondays = rows.select(time).toDF("time").select(week_start(F.col("time"))).distinct()
+    return [row[0] for row in mondays.collect()]

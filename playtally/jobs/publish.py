@@ -22,14 +22,19 @@ def publish_marts(spark: SparkSession, marts: str, database: str = DATABASE) ->
         raise FileNotFoundError(f"{marts} lacks the marts {', '.join(absent)}")
 
     namespace = "`" + database.replace("`", "``") + "`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    home = _location(spark, f"{marts}/_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {home}")
     for name, schema in MARTS.items():
-        _point_table(spark, f"{namespace}.{name}", schema, files.qualify(spark, refresh.folder(name)))
+        _point_table(spark, f"{namespace}.{name}", schema, _location(spark, refresh.folder(name)))
     return null_counts({name: spark.sql(f"SELECT * FROM {namespace}.{name}") for name in MARTS})
 
 
-def _point_table(spark: SparkSession, table: str, schema: Schema, folder: str) -> None:
-    location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    """The folder's absolute address as a SQL string literal."""
+    return "'" + files.qualify(spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _point_table(spark: SparkSession, table: str, schema: Schema, location: str) -> None:
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION {location}")
         return

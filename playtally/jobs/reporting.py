@@ -1,9 +1,10 @@
-"""Jobs that turn the stored marts into the report, the executive summary and the chart data."""
+"""Jobs that turn the stored marts into the report, executive summary, chart data and advice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.plans import reports
+from playtally.plans.advice import business_advice
 from playtally.sources import files
 from playtally.sources.marts import read_marts
 from playtally.sources.store import Store, Table
@@ -23,6 +24,9 @@ CHARTS = Table(
     {"chart": "string", "x": "string", "series": "string", "value": "double"},
     partition_by=("chart",),
 )
+ADVICE = Table(
+    "advice", {"topic": "string", "subject": "string", "figure": "double", "advice": "string"}
+)
 
 
 def run_report(spark: SparkSession, marts: str, path: str) -> DataFrame:
@@ -39,15 +43,21 @@ def run_report(spark: SparkSession, marts: str, path: str) -> DataFrame:
 
 def run_executive_summary(spark: SparkSession, marts: str, target: str) -> DataFrame:
     """Replace the executive summary stored at ``target``, and return it as stored."""
-    return _replace(Store(spark, target), SUMMARY, reports.executive_summary(read_marts(spark, marts)))
+    return _replace(target, SUMMARY, reports.executive_summary(read_marts(spark, marts)))
 
 
 def run_dashboard(spark: SparkSession, marts: str, target: str) -> DataFrame:
     """Replace the chart data stored at ``target``, a folder per chart, and return it as stored."""
-    return _replace(Store(spark, target), CHARTS, reports.chart_points(read_marts(spark, marts)))
+    return _replace(target, CHARTS, reports.chart_points(read_marts(spark, marts)))
+
+
+def run_advice(spark: SparkSession, marts: str, target: str) -> DataFrame:
+    """Replace the business advice stored at ``target``, and return it as stored."""
+    return _replace(target, ADVICE, business_advice(read_marts(spark, marts)))
 
 
-def _replace(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+def _replace(target: str, table: Table, rows: DataFrame) -> DataFrame:
+    store = Store(rows.sparkSession, target)
     with store.commit("refresh", replace=True) as commit:
         commit.write(table, rows)
     return store.read(table)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import day_index
@@ -14,7 +14,8 @@ FITTED_DAYS = 56
 HALF_LIFE_DAYS = 21
 # A country's weekday pattern counts as much as the service's once this many viewers back it.
 PATTERN_PRIOR_VIEWERS = 2000
-# A day further than this many standard deviations from its weekday's median is pulled in.
+# A day may stray from its weekday's median by this share plus this many standard deviations.
+ORDINARY_DRIFT = 0.1
 OUTLIER_DEVIATIONS = 3
 
 
@@ -42,7 +43,8 @@ def forecast_active_users(
     )
     fitted = series.transform(_with_history, start).transform(_with_pattern)
 
-    recency = F.when(F.isnotnull("history"), 0.5 ** (F.datediff(F.lit(start), "date") / HALF_LIFE_DAYS))
+    age = F.when(F.isnotnull("history"), F.datediff(F.lit(start), "date"))
+    recency = 0.5 ** (age / HALF_LIFE_DAYS)
     country = Window.partitionBy("country")
     level = F.try_divide(
         F.sum(recency * F.col("history")).over(country),
@@ -59,7 +61,7 @@ def _with_history(series: DataFrame, start: date) -> DataFrame:
     """Add ``history``: the counts before ``start``, held within Poisson limits of their median."""
     observed = F.when(F.col("date") < start, F.col("active_users"))
     typical = F.median(observed).over(Window.partitionBy("country", "weekday"))
-    leeway = OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + 0.1 * typical
+    leeway = OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + ORDINARY_DRIFT * typical
     held = F.least(F.greatest(observed, typical - leeway), typical + leeway)
     return series.withColumn("history", F.when(observed.isNotNull(), held))
 
@@ -67,7 +69,7 @@ def _with_history(series: DataFrame, start: date) -> DataFrame:
 def _with_pattern(series: DataFrame) -> DataFrame:
     """Add ``pattern``: how the weekday compares with the country's average day."""
 
-    def mean(*group: str):
+    def mean(*group: str) -> Column:
         return F.avg("history").over(Window.partitionBy(*group))
 
     common = F.coalesce(F.try_divide(mean("weekday"), mean()), F.lit(1.0))

@@ -6,105 +6,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import moment
-from playtally.operators.frames import union_all
 from playtally.operators.joins import as_lookup, weighed_lookup
 from playtally.operators.overlaps import item_overlaps
-from playtally.operators.ranking import rank_by, share, top_per_group
-from playtally.plans.cleaning import dated
+from playtally.operators.ranking import share
+from playtally.operators.voting import best_unseen
 from playtally.plans.dimensions import listing_counts
-from playtally.plans.discovery import MIN_SHARED_VIEWERS
-from playtally.sources.workspace import materialize
+from playtally.plans.discovery import MIN_SHARED_VIEWERS, audiences
 
 # Shared viewers count only beyond this many standard deviations above chance.
 SIGNIFICANCE = 4.0
-# How much of a score comes from the viewer's own history rather than from popularity.
+# How much the viewer's own history counts beside a title's popularity.
 TASTE_WEIGHT = 0.3
+# Scores are added up as whole multiples of this.
+SCORE_UNIT = 1e-12
 
 
 def recommend(viewings: DataFrame, movies: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
     """The ``n`` best unseen catalogue titles for everyone who watched one before ``cutoff``.
 
-    A title scores its share of all viewers plus the mean pull that the user's titles have towards
+    A title scores its share of all audiences plus the mean pull that the user's titles have towards
     it. ``watched_later`` tells whether the log shows the user watching it from the cutoff on.
     """
-    known = dated(viewings).join(as_lookup(listing_counts(movies)), "movie_id", "semi")
+    listed = viewings.join(as_lookup(listing_counts(movies)), "movie_id", "semi")
     earlier = F.col("timestamp") < moment(cutoff)
-    history = known.where(earlier).select("user_id", "movie_id")
-    later = known.where(~earlier).select("user_id", "movie_id").distinct()
+    history = audiences(listed.where(earlier))
 
-    # Only catalogue titles take part, so the catalogue bounds a library and the popularity chart.
-    libraries = materialize(history.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen")))
-    chart = weighed_lookup(_popularity_chart(libraries))
-    pulls = weighed_lookup(_learn_pulls(history, chart))
-
-    top = top_per_group(
-        _score_unseen(libraries, chart, pulls, n), ["user_id"], [F.desc("score"), "movie_id"], n
+    titles = weighed_lookup(_title_statistics(history))
+    priors = titles.select(
+        F.col("item").alias("candidate"), F.ceil(F.col("popularity") / SCORE_UNIT).alias("prior")
+    )
+    votes = _learn_pulls(history, titles).withColumn(
+        "points", F.ceil(TASTE_WEIGHT * F.col("pull") / SCORE_UNIT)
     )
-    return top.join(later.withColumn("hit", F.lit(True)), ["user_id", "movie_id"], "left").select(
-        "user_id", "rank", "movie_id", "score", F.isnotnull("hit").alias("watched_later")
+    top = best_unseen(history, votes, n, priors).select(
+        F.col("member").alias("user_id"),
+        "rank",
+        F.col("candidate").alias("movie_id"),
+        (F.col("score") * SCORE_UNIT / F.col("held")).alias("score"),
+    )
+
+    later = listed.where(~earlier).select("user_id", "movie_id", F.lit(True).alias("hit"))
+    return top.join(later.distinct(), ["user_id", "movie_id"], "left").select(
+        *top.columns, F.isnotnull("hit").alias("watched_later")
     )
 
 
-def _popularity_chart(libraries: DataFrame) -> DataFrame:
-    """Each title's ``place`` and ``popularity``, and its ``company``: its viewers' other titles."""
+def _title_statistics(history: DataFrame) -> DataFrame:
+    """Each title's ``popularity``, and its ``company``: the other titles of all its viewers.
+
+    Only catalogue titles take part, so the catalogue bounds a user's set and the result.
+    """
     return (
-        libraries.select(F.explode("seen").alias("movie_id"), (F.size("seen") - 1).alias("others"))
-        .groupBy("movie_id")
+        history.groupBy("member")
+        .agg(F.collect_set("item").alias("seen"))
+        .select(F.explode("seen").alias("item"), (F.size("seen") - 1).alias("others"))
+        .groupBy("item")
         .agg(F.count("*").alias("viewers"), F.sum("others").alias("company"))
-        .select(
-            "movie_id",
-            rank_by(F.desc("viewers"), "movie_id").alias("place"),
-            share("viewers").alias("popularity"),
-            "company",
-            share("company").alias("company_share"),
-        )
+        .withColumns({"popularity": share("viewers"), "company_share": share("company")})
     )
 
 
-def _learn_pulls(history: DataFrame, chart: DataFrame) -> DataFrame:
-    """The ``pull`` of a title towards a ``candidate``: the viewers they share beyond chance.
+def _learn_pulls(history: DataFrame, titles: DataFrame) -> DataFrame:
+    """The ``pull`` of an ``item`` towards a ``candidate``: the viewers they share beyond chance.
 
     Chance allows for both titles' popularity and for how much their viewers watch in general.
     """
     chance = F.col("company") * F.col("company_share")
     excess = F.col("shared") - chance - SIGNIFICANCE * F.sqrt(chance + 0.25)
     return (
-        item_overlaps(history, "user_id", "movie_id", MIN_SHARED_VIEWERS)
-        .join(chart.select(F.col("movie_id").alias("item"), "company"), "item")
-        .join(chart.select(F.col("movie_id").alias("partner"), "company_share"), "partner")
+        item_overlaps(history, MIN_SHARED_VIEWERS)
+        .join(titles.select("item", "company"), "item")
+        .join(titles.select(F.col("item").alias("partner"), "company_share"), "partner")
         .where(excess > 0)
         .select(
-            F.col("item").alias("movie_id"),
-            F.col("partner").alias("candidate"),
-            (excess / F.col("item_size")).alias("pull"),
+            "item", F.col("partner").alias("candidate"), (excess / F.col("item_size")).alias("pull")
         )
     )
-
-
-def _score_unseen(libraries: DataFrame, chart: DataFrame, pulls: DataFrame, n: int) -> DataFrame:
-    """Score every unseen title that could be among a user's first ``n``.
-
-    A title without any pull scores its popularity alone. It cannot win from lower in the chart
-    than the library's size plus ``n``, because ``n`` unseen titles then stand above it.
-    """
-    size = F.size("seen")
-    unseen = ~F.array_contains("seen", F.col("candidate"))
-    pulled = (
-        libraries.withColumn("movie_id", F.explode("seen"))
-        .join(pulls, "movie_id")
-        .where(unseen)
-        .select("user_id", "candidate", (F.col("pull") / size).alias("pull"))
-    )
-    popular = (
-        libraries.withColumn("place", F.explode(F.sequence(F.lit(1), size + n)))
-        .join(chart.select("place", F.col("movie_id").alias("candidate")), "place")
-        .where(unseen)
-        .select("user_id", "candidate")
-    )
-    return (
-        union_all([pulled, popular])
-        .groupBy("user_id", F.col("candidate").alias("movie_id"))
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"))
-        .join(chart.select("movie_id", "popularity"), "movie_id")
-        .withColumn("score", F.col("popularity") + TASTE_WEIGHT * F.col("pull"))
-    )

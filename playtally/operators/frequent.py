@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally import settings
@@ -20,20 +20,20 @@ STORED_BYTES_PER_HOT_ROW = 100
 def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """One row: the exact ``total`` of rows and, per column, up to ``k`` (item, count) estimates."""
 
-    def call(function: str, *arguments):
+    def call(function: str, *arguments: Column | int) -> Column:
         return F.call_function(f"approx_top_k_{function}", *map(F.lit, arguments))
 
     partial = rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
         F.count("*").alias("total"),
         *(call("accumulate", F.col(name), TRACKED_VALUES).alias(name) for name in columns),
     )
-    return partial.groupBy(F.lit(True).alias("everything")).agg(
-        F.sum("total").alias("total"),
-        *(
-            call("estimate", call("combine", F.col(name), TRACKED_VALUES), k).alias(name)
-            for name in columns
-        ),
-    ).drop("everything")
+    estimates = (
+        call("estimate", call("combine", F.col(name), TRACKED_VALUES), k).alias(name)
+        for name in columns
+    )
+    # A constant group, unlike a global aggregate, has no row when there is no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(F.sum("total").alias("total"), *estimates)
+    return merged.select("total", *columns)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -1,6 +1,6 @@
 """PageRank and connected components as repeated joins, with lineage cut in shared storage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import sum_if
@@ -46,7 +46,8 @@ def pagerank(
         moves.unpersist()
 
     outside_hub = scores.dropna().agg(F.sum("score")).scalar()
-    return degrees.join(scores.select("node", (F.col("score") / outside_hub).alias("score")), "node")
+    rescaled = scores.select("node", (F.col("score") / outside_hub).alias("score"))
+    return degrees.join(rescaled, "node")
 
 
 def _degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -65,13 +66,14 @@ def _moves(edges: DataFrame, degrees: DataFrame, size: int, damping: float) -> D
     Each node also has a loop of chance 0, which brings its old score into the next step.
     """
 
-    def move(source, target, chance):
+    def move(source: Column, target: Column, chance: Column) -> Column:
         return F.struct(source.alias("source"), target.alias("target"), chance.alias("chance"))
 
     node = F.col("node")
     hub = F.lit(None).cast(degrees.schema["node"].dataType)
     jump = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    own = [move(node, hub, jump), move(hub, node, F.lit(damping / size)), move(node, node, F.lit(0.0))]
+    landing = F.lit(damping / size)
+    own = [move(node, hub, jump), move(hub, node, landing), move(node, node, F.lit(0.0))]
     followed = edges.join(degrees, F.col("source") == node).select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
@@ -112,7 +114,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = F.coalesce("lowest", "low").alias("low")
+    return edges.join(lowest, "low", "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

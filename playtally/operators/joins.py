@@ -13,6 +13,7 @@ from playtally.sources.workspace import materialize
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8
 FIELD_BYTES = 16
+SALTS_PER_PARTITION = 4
 
 
 def as_lookup(dimension: DataFrame) -> DataFrame:
@@ -52,6 +53,23 @@ def _row_bytes(rows: DataFrame) -> Column:
     return sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("long"))
 
 
+def left_join_salted(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join facts, in which some keys are hot, to a dimension of any size.
+
+    A hot key's facts are spread over the shuffle by a hash of their content, which a retried task
+    reproduces, and only that key's dimension rows are repeated. Exact copies share a hash; both
+    sides enter the join unaggregated, so adaptive execution can split those.
+    """
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(dimension, key, "left")
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.col(key).isin(hot), salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """Left-join rows that have a unique, non-null key to a table that may repeat a key endlessly.
 

@@ -1,6 +1,6 @@
 """Exact medians of groups that are too large to sort in one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import weighed_lookup
@@ -29,7 +29,7 @@ def grouped_median(tallies: DataFrame, key: str, value: str, count: str, band: C
     return middle_values.groupBy(key).agg(F.avg(value).alias("median"))
 
 
-def _middle_rows(rows: DataFrame, in_order, count: str) -> DataFrame:
+def _middle_rows(rows: DataFrame, in_order: WindowSpec, count: str) -> DataFrame:
     """The one or two rows that cover the middle of a group's ``size`` positions."""
     before = F.col("before") + F.sum(count).over(in_order) - F.col(count)
     covers_middle = F.col("size").between(2 * F.col("before"), 2 * (F.col("before") + F.col(count)))

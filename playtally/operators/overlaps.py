@@ -13,25 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import weighed_lookup
+from playtally.operators.kernels import multiply_tiles
 from playtally.operators.ranking import rank_by
-from playtally.operators.tiles import CELLS, multiply_tiles
 from playtally.sources.workspace import materialize
 
 # A tile of this width takes about 64 MB.
 BLOCK_ITEMS = 4096
+CELLS = "first long, second long, shared int"
 
 
 def item_overlaps(
-    rows: DataFrame, member: str, item: str, min_shared: int, block_items: int = BLOCK_ITEMS
+    holdings: DataFrame, min_shared: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Every two different items with at least ``min_shared`` common members, in both directions.
 
-    Returns ``item``, ``partner``, ``shared``, and each one's members as ``item_size`` and
-    ``partner_size``. Repeated rows count once.
+    ``holdings`` has ``member`` and ``item``; repeated rows count once. Returns ``item``,
+    ``partner``, ``shared``, and each one's members as ``item_size`` and ``partner_size``.
     """
-    memberships = rows.select(F.col(member).alias("member"), F.col(item).alias("item"))
     # An item with fewer rows than the minimum cannot share that many members with another.
-    candidates = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_shared))
+    candidates = materialize(holdings.groupBy("item").count().where(F.col("count") >= min_shared))
     blocks = max(1, ceil(candidates.count() / block_items))
     places = weighed_lookup(
         candidates.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
@@ -41,7 +41,7 @@ def item_overlaps(
     width = (places.agg(F.max("slot")).first()[0] or 0) + 1
 
     lists = (
-        memberships.join(places, "item")
+        holdings.join(places, "item")
         .groupBy("member", "block")
         .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
     )
@@ -87,9 +87,7 @@ def _name_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def frequent_triples(
-    rows: DataFrame, member: str, item: str, pairs: DataFrame, min_shared: int
-) -> DataFrame:
+def frequent_triples(holdings: DataFrame, pairs: DataFrame, min_shared: int) -> DataFrame:
     """Every three ``items``, in ascending order, ``shared`` by at least ``min_shared`` members.
 
     ``pairs`` are the :func:`item_overlaps` at the same minimum. A triple can only be frequent if
@@ -101,9 +99,8 @@ def frequent_triples(
         pairs.groupBy("item").agg(F.collect_list(F.when(rarer, F.col("partner"))).alias("onward"))
     )
     paths = (
-        rows.select(member, F.col(item).alias("item"))
-        .join(onward, "item", "semi")
-        .groupBy(member)
+        holdings.join(onward, "item", "semi")
+        .groupBy("member")
         .agg(F.collect_set("item").alias("open"))
     )
     chosen: list[str] = []
@@ -112,9 +109,8 @@ def frequent_triples(
             paths.where(F.size("open") > 1)
             .withColumn("item", F.explode("open"))
             .join(onward, "item")
-            .select(
-                *chosen, F.col("item").alias(step), F.array_intersect("open", "onward").alias("open")
-            )
+            .withColumn("open", F.array_intersect("open", "onward"))
+            .select(*chosen, F.col("item").alias(step), "open")
         )
         chosen.append(step)
     return (

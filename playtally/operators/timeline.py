@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions.times import MINUTE, ticks
@@ -66,7 +66,7 @@ class Timeline:
         ``closing`` is the same fold written as an aggregate over one whole slice.
         """
 
-        def passed(group: list[str], order: list[str]):
+        def passed(group: list[str], order: list[str]) -> WindowSpec:
             window = Window.partitionBy(*group).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 

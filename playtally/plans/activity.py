@@ -66,9 +66,10 @@ def weekday_views(summary: DataFrame) -> DataFrame:
 
 def _views_by_hour_of_week(summary: DataFrame) -> DataFrame:
     """At most 168 rows. A plan that needs both hours and weekdays scans the summary only once."""
+    time = F.col("timestamp")
     return (
         dated(summary)
-        .groupBy(day_index(F.col("timestamp")).alias("day_index"), F.hour("timestamp").alias("hour"))
+        .groupBy(day_index(time).alias("day_index"), F.hour(time).alias("hour"))
         .agg(F.sum(row_weight(summary)).alias("views"))
     )
 

@@ -20,7 +20,7 @@ from playtally.schemas import Inputs
 from playtally.sources.workspace import materialize
 
 OTHERS = "Others"
-FUNNEL_PERCENTS = (25, 50, 75, 100)
+FUNNEL_MARKS = (25, 50, 75, 100)
 COMPLETION_BANDS = 4096
 
 
@@ -110,7 +110,7 @@ def completion_funnel(summary: DataFrame) -> DataFrame:
     )
     funnel = tallies.groupBy("movie_id").agg(
         F.sum(plays).alias("plays"),
-        *(sum_if(reached >= mark / 100, plays).alias(f"reached_{mark}") for mark in FUNNEL_PERCENTS),
+        *(sum_if(reached >= mark / 100, plays).alias(f"reached_{mark}") for mark in FUNNEL_MARKS),
         weighted_mean(reached, plays).alias("mean_completion"),
     )
     medians = grouped_median(

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from playtally.functions.viewing import or_unknown
 from playtally.operators.joins import as_lookup
-from playtally.plans.dimensions import listing_counts
+from playtally.plans.dimensions import listing_counts, profile_counts
 from playtally.schemas import Inputs
 
 
@@ -15,7 +14,7 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
 
     A null stands for all values. The viewings and the profiles are each rolled up per user before
     they meet. A user then occurs once per cell, so viewers are a plain count and the sixteen
-    combinations never pass through a shuffle.
+    subsets never pass through a shuffle.
     """
     usage = (
         inputs.watch_logs.join(as_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
@@ -25,14 +24,10 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
             F.sum(F.col("watch_time") * F.col("listings")).alias("minutes"),
         )
     )
-    usage_cells = _user_cube(usage, "genre", "device").agg(
-        F.sum("views").alias("views"), F.sum("minutes").alias("minutes")
-    )
-    profile_cells = _user_cube(inputs.users, "country", "age_group").agg(
-        F.count("*").alias("profiles")
-    )
+    profiles = profile_counts(inputs.users, "country", "age_group")
     return (
-        usage_cells.join(profile_cells, "user_id")
+        _roll_up(usage, ["genre", "device"], ["views", "minutes"])
+        .join(_roll_up(profiles, ["country", "age_group"], ["profiles"]), "user_id")
         .groupBy("country", "age_group", "genre", "device")
         .agg(
             F.sum(F.col("views") * F.col("profiles")).alias("watch_count"),
@@ -42,6 +37,9 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
     )
 
 
-def _user_cube(rows: DataFrame, first: str, second: str) -> GroupedData:
-    subsets = ([first, second], [first], [second], [])
-    return rows.groupingSets([["user_id", *subset] for subset in subsets], "user_id", first, second)
+def _roll_up(totals: DataFrame, columns: list[str], measures: list[str]) -> DataFrame:
+    """Each user's few totals summed for every subset of the columns, partitioned for the join."""
+    cells = totals.repartition("user_id")
+    for column in columns:
+        cells = cells.withColumn(column, F.explode(F.array(column, F.lit(None))))
+    return cells.groupBy("user_id", *columns).agg(*(F.sum(name).alias(name) for name in measures))

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from playtally.operators.frames import union_all
 from playtally.operators.frequent import hot_keys
 from playtally.operators.graphs import connected_components, pagerank
-from playtally.operators.joins import weighed_lookup
 from playtally.operators.overlaps import frequent_triples, item_overlaps
 from playtally.operators.ranking import share, top_per_group
 from playtally.operators.timeline import Timeline
+from playtally.operators.voting import best_unseen
 from playtally.plans.cleaning import dated
 from playtally.sources.workspace import materialize
 
 MIN_SHARED_VIEWERS = 3
 
 
+def audiences(viewings: DataFrame) -> DataFrame:
+    """Who viewed what, as the ``member`` and ``item`` that the overlap operators take."""
+    return viewings.select(F.col("user_id").alias("member"), F.col("movie_id").alias("item"))
+
+
 def _either_viewers() -> Column:
     return F.col("item_size") + F.col("partner_size") - F.col("shared")
 
@@ -30,7 +35,7 @@ def similar_titles(
     viewings: DataFrame, n: int = 10, min_shared: int = MIN_SHARED_VIEWERS
 ) -> DataFrame:
     """Each title's ``n`` closest partners by shared viewers over viewers of either (Jaccard)."""
-    pairs = item_overlaps(viewings, "user_id", "movie_id", min_shared).select(
+    pairs = item_overlaps(audiences(viewings), min_shared).select(
         F.col("item").alias("movie_id"),
         F.col("partner").alias("similar_id"),
         F.col("shared").alias("shared_viewers"),
@@ -46,31 +51,12 @@ def cowatch_recommendations(viewings: DataFrame, n: int = 10, partners: int = 10
     A watched title gives its closest partner ``partners`` points, and each later one a point less.
     """
     votes = similar_titles(viewings, partners).select(
-        "movie_id",
+        F.col("movie_id").alias("item"),
         F.col("similar_id").alias("candidate"),
         (partners + 1 - F.col("rank")).alias("points"),
     )
-    watched = viewings.select("user_id", "movie_id").distinct()
-    return best_unseen(watched, weighed_lookup(votes), n)
-
-
-def best_unseen(watched: DataFrame, votes: DataFrame, n: int) -> DataFrame:
-    """Each user's top ``n`` candidates by the ``points`` that their ``watched`` titles give them.
-
-    ``votes`` has ``movie_id``, ``candidate`` and ``points``. Watched titles enter the same sum as
-    vetoes, which saves joining the candidates back to the log.
-    """
-    ballots = watched.join(votes, "movie_id").select(
-        "user_id", F.col("candidate").alias("movie_id"), "points"
-    )
-    scores = (
-        union_all([ballots, watched])
-        .groupBy("user_id", "movie_id")
-        .agg(F.sum("points").alias("score"), F.bool_or(F.isnull("points")).alias("seen"))
-        .where(~F.col("seen"))
-    )
-    top = top_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], n)
-    return top.select("user_id", "rank", "movie_id", "score")
+    top = best_unseen(audiences(viewings), votes, n)
+    return top.drop("held").toDF("user_id", "rank", "movie_id", "score")
 
 
 def title_transitions(viewings: DataFrame) -> DataFrame:
@@ -109,7 +95,7 @@ def title_clusters(
     strong = (
         F.col("shared") * min_similarity.denominator >= _either_viewers() * min_similarity.numerator
     )
-    links = materialize(item_overlaps(viewings, "user_id", "movie_id", min_shared).where(strong))
+    links = materialize(item_overlaps(audiences(viewings), min_shared).where(strong))
     members = connected_components(links, "item", "partner").toDF("movie_id", "cluster_id")
     followers = members.groupBy("cluster_id").agg(F.count("*").alias("followers"))
     degrees = links.groupBy(F.col("item").alias("movie_id")).agg(F.count("*").alias("links"))
@@ -135,11 +121,11 @@ def association_rules(
     min_viewers: int = 5,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """Rules "viewers of these one or two titles also watched that one", with confidence and lift."""
+    """Which title the viewers of one or two others also watched, with confidence and lift."""
     baskets = viewings.select("user_id").distinct().count()
     needed = max(min_viewers, ceil(baskets * min_support))
-    pairs = materialize(item_overlaps(viewings, "user_id", "movie_id", needed))
-    triples = frequent_triples(viewings, "user_id", "movie_id", pairs, needed)
+    pairs = materialize(item_overlaps(audiences(viewings), needed))
+    triples = frequent_triples(audiences(viewings), pairs, needed)
 
     from_one = pairs.toDF("antecedent_1", "consequent", "shared", "given", "expected")
     pair_sizes = pairs.select("item", "partner", "shared")

@@ -20,33 +20,31 @@ from playtally.functions.times import (
     week_start,
 )
 from playtally.functions.viewing import ENGAGEMENT_LEVELS, completion, engagement_level
-from playtally.operators.joins import as_lookup, left_join_many
+from playtally.operators.joins import as_lookup, left_join_many, left_join_salted
 from playtally.operators.ranking import share
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts, profile_counts, repeated_profiles
 from playtally.schemas import MARTS, MOVIES, USERS, WATCH_LOGS, Inputs, Marts
+from playtally.sources.workspace import materialize
 
 
 def build_marts(inputs: Inputs, as_of: datetime) -> Marts:
     """All five marts, with tenure measured up to ``as_of``."""
-    weeks = user_weeks(inputs.watch_logs)
     return Marts(
-        watch_summary=watch_summary(inputs),
-        user_engagement=user_engagement(inputs, as_of),
-        genre_trends=genre_trends(inputs),
-        daily_active_users=daily_active_users(weeks),
-        weekly_active_users=weekly_active_users(weeks),
+        watch_summary(inputs),
+        user_engagement(inputs, as_of),
+        genre_trends(inputs),
+        *active_user_marts(inputs.watch_logs),
     )
 
 
 def enriched_viewings(inputs: Inputs) -> DataFrame:
     """Every viewing with all attributes of its movie and its user.
 
-    The profiles are joined first, while rows are narrow, and unaggregated, so that adaptive
-    execution can split the viewings of a very active account.
+    The profiles, which need a shuffle, are joined first, while the rows are still narrow.
     """
     return (
-        inputs.watch_logs.join(inputs.users, "user_id", "left")
+        left_join_salted(inputs.watch_logs.select(*WATCH_LOGS), inputs.users, "user_id")
         .join(as_lookup(inputs.movies.select(*MOVIES)), "movie_id", "left")
         .select(*(WATCH_LOGS | MOVIES | USERS))
     )
@@ -198,22 +196,25 @@ def week_patterns(weeks: DataFrame) -> DataFrame:
     return weeks.groupBy("week_start", "days").agg(F.count("*").alias("users"))
 
 
-def daily_active_users(weeks: DataFrame) -> DataFrame:
-    """From :func:`user_weeks`: distinct viewers per date. Days without viewings have no row."""
+def active_user_marts(viewings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily and the weekly active users, from one pass over the log."""
+    patterns = materialize(week_patterns(user_weeks(viewings)))
+    return daily_active_users(patterns), weekly_active_users(patterns)
+
+
+def daily_active_users(patterns: DataFrame) -> DataFrame:
+    """From :func:`week_patterns`: distinct viewers per date. Days without viewings have no row."""
     return (
-        week_patterns(weeks)
-        .withColumn("day", F.explode(F.lit(list(range(7)))))
+        patterns.withColumn("day", F.explode(F.lit(list(range(7)))))
         .where(F.bit_get("days", "day") == 1)
         .groupBy(F.date_add("week_start", "day").alias("date"))
         .agg(F.sum("users").alias("daily_active_users"))
     )
 
 
-def weekly_active_users(weeks: DataFrame) -> DataFrame:
-    """From :func:`user_weeks`: distinct viewers per ISO year and week."""
+def weekly_active_users(patterns: DataFrame) -> DataFrame:
+    """From :func:`week_patterns`: distinct viewers per ISO year and week."""
     monday = F.col("week_start")
-    return (
-        week_patterns(weeks)
-        .groupBy(iso_year(monday).alias("year"), iso_week(monday).alias("week"))
-        .agg(F.sum("users").alias("weekly_active_users"))
+    return patterns.groupBy(iso_year(monday).alias("year"), iso_week(monday).alias("week")).agg(
+        F.sum("users").alias("weekly_active_users")
     )

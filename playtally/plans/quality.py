@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import decimal_number, nan_to_null, sum_if, sum_or_zero
-from playtally.functions.times import DAY
+from playtally.functions.times import DAY, HOUR, WEEK
 from playtally.operators.frames import union_all
 from playtally.operators.joins import as_lookup
-from playtally.plans.cleaning import clean_watch_logs
+from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.dimensions import listing_counts, profile_counts
 from playtally.plans.marts import at_least_once
 from playtally.schemas import WATCH_LOGS, Inputs, Marts
 
+DELAYS = {"within_6_hours": 6 * HOUR, "within_1_day": DAY, "within_7_days": WEEK}
+
 
 def is_late() -> Column:
     """Whether a log row was received more than 24 hours after its viewing began."""
@@ -110,6 +112,26 @@ def _dimension_failures(rows: DataFrame, key: str, checks: Mapping[str, Column])
     )
 
 
+def arrival_delays(viewings: DataFrame) -> DataFrame:
+    """Per viewing date: the shares received within each delay, and when the last one came.
+
+    It tells how long a day's figures keep changing, and so how far back a backfill has to reach.
+    """
+    delay = F.col("received_at") - F.col("timestamp")
+    return (
+        dated(viewings)
+        .groupBy(F.col("timestamp").cast("date").alias("date"))
+        .agg(
+            F.count("*").alias("viewings"),
+            *(
+                (F.count_if(delay <= F.lit(limit)) / F.count("*")).alias(name)
+                for name, limit in DELAYS.items()
+            ),
+            F.max("received_at").alias("last_arrival"),
+        )
+    )
+
+
 def key_integrity(raw: Inputs) -> DataFrame:
     """The viewed ids that have no row (``orphan``) or several (``copied`` or ``conflicting``)."""
     viewings = clean_watch_logs(raw.watch_logs)

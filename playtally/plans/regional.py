@@ -97,8 +97,8 @@ def featured_titles(
         .groupBy("country", "movie_id")
         .agg(F.count("*").alias("viewers"))
     )
-    whole_audience = F.max("viewers").over(Window.partitionBy("country"))
-    titles = audiences.withColumn("reach", F.col("viewers") / whole_audience).join(names, "movie_id")
+    reach = F.col("viewers") / F.max("viewers").over(Window.partitionBy("country"))
+    titles = audiences.withColumn("reach", reach).join(names, "movie_id")
     top = top_per_group(titles, ["country"], [F.desc("viewers"), "movie_id"], n)
     return top.select("country", "rank", "movie_id", "title", "viewers", "reach")
 

@@ -102,7 +102,9 @@ def _leaves(section: str, metric: str, kind: DataType) -> Column:
         values = F.create_map(F.lit(""), values)
 
     def leaf(entry: Column) -> Column:
-        value = F.array_join(entry["value"], ", ") if isinstance(kind, ArrayType) else entry["value"]
+        value = entry["value"]
+        if isinstance(kind, ArrayType):
+            value = F.array_join(value, ", ")
         number, text = (value, None) if isinstance(kind, NumericType) else (None, value)
         return F.struct(
             F.lit(section).alias("section"),
@@ -131,14 +133,13 @@ def executive_summary(marts: Marts) -> DataFrame:
         ("Platform Stickiness (DAU/WAU)", "stickiness", fixed(F.col("stickiness"), 2)),
         ("Peak Viewing Hour", "peak_hour", hour_label(F.col("peak_hour"))),
     ]
+    labelled = F.col("percent_of_labelled")
     leaders = regional.top_genre_by_country(marts.genre_trends)
     sections = [
         section(
             "engagement",
             engagement.engagement_distribution(marts.user_engagement),
-            line(
-                "rank", "engagement_level", "user_count", percent_label(F.col("percent_of_labelled"))
-            ),
+            line("rank", "engagement_level", "user_count", percent_label(labelled)),
         ),
         section(
             "content",

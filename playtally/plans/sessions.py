@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, from_ticks, ticks
@@ -48,7 +48,7 @@ def peak_concurrency(viewings: DataFrame) -> DataFrame:
     """
     hour, minute, second = (unit // MICROSECOND for unit in (HOUR, MINUTE, SECOND))
 
-    def floor_to(column: str, unit: int):
+    def floor_to(column: str, unit: int) -> Column:
         return F.col(column) - F.col(column) % unit
 
     pieces = (

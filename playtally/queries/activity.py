@@ -3,25 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.plans import activity, sessions
-from playtally.plans.marts import weighted_summary
+from playtally.plans.marts import active_user_marts, weighted_summary
 from playtally.queries import data
-from playtally.queries.marts import mart_daily_active_users, mart_weekly_active_users
 
 
 def weekly_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily active users over weekly active users, per ISO week."""
-    return activity.weekly_stickiness(
-        mart_daily_active_users(spark, data_dir), mart_weekly_active_users(spark, data_dir)
-    )
+    return activity.weekly_stickiness(*active_user_marts(data.viewings(spark, data_dir)))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily and weekly active users, stickiness, peak hour and busiest weekday."""
-    return activity.activity_summary(
-        weighted_summary(data.inputs(spark, data_dir)),
-        mart_daily_active_users(spark, data_dir),
-        mart_weekly_active_users(spark, data_dir),
-    )
+    inputs = data.inputs(spark, data_dir)
+    dau, wau = active_user_marts(inputs.watch_logs)
+    return activity.activity_summary(weighted_summary(inputs), dau, wau)
 
 
 def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:

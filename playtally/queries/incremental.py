@@ -24,7 +24,8 @@ def incremental_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's totals after a new delivery is merged in, and how they changed."""
     before, after = _two_loads(UserTotals(spark, new_folder(spark, "user-totals")), data_dir)
     earlier = before.select("user_id", F.col("watch_count").alias("count_before"))
-    return after.join(earlier, "user_id", "left").select("*", _change("count_before", "watch_count"))
+    compared = after.join(earlier, "user_id", "left")
+    return compared.select("*", _change("count_before", "watch_count"))
 
 
 def late_viewing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,11 @@ def mart_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers per calendar day."""
-    return marts.daily_active_users(marts.user_weeks(data.viewings(spark, data_dir)))
+    weeks = marts.user_weeks(data.viewings(spark, data_dir))
+    return marts.daily_active_users(marts.week_patterns(weeks))
 
 
 def mart_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers per ISO week."""
-    return marts.weekly_active_users(marts.user_weeks(data.viewings(spark, data_dir)))
+    weeks = marts.user_weeks(data.viewings(spark, data_dir))
+    return marts.weekly_active_users(marts.week_patterns(weeks))

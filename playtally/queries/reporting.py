@@ -30,6 +30,11 @@ def dashboard_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.run_dashboard(spark, _stored_marts(spark, data_dir), target)
 
 
+def business_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return advice on content, audience and timing, each with the figure behind it."""
+    return reporting.run_advice(spark, _stored_marts(spark, data_dir), new_folder(spark, "advice"))
+
+
 def viewing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewings, minutes and viewers for every combination of country, age, genre and device."""
     return cube.viewing_cube(data.inputs(spark, data_dir))
@@ -40,6 +45,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.input_quality(read_inputs(spark, data_dir))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each day's viewings were received, to tell when its figures are final."""
+    return quality.arrival_delays(data.viewings(spark, data_dir))
+
+
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose viewings lose their attributes or are multiplied in the joins."""
     return quality.key_integrity(read_inputs(spark, data_dir))

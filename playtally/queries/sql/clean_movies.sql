@@ -1,6 +1,7 @@
 -- uses: parsed_movies
 WITH by_genre AS (
-    SELECT *, coalesce(given, median(given) OVER (PARTITION BY coalesce(genre, 'Unknown'))) AS filled
+    SELECT *,
+           coalesce(given, median(given) OVER (PARTITION BY coalesce(genre, 'Unknown'))) AS filled
     FROM parsed_movies
 ), overall AS (
     SELECT *, median(filled) OVER () AS fallback FROM by_genre

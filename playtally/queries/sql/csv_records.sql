@@ -2,13 +2,15 @@
 -- Every line with the texts of its feed's five columns, in the declared order, and its faults.
 WITH split AS (
     SELECT *,
-           CASE WHEN line <> '' AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
+           CASE WHEN line <> '' AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+')
+           THEN [
                if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
            ] END AS fields,
-           CASE feed WHEN 'watch_logs' THEN ['user_id', 'movie_id', 'watch_time', 'device', 'timestamp']
-                     WHEN 'movies' THEN ['movie_id', 'title', 'genre', 'duration', 'release_year']
-                     WHEN 'users' THEN ['user_id', 'name', 'signup_date', 'country', 'age_group']
+           CASE feed
+               WHEN 'watch_logs' THEN ['user_id', 'movie_id', 'watch_time', 'device', 'timestamp']
+               WHEN 'movies' THEN ['movie_id', 'title', 'genre', 'duration', 'release_year']
+               WHEN 'users' THEN ['user_id', 'name', 'signup_date', 'country', 'age_group']
            END AS wanted,
            (SELECT list(marker) FROM missing_markers) AS markers
     FROM csv_lines
@@ -30,7 +32,8 @@ WITH split AS (
 )
 SELECT *,
        number_fits IS FALSE OR time_text IS NOT NULL AND NOT (
-           regexp_full_match(time_text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
+           regexp_full_match(time_text,
+                             '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
            AND time_text >= '0001' AND try_cast(time_text AS TIMESTAMP) IS NOT NULL
        ) AS bad_value
 FROM typed

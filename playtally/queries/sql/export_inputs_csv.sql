@@ -1,5 +1,6 @@
 SELECT 'watch_logs' AS table_name, nullif(user_id, '') AS user_id, nullif(movie_id, '') AS movie_id,
-       if(isnan(watch_time), NULL, watch_time) AS watch_time, nullif(device, '') AS device, timestamp
+       if(isnan(watch_time), NULL, watch_time) AS watch_time, nullif(device, '') AS device,
+       timestamp
 FROM watch_logs
 UNION ALL BY NAME
 SELECT 'movies' AS table_name, nullif(movie_id, '') AS movie_id, nullif(title, '') AS title,

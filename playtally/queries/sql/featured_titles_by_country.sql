@@ -5,9 +5,11 @@ WITH seen AS (
     JOIN title_names USING (movie_id)
     JOIN clean_users USING (user_id)
 )
-SELECT country, row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, movie_id)::INT AS rank,
+SELECT country,
+       row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, movie_id)::INT AS rank,
        movie_id, title, count(*) AS viewers, count(*) / audience AS reach
 FROM seen
-JOIN (SELECT country, count(DISTINCT user_id) AS audience FROM seen GROUP BY country) USING (country)
+JOIN (SELECT country, count(DISTINCT user_id) AS audience FROM seen GROUP BY country)
+    USING (country)
 GROUP BY country, movie_id, title, audience
 QUALIFY rank <= 10

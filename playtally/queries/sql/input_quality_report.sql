@@ -7,7 +7,8 @@ WITH counts AS (
            count(*) FILTER (watch_time IS NULL OR isnan(watch_time)) AS missing_watch_time,
            count(*) FILTER (watch_time < 0) AS negative_watch_time,
            (SELECT count(user_id) FROM watch_logs ANTI JOIN users USING (user_id)) AS unknown_user,
-           (SELECT count(movie_id) FROM watch_logs ANTI JOIN movies USING (movie_id)) AS unknown_movie,
+           (SELECT count(movie_id) FROM watch_logs ANTI JOIN movies USING (movie_id))
+               AS unknown_movie,
            count(*) FILTER (timestamp > received_at) AS future_timestamp,
            count(*) FILTER (received_at > timestamp + INTERVAL 24 HOUR) AS late,
            count(*) - count(DISTINCT (user_id, movie_id, watch_time, device, timestamp)) AS repeated

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT time_bucket(INTERVAL 6 HOUR, timestamp) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
+    SELECT time_bucket(INTERVAL 6 HOUR, timestamp) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start,
            movie_id
     FROM watch_logs
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL

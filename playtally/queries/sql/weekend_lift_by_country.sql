@@ -1,6 +1,8 @@
 -- uses: dated_viewings, clean_users
 WITH calendar AS (
-    SELECT isodow(date) > 5 AS weekend, count(DISTINCT date) AS days FROM dated_viewings GROUP BY ALL
+    SELECT isodow(date) > 5 AS weekend, count(DISTINCT date) AS days
+    FROM dated_viewings
+    GROUP BY ALL
 ), rates AS (
     SELECT country,
            count(*) FILTER (isodow(date) > 5) AS weekend_views,

@@ -142,7 +142,7 @@ def _inspect(spark: SparkSession, path: str) -> tuple[list[str], int]:
         raise FileNotFoundError(f"input {path} is missing")
     lines = spark.read.text(path)
     first = lines.first()
-    return next(csv.reader([first.value if first else ""])), len(lines.inputFiles())
+    return next(csv.reader([first.value if first else ""])), files.count_files(lines)
 
 
 def _distinct_names(header: list[str]) -> list[str]:

@@ -1,42 +1,47 @@
 """Small file operations on any storage that Spark can reach: local, HDFS or an object store."""
 
+from itertools import accumulate
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+FEW_FILES = 256
+
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with ``prefix``; none if it does not exist."""
+    system, pattern = locate(spark, f"{folder}/{prefix}*")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(pattern))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of one small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
@@ -44,14 +49,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def count_files(frame: DataFrame) -> int:
+    """The number of files that the frame reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
 def reads_at_most(frame: DataFrame, limit: int) -> bool:
-    """Whether the frame is read from files that together hold no more than ``limit`` bytes."""
-    spark = frame.sparkSession
-    addresses = frame.inputFiles()
-    total = 0
-    for address in addresses:
-        system, location = _locate(spark, spark._jvm.java.net.URI(address))
-        total += system.getFileStatus(location).getLen()
-        if total > limit:
-            return False
-    return bool(addresses)
+    """Whether the frame is read from a few files that hold no more than ``limit`` bytes in all."""
+    if not 0 < count_files(frame) <= FEW_FILES:
+        return False
+    places = (locate(frame.sparkSession, unquote(address)) for address in frame.inputFiles())
+    sizes = (system.getFileStatus(location).getLen() for system, location in places)
+    return all(total <= limit for total in accumulate(sizes))

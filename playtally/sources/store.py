@@ -18,7 +18,6 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally.operators.versions import newest_per_key
 from playtally.schemas import Schema, ddl
@@ -79,17 +78,24 @@ class Commit:
         return self.store.spark.read.schema(ddl(table.schema)).parquet(self.folder(table.name))
 
 
-@dataclass(frozen=True)
 class Store:
     """A folder of tables that are committed together."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._known: list[Marker] = []
 
     def history(self) -> list[Marker]:
-        """All finished commits, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/{MARKERS}")
-        return [Marker(*map(unquote, name.split(".", 2))) for name in names]
+        """All finished commits, oldest first. After the first call, only new ones are fetched."""
+        folder = f"{self.path}/{MARKERS}"
+        while names := files.list_names(self.spark, folder, self._upcoming if self._known else ""):
+            self._known += [Marker(*map(unquote, name.split(".", 2))) for name in names]
+        return list(self._known)
+
+    @property
+    def _upcoming(self) -> str:
+        """The number of the next commit, padded so that names sort in order."""
+        return f"{len(self._known) + 1:08d}"
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
@@ -115,7 +121,7 @@ class Store:
     def commit(self, label: str, replace: bool = False) -> Iterator[Commit]:
         """Publish what is written inside the block, unless the block fails."""
         before = self.history()
-        commit = Commit(self, f"{len(before) + 1:08d}-{uuid4().hex[:8]}")
+        commit = Commit(self, f"{self._upcoming}-{uuid4().hex[:8]}")
         yield commit
         if self.history() != before:
             raise RuntimeError(f"another writer committed to {self.path}; run again")
@@ -144,11 +150,10 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned commits, for the storage's retention policy."""
-        live = [f"{COMMIT}={commit.commit_id}" for commit in self.live_commits()]
-        next_commit = f"{COMMIT}={len(self.history()) + 1:08d}"
+        live = {f"{COMMIT}={commit.commit_id}" for commit in self.live_commits()}
         return [
             f"{self.path}/{table}/{folder}"
             for table in files.list_names(self.spark, self.path)
-            for folder in files.list_names(self.spark, f"{self.path}/{table}")
-            if folder.startswith(f"{COMMIT}=") and folder not in live and folder < next_commit
+            for folder in files.list_names(self.spark, f"{self.path}/{table}", f"{COMMIT}=")
+            if folder not in live and folder < f"{COMMIT}={self._upcoming}"
         ]

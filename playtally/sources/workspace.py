@@ -4,10 +4,14 @@ Nothing lives only on an executor, so losing one costs no more than its running
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -29,6 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/playtally/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder that is made for the block and removed, with what the block wrote, at its end."""
+    folder = new_folder(spark, "scratch")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, once, and continue from its copy in the shared folder."""
     shared_folder(frame.sparkSession)

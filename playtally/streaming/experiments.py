@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.concurrency import run_together
 from playtally.functions.times import WEEK, week_start
-from playtally.jobs.maintained import MaintainedTable, touched_dates
+from playtally.jobs.maintained import MaintainedTable, touched_weeks
 from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.experiments import credited_viewings, placed
 from playtally.schemas import EXPERIMENT_ASSIGNMENTS
@@ -61,12 +61,11 @@ class ExperimentViewings(MaintainedTable):
         # A viewing lies in the week of its assignment or in the next.
         earlier_assignments = self._stored(self.ASSIGNMENTS, viewings, offsets=[-1, 0])
         earlier_viewings = self._stored(self.VIEWINGS, assignments, offsets=[0, 1])
-        return credited_viewings(assignments.unionByName(earlier_assignments), viewings).unionByName(
-            credited_viewings(assignments, earlier_viewings)
-        )
+        of_new_viewings = credited_viewings(assignments.unionByName(earlier_assignments), viewings)
+        return of_new_viewings.unionByName(credited_viewings(assignments, earlier_viewings))
 
     def _stored(self, table: Table, arrived: DataFrame, offsets: list[int]) -> DataFrame:
         """The stored rows that lie the given numbers of weeks from those that arrived."""
-        weeks = touched_dates(arrived, "week")
+        weeks = touched_weeks(arrived, "week")
         near = {week + WEEK * offset for week in weeks for offset in offsets}
         return self.store.read(table, F.col("week").isin(near))

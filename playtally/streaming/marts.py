@@ -40,7 +40,8 @@ class GenreTrends(MaintainedTable):
         self.movies, self.users = clean_movies(movies), clean_users(users)
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
-        gains = marts.genre_counts(Inputs(clean_watch_logs(rows), self.movies, self.users), "country")
+        batch = Inputs(clean_watch_logs(rows), self.movies, self.users)
+        gains = marts.genre_counts(batch, "country")
         counts = (
             gains.unionByName(self.read().select(gains.columns))
             .groupBy("country", "genre")

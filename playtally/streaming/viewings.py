@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.times import week_start
-from playtally.jobs.maintained import MaintainedTable, touched_dates
+from playtally.jobs.maintained import MaintainedTable, touched_weeks
 from playtally.operators.frames import union_all
 from playtally.operators.spans import merge_spans
 from playtally.plans.cleaning import clean_watch_logs
@@ -31,7 +31,7 @@ class DistinctViewings(MaintainedTable):
         )
         unseen = arrived.distinct()
         if not self.is_new:
-            weeks = touched_dates(arrived, "week")
+            weeks = touched_weeks(arrived, "week")
             touched = F.col("week").isin(weeks) | (F.isnull("week") & F.lit(None in weeks))
             stored = self.store.read(self.VIEWINGS, touched)
             same = [unseen[name].eqNullSafe(stored[name]) for name in WATCH_LOGS]
@@ -102,10 +102,8 @@ class ViewingSessions(MaintainedTable):
     def _nearby(self, arrived: DataFrame) -> DataFrame:
         """The stored sittings of the batch's users in the weeks that the batch can reach."""
         gap = F.lit(self.gap)
-        first, last = week_start(F.col("start") - gap), week_start(F.col("end") + gap)
-        reach = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7))
-        reached = arrived.select(F.explode(reach).alias("day"))
-        weeks = touched_dates(reached.select(F.date_from_unix_date("day").alias("week")), "week")
+        reach = F.sequence((F.col("start") - gap).cast("date"), (F.col("end") + gap).cast("date"))
+        weeks = touched_weeks(arrived, F.explode(reach))
         overlaps = [F.lit(week).between(F.col("first_week"), F.col("last_week")) for week in weeks]
         return (
             self.store.read(self.SESSIONS, F.array_contains(F.array(F.lit(False), *overlaps), True))

@@ -98,12 +98,11 @@ def test_forecast_covers_every_country_and_day(spark, awkward_dir):
 def test_forecast_keeps_the_weekend_and_shrugs_off_an_outage(spark):
     start = date(2025, 3, 3)
     days = [start - timedelta(days=ago) for ago in range(1, 29) if ago != 4]
-    viewings = [
-        (f"U{user}", "M1", 5, str(day)) for day in days for user in range(200 * (1 + day.weekday() // 5))
-    ]
+    usual = [200] * 5 + [400] * 2
+    viewings = [(f"U{n}", "M1", 5, str(day)) for day in days for n in range(usual[day.weekday()])]
     users = frame(spark, [(f"U{user}", None, None, "UK", None) for user in range(400)], USERS)
     week = forecast_active_users(log(spark, *viewings), users, start, days=7).sort("date")
-    assert list(table(week).forecast) == pytest.approx([200] * 5 + [400] * 2, rel=0.1)
+    assert list(table(week).forecast) == pytest.approx(usual, rel=0.1)
 
 
 def test_recommendations_beat_popularity(spark, sample):

@@ -11,18 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import settings
-from playtally.operators import tiles
+from playtally.operators import kernels
 from playtally.operators.frequent import hot_keys
 from playtally.operators.graphs import connected_components, pagerank
 from playtally.operators.joins import fits_broadcast, left_join_many
 from playtally.operators.medians import grouped_median
 from playtally.operators.overlaps import frequent_triples, item_overlaps
 from playtally.operators.timeline import Timeline
+from playtally.operators.voting import best_unseen
 from playtally.queries.discovery import title_pagerank
 from playtally.queries.statements import statement
 from tests.helpers import assert_rows, at, configured, frame, run_sql, sample_dir, tuples
 
-MEMBERSHIPS = {"user": "int", "title": "string"}
+MEMBERSHIPS = {"member": "string", "item": "string"}
 EDGES = {"source": "string", "target": "string", "weight": "bigint"}
 
 
@@ -30,8 +31,8 @@ EDGES = {"source": "string", "target": "string", "weight": "bigint"}
 def memberships():
     """Skewed memberships with repeats, and one member who holds every item."""
     rng = random.Random(5)
-    rows = [(rng.randrange(60), f"T{int(rng.random() ** 2 * 40)}") for _ in range(500)]
-    return rows + [(99, f"T{number}") for number in range(45)]
+    rows = [(f"U{rng.randrange(60)}", f"T{int(rng.random() ** 2 * 40)}") for _ in range(500)]
+    return rows + [("everything", f"T{number}") for number in range(45)]
 
 
 def baskets(rows) -> list[list]:
@@ -43,13 +44,13 @@ def baskets(rows) -> list[list]:
 
 @pytest.mark.parametrize("block_items", [4096, 7])
 def test_overlaps_are_exact_in_one_block_or_many(spark, memberships, monkeypatch, block_items):
-    monkeypatch.setattr(tiles, "ADDITIONS_PER_STEP", 30)
+    monkeypatch.setattr(kernels, "CELLS_PER_STEP", 30)
     sizes = Counter(item for basket in baskets(memberships) for item in basket)
     shared = Counter(pair for basket in baskets(memberships) for pair in permutations(basket, 2))
     expected = [(a, b, n, sizes[a], sizes[b]) for (a, b), n in shared.items() if n >= 3]
 
     rows = frame(spark, memberships, MEMBERSHIPS)
-    assert_rows(item_overlaps(rows, "user", "title", 3, block_items), expected)
+    assert_rows(item_overlaps(rows, 3, block_items), expected)
 
 
 def test_frequent_triples_are_exact(spark, memberships):
@@ -57,9 +58,37 @@ def test_frequent_triples_are_exact(spark, memberships):
     expected = [(list(items), n) for items, n in shared.items() if n >= 4]
 
     rows = frame(spark, memberships, MEMBERSHIPS)
-    pairs = item_overlaps(rows, "user", "title", 4)
+    pairs = item_overlaps(rows, 4)
     assert expected
-    assert_rows(frequent_triples(rows, "user", "title", pairs, 4), expected)
+    assert_rows(frequent_triples(rows, pairs, 4), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["by joins", "in place"])
+@pytest.mark.parametrize("with_priors", [False, True])
+def test_best_unseen_ranks_all_candidates(spark, memberships, broadcast_bytes, with_priors):
+    rng = random.Random(8)
+    items = [*(f"T{number}" for number in range(45)), "", "🎬", "ｚ"]
+    votes = [(item, other, rng.randrange(1, 4)) for item in items for other in rng.sample(items, 2)]
+    priors = {item: rng.randrange(1, 3) for item in items} if with_priors else {}
+
+    expected = []
+    for member in {member for member, _ in memberships}:
+        held = {item for holder, item in memberships if holder == member}
+        scores = Counter({item: prior * len(held) for item, prior in priors.items()})
+        for item, candidate, points in votes:
+            scores[candidate] += points * (item in held)
+        best = sorted((-score, item) for item, score in (+scores).items() if item not in held)[:3]
+        for rank, (negated, item) in enumerate(best, start=1):
+            expected.append((member, rank, item, -negated, len(held)))
+
+    with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        found = best_unseen(
+            frame(spark, memberships, MEMBERSHIPS),
+            frame(spark, votes, {"item": "string", "candidate": "string", "points": "int"}),
+            n=3,
+            priors=frame(spark, priors.items(), {"candidate": "string", "prior": "int"}),
+        )
+    assert_rows(found, expected)
 
 
 def exact_pagerank(nodes: list[str], edges: list[tuple]) -> dict[str, float]:
