@@ -35,10 +35,13 @@ def _location(spark: SparkSession, folder: str) -> str:
 
 
 def _point_table(spark: SparkSession, table: str, schema: Schema, location: str) -> None:
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION {location}")
-        return
-    external = spark.catalog.getTable(table).tableType == "EXTERNAL"
-    if not external or spark.table(table).dtypes != list(schema.items()):
-        raise ValueError(f"{table} exists and is not a published mart; choose another database")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+    """Create or replace a table's definition. One that owns its files is never dropped."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not a published mart; choose another database")
+        columns = [(column.name, column.dataType) for column in spark.catalog.listColumns(table)]
+        if columns == list(schema.items()):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION {location}")

@@ -14,7 +14,8 @@ TRACKED_VALUES = 10_000
 MERGE_GROUPS = 256
 # Any key beyond this many holds under a thousandth of the rows, which one task can take.
 MOST_HOT_KEYS = 1000
-STORED_BYTES_PER_HOT_ROW = 100
+# About what a row takes in a compressed file.
+STORED_BYTES_PER_ROW = 20
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
@@ -42,7 +43,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     Input that is small on storage cannot overload a task, and is not scanned.
     """
     limit = settings.hot_key_rows(rows.sparkSession)
-    if files.reads_at_most(rows, limit * STORED_BYTES_PER_HOT_ROW):
+    if files.reads_at_most(rows, limit * STORED_BYTES_PER_ROW):
         return []
     frequent = frequent_values(rows.where(F.col(key).isNotNull()), [key], MOST_HOT_KEYS).first()
     return [entry["item"] for entry in frequent[key] if entry["count"] > limit] if frequent else []

@@ -53,21 +53,21 @@ def _row_bytes(rows: DataFrame) -> Column:
     return sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("long"))
 
 
-def left_join_salted(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join facts, in which some keys are hot, to a dimension of any size.
+def salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
+    """An inner or left join of facts, hot in the first ``on`` column, to a dimension of any size.
 
-    A hot key's facts are spread over the shuffle by a hash of their content, which a retried task
-    reproduces, and only that key's dimension rows are repeated. Exact copies share a hash; both
-    sides enter the join unaggregated, so adaptive execution can split those.
+    A hot key's facts are spread over the shuffle, and only that key's dimension rows are repeated.
+    The salt is a hash of the row and of the partition that holds it: a retried task reproduces it,
+    and even exact copies part ways.
     """
-    hot = hot_keys(facts, key)
+    hot = hot_keys(facts, on[0])
     if not hot:
-        return facts.join(dimension, key, "left")
+        return facts.join(dimension, on, how)
     salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.col(key).isin(hot), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
+    ways = F.when(F.col(on[0]).isin(hot), salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:

@@ -67,6 +67,7 @@ def _tile_inputs(lists: DataFrame, blocks: int) -> DataFrame:
         .join(lists.select("member", *as_column), "member")
         .where(F.col("row_block") <= F.col("column_block"))
         .drop("member")
+        .hint("rebalance", "row_block", "column_block")
         .sortWithinPartitions("row_block", "column_block")
     )
 

@@ -9,7 +9,7 @@ from playtally.functions.times import month_start, week_start
 from playtally.functions.viewing import or_unknown
 from playtally.operators.frames import along_axis
 from playtally.operators.frequent import frequent_values
-from playtally.operators.joins import as_lookup, left_join_salted
+from playtally.operators.joins import as_lookup, salted_join
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import title_genres, user_countries
 from playtally.sources.workspace import materialize
@@ -52,9 +52,9 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def title_reach(viewings: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct viewers of each title per country, and overall in the row with a null country."""
-    plays = viewings.select("user_id", "movie_id", "timestamp")
+    plays = viewings.select("user_id", "movie_id")
     sketches = (
-        left_join_salted(plays, user_countries(users), "user_id")
+        salted_join(plays, user_countries(users), ["user_id"], "left")
         .groupBy("movie_id", "country")
         .agg(F.hll_sketch_agg(_user_hash(), REACH_SKETCH_BITS).alias("sketch"))
     )

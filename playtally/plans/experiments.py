@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import ticks
+from playtally.operators.joins import salted_join
 from playtally.plans.cleaning import dated
 
 CONTROL = "control"
 OUTCOME_WINDOW = timedelta(days=14)
 CREDIT_WINDOW = timedelta(days=7)
+CREDITED = ("movie_id", "timestamp", "watch_time")
 
 
 def placed(assignments: DataFrame) -> DataFrame:
@@ -39,21 +41,16 @@ def credited_viewings(
     """One row per assignment and viewing of its user that starts within ``window`` of it.
 
     Time is cut into periods as long as the window, of which an assignment reaches two. Joining on
-    user and period spreads a busy account over tasks and compares only rows that are close.
+    user and period compares only rows that are close, however many an account has on both sides.
     """
     assigned, time = F.col("assigned_at"), F.col("timestamp")
     first = ticks(assigned, window)
+    reaches = assignments.withColumn("period", F.explode(F.array(first, first + 1)))
+    plays = dated(viewings).select("user_id", *CREDITED, ticks(time, window).alias("period"))
     return (
-        dated(viewings)
-        .withColumn("period", ticks(time, window))
-        .join(
-            assignments.withColumn("period", F.explode(F.array(first, first + 1))),
-            ["user_id", "period"],
-        )
+        salted_join(plays, reaches, ["user_id", "period"], "inner")
         .where((time >= assigned) & (time < assigned + F.lit(window)))
-        .select(
-            "experiment", "arm", "user_id", "assigned_at", "movie_id", "timestamp", "watch_time"
-        )
+        .select("experiment", "arm", "user_id", "assigned_at", *CREDITED)
     )
 
 

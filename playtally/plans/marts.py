@@ -20,7 +20,7 @@ from playtally.functions.times import (
     week_start,
 )
 from playtally.functions.viewing import ENGAGEMENT_LEVELS, completion, engagement_level
-from playtally.operators.joins import as_lookup, left_join_many, left_join_salted
+from playtally.operators.joins import as_lookup, left_join_many, salted_join
 from playtally.operators.ranking import share
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts, profile_counts, repeated_profiles
@@ -44,7 +44,7 @@ def enriched_viewings(inputs: Inputs) -> DataFrame:
     The profiles, which need a shuffle, are joined first, while the rows are still narrow.
     """
     return (
-        left_join_salted(inputs.watch_logs.select(*WATCH_LOGS), inputs.users, "user_id")
+        salted_join(inputs.watch_logs.select(*WATCH_LOGS), inputs.users, ["user_id"], "left")
         .join(as_lookup(inputs.movies.select(*MOVIES)), "movie_id", "left")
         .select(*(WATCH_LOGS | MOVIES | USERS))
     )

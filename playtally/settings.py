@@ -13,4 +13,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to sort."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "150000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

@@ -93,6 +93,8 @@ def read_csv(
     records = spark.read.options(
         header=True,
         escape='"',
+        # Left unset, the parser gives this role to the NUL character and drops it from texts.
+        charToEscapeQuoteEscaping='"',
         multiLine=layout.multiline,
         enforceSchema=file_count == 1,
         columnPruning=False,

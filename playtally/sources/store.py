@@ -95,7 +95,8 @@ class Store:
     @property
     def _upcoming(self) -> str:
         """The number of the next commit, padded so that names sort in order."""
-        return f"{len(self._known) + 1:08d}"
+        last = int(self._known[-1].commit_id.partition("-")[0]) if self._known else 0
+        return f"{last + 1:08d}"
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""

@@ -27,7 +27,10 @@ class ExperimentViewings(MaintainedTable):
         "assignments", EXPERIMENT_ASSIGNMENTS | {"week": "date"}, partition_by=("week",)
     )
     VIEWINGS = Table(
-        "viewings", {"user_id": "string"} | VIEWING | {"week": "date"}, partition_by=("week",)
+        "viewings",
+        {"user_id": "string"} | VIEWING | {"week": "date"},
+        partition_by=("week",),
+        rebalance=False,
     )
     tables = (PAIRS, ASSIGNMENTS, VIEWINGS)
     sources = ("experiment_assignments", "watch_logs")

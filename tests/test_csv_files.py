@@ -33,7 +33,7 @@ def read(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_bind_by_name_and_the_first_of_a_repeated_name_counts(read, multiline):
     text = (
-        '﻿release_year,"title",,a.b,movie_id,genre,duration,title\r\n'
+        '\ufeffrelease_year,"title",,a.b,movie_id,genre,duration,title\r\n'
         '2020.0,"Say ""when"", please",x,x,M1,N/A,90d,ignored\r\n'
         "soon,back\\slash,x,x,M2\r\n"
     )
@@ -87,7 +87,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     rng = random.Random(3)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "a", "é", "🎬", " ", "NA"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "é", "🎬", "\u2028", "NA"]
 
     def text():
         return "".join(rng.choices(alphabet, k=rng.randrange(5))) or None

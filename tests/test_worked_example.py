@@ -238,6 +238,14 @@ def test_published_tables_follow_the_latest_refresh(spark, source, target, tmp_p
         assert spark.table(f"analysts.{name}").dtypes == list(schema.items())
 
 
+def test_publishing_replaces_an_outdated_definition_but_keeps_its_files(spark, target, tmp_path):
+    spark.sql("CREATE DATABASE outdated")
+    spark.range(3).write.saveAsTable("outdated.watch_summary", path=str(tmp_path / "old"))
+    publish_marts(spark, target, "outdated")
+    assert spark.table("outdated.watch_summary").count() == 9
+    assert spark.read.parquet(str(tmp_path / "old")).count() == 3
+
+
 def test_publishing_does_not_take_over_another_table(spark, target):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.watch_summary")
