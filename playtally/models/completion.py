@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import clip
+from playtally.functions.numbers import clip, weighted_mean
 from playtally.functions.times import moment
 from playtally.operators.joins import weighed_lookup
+from playtally.sources.workspace import materialize
 
 # Each factor with the number of plays at which one of its values earns half its own effect.
-FACTORS = {"device": 20, "movie_id": 8, "user_id": 5}
+PRIOR_PLAYS = {"device": 20, "movie_id": 8, "user_id": 5}
 UNINFORMED_GUESS = 0.5
 
 
@@ -27,24 +28,35 @@ class CompletionModel:
 
     @classmethod
     def fit(cls, plays: DataFrame) -> "CompletionModel":
-        """Fit each factor in turn to what the earlier ones leave, shrinking thin evidence to 0."""
-        mean = plays.agg(F.avg("watch_completion")).first()[0]
-        model = cls(UNINFORMED_GUESS if mean is None else mean, {})
-        residual = F.col("watch_completion") - F.col("estimate")
-        for factor, prior_plays in FACTORS.items():
-            effect = (
-                model._with_estimate(plays)
-                .groupBy(factor)
-                .agg((F.sum(residual) / (F.count("*") + prior_plays)).alias("effect"))
+        """Fit each factor in turn to what the earlier ones leave, in two passes over the plays."""
+        cells = materialize(
+            plays.groupBy("device", "movie_id").agg(
+                F.count("*").alias("plays"), F.avg("watch_completion").alias("watch_completion")
             )
-            model = cls(model.mean, model.effects | {factor: weighed_lookup(effect)})
-        return model
+        )
+        mean = cells.agg(weighted_mean(F.col("watch_completion"), F.col("plays"))).first()[0]
+        return (
+            cls(UNINFORMED_GUESS if mean is None else mean, {})
+            ._with_effect("device", cells)
+            ._with_effect("movie_id", cells)
+            ._with_effect("user_id", plays.withColumn("plays", F.lit(1)))
+        )
 
     def predict(self, plays: DataFrame) -> DataFrame:
         """Add ``predicted_completion``, between 0 and 1."""
         prediction = clip(F.col("estimate"), 0.0, 1.0).alias("predicted_completion")
         return self._with_estimate(plays).select(*plays.columns, prediction)
 
+    def _with_effect(self, factor: str, evidence: DataFrame) -> "CompletionModel":
+        """Add each value's mean residual, shrunk towards 0 where it rests on few ``plays``."""
+        residual = (F.col("watch_completion") - F.col("estimate")) * F.col("plays")
+        effect = (
+            self._with_estimate(evidence)
+            .groupBy(factor)
+            .agg((F.sum(residual) / (F.sum("plays") + PRIOR_PLAYS[factor])).alias("effect"))
+        )
+        return CompletionModel(self.mean, self.effects | {factor: weighed_lookup(effect)})
+
     def _with_estimate(self, plays: DataFrame) -> DataFrame:
         rows = plays.withColumn("estimate", F.lit(self.mean))
         for factor, effect in self.effects.items():

@@ -12,7 +12,7 @@ from playtally.sources import files
 TRACKED_VALUES = 10_000
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
-# Any key beyond this many holds under a thousandth of the rows, which one task can take.
+# Any key beyond this many holds under a thousandth of the rows, and takes the ordinary path.
 MOST_HOT_KEYS = 1000
 # About what a row takes in a compressed file.
 STORED_BYTES_PER_ROW = 20
@@ -38,7 +38,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFram
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task. They steer the plan and never change a result.
+    """The keys with too many rows for one task, largest first. They never change a result.
 
     Input that is small on storage cannot overload a task, and is not scanned.
     """

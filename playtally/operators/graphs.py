@@ -9,6 +9,7 @@ from playtally.operators.joins import fits_broadcast
 from playtally.sources.workspace import materialize
 
 STEPS_PER_CHECK = 5
+MOVES_PER_TASK = 100_000
 
 
 def pagerank(
@@ -30,7 +31,10 @@ def pagerank(
     # Every table joined to the edges has one row per node, and is no wider than the degrees.
     per_node = F.broadcast if fits_broadcast(degrees) else lambda frame: frame
 
-    moves = _moves(edges, per_node(degrees), size, damping).repartition("target").persist()
+    # Held by target, the moves are summed where they lie.
+    partitions = (edges.count() + size) // MOVES_PER_TASK + 1
+    moves = _moves(edges, per_node(degrees), size, damping).repartition(partitions, "target")
+    moves.persist()
     # A change below this share of the least possible score bounds every score's relative error.
     # The factor allows for the score held by the hub, and for its own change.
     settled = tolerance * (1 - damping) / size / 5

@@ -12,7 +12,9 @@ from playtally.sources.workspace import materialize
 
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8
+# What a field takes in a broadcast row, apart from the characters of its text.
 FIELD_BYTES = 16
+# Several salts to each shuffle partition even out the luck of the hash.
 SALTS_PER_PARTITION = 4
 
 

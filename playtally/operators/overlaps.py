@@ -4,6 +4,10 @@ Joining a membership table to itself would make a row for every two items of eve
 the items are numbered and cut into blocks, a member's items in one block become one short list,
 and each task adds its lists into dense tiles. A task returns at most one row per filled cell,
 however many members it saw, and no member's list can outgrow a block.
+
+A giant, such as a shared account that holds nearly every item, would fill all cells by itself.
+Fewer members than the required minimum cannot make a pair on their own, so that many giants are
+kept out of the product, as one bit per item, and added to the cells that the others filled.
 """
 
 from functools import partial
@@ -12,6 +16,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.frequent import hot_keys
 from playtally.operators.joins import weighed_lookup
 from playtally.operators.kernels import multiply_tiles
 from playtally.operators.ranking import rank_by
@@ -19,6 +24,8 @@ from playtally.sources.workspace import materialize
 
 # A tile of this width takes about 64 MB.
 BLOCK_ITEMS = 4096
+# As many as have a bit in one integer.
+MOST_GIANTS = 31
 CELLS = "first long, second long, shared int"
 
 
@@ -30,30 +37,58 @@ def item_overlaps(
     ``holdings`` has ``member`` and ``item``; repeated rows count once. Returns ``item``,
     ``partner``, ``shared``, and each one's members as ``item_size`` and ``partner_size``.
     """
-    # An item with fewer rows than the minimum cannot share that many members with another.
-    candidates = materialize(holdings.groupBy("item").count().where(F.col("count") >= min_shared))
-    blocks = max(1, ceil(candidates.count() / block_items))
-    places = weighed_lookup(
-        candidates.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-        .withColumn("slot", rank_by(F.desc("count"), "item", within=["block"]) - 1)
-        .drop("count")
-    )
-    width = (places.agg(F.max("slot")).first()[0] or 0) + 1
+    giants = hot_keys(holdings, "member")[: min(min_shared - 1, MOST_GIANTS)]
+    bits = (F.when(F.col("member") == giant, 1 << place) for place, giant in enumerate(giants))
+    marked = holdings.withColumn("giant", F.coalesce(*bits, F.lit(0)))
+    places, blocks, width = _place_items(marked, min_shared, block_items)
+    codes = places.select((F.col("block") * width + F.col("slot")).alias("first"), "item", "giants")
 
     lists = (
-        holdings.join(places, "item")
+        marked.where(F.col("giant") == 0)
+        .join(places, "item")
         .groupBy("member", "block")
         .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
     )
-    cells = materialize(
+    cells = (
         _tile_inputs(lists, blocks)
         .mapInArrow(partial(multiply_tiles, width=width), CELLS)
         .groupBy("first", "second")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
     )
-    codes = places.select("item", (F.col("block") * width + F.col("slot")).alias("first"))
-    return _name_cells(cells, codes)
+    if giants:
+        cells = _add_giants(cells, codes.drop("item"))
+    return _name_cells(materialize(cells.where(F.col("shared") >= min_shared)), codes)
+
+
+def _place_items(
+    marked: DataFrame, min_shared: int, block_items: int
+) -> tuple[DataFrame, int, int]:
+    """Each item's ``block``, ``slot`` and ``giants``; the number of blocks; and their width.
+
+    An item with fewer rows than the minimum cannot share that many members, and gets no place.
+    """
+    candidates = materialize(
+        marked.groupBy("item")
+        .agg(F.count_if(F.col("giant") == 0).alias("rows"), F.bit_or("giant").alias("giants"))
+        .where(F.col("rows") + F.bit_count("giants") >= min_shared)
+    )
+    blocks = max(1, ceil(candidates.count() / block_items))
+    places = weighed_lookup(
+        candidates.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("slot", rank_by(F.desc("rows"), "item", within=["block"]) - 1)
+        .drop("rows")
+    )
+    return places, blocks, (places.agg(F.max("slot")).first()[0] or 0) + 1
+
+
+def _add_giants(cells: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add to each cell the giants who hold both of its items."""
+    both = F.bit_count(F.col("of_first").bitwiseAND(F.col("of_second")))
+    return (
+        cells.join(masks.toDF("first", "of_first"), "first")
+        .join(masks.toDF("second", "of_second"), "second")
+        .select("first", "second", (F.col("shared") + both).alias("shared"))
+    )
 
 
 def _tile_inputs(lists: DataFrame, blocks: int) -> DataFrame:

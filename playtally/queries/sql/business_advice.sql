@@ -35,8 +35,8 @@ WITH candidates(topic, subject, figure, wording) AS (
 )
 SELECT topic, subject, figure,
        printf(wording, subject, if(topic IN ('acquisition', 'engagement', 'delivery'),
-                                   printf('%.1f%%', figure * 100), printf('%.0f', figure)))
-           AS advice
+                                   printf('%.1f%%', figure * 100),
+                                   replace(printf('%.0f', figure), 'inf', '∞'))) AS advice
 FROM candidates
 WHERE subject IS NOT NULL AND figure IS NOT NULL
 QUALIFY row_number() OVER (

@@ -74,8 +74,8 @@ class ViewingSessions(MaintainedTable):
         self.gap = gap
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
-        arrived = plays(clean_watch_logs(rows)).withColumn("viewings", F.lit(1)).select(*self.SPAN)
-        arrived = arrived.withColumn("grew", F.lit(True))
+        single = {"viewings": F.lit(1), "grew": F.lit(True)}
+        arrived = plays(clean_watch_logs(rows)).withColumns(single)
         if self.is_new:
             changes = self._sittings(arrived)
         else:

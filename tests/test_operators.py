@@ -42,15 +42,17 @@ def baskets(rows) -> list[list]:
     return [sorted(items) for items in held.values()]
 
 
-@pytest.mark.parametrize("block_items", [4096, 7])
-def test_overlaps_are_exact_in_one_block_or_many(spark, memberships, monkeypatch, block_items):
+@pytest.mark.parametrize("hot_rows", [1000, 10], ids=["no giants", "giants"])
+@pytest.mark.parametrize("block_items", [4096, 7], ids=["one block", "many blocks"])
+def test_overlaps_are_exact(spark, memberships, monkeypatch, block_items, hot_rows):
     monkeypatch.setattr(kernels, "CELLS_PER_STEP", 30)
     sizes = Counter(item for basket in baskets(memberships) for item in basket)
     shared = Counter(pair for basket in baskets(memberships) for pair in permutations(basket, 2))
     expected = [(a, b, n, sizes[a], sizes[b]) for (a, b), n in shared.items() if n >= 3]
 
     rows = frame(spark, memberships, MEMBERSHIPS)
-    assert_rows(item_overlaps(rows, 3, block_items), expected)
+    with configured(spark, {settings.HOT_KEY_ROWS: hot_rows}):
+        assert_rows(item_overlaps(rows, 3, block_items), expected)
 
 
 def test_frequent_triples_are_exact(spark, memberships):
