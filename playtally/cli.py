@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -194,6 +195,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name}: {inspect.getdoc(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=80)

@@ -1,5 +1,6 @@
 """Stored tables that are kept current one load at a time, by a schedule or by a stream."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
@@ -11,6 +12,8 @@ from playtally.functions.times import week_start
 from playtally.operators.frames import union_all
 from playtally.sources.store import Commit, Store, Table
 
+logger = logging.getLogger(__name__)
+
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -37,6 +40,7 @@ class MaintainedTable(ABC):
     def load(self, rows: DataFrame, load_id: str) -> bool:
         """Merge a delivery of raw rows. Returns false, and does nothing, if its id is known."""
         if self.store.has(load_id):
+            logger.info("skipped %s, which %s already holds", load_id, self.store.path)
             return False
         with self.store.commit(load_id) as commit:
             self.merge(rows, commit)

@@ -1,5 +1,6 @@
 """The most frequent values of a column, from one scan and in constant memory."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from playtally import settings
 from playtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A sketch of this size miscounts a value by at most 0.03% of all rows.
 TRACKED_VALUES = 10_000
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
@@ -46,4 +49,6 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     if files.reads_at_most(rows, limit * STORED_BYTES_PER_ROW):
         return []
     frequent = frequent_values(rows.where(F.col(key).isNotNull()), [key], MOST_HOT_KEYS).first()
-    return [entry["item"] for entry in frequent[key] if entry["count"] > limit] if frequent else []
+    hot = [entry["item"] for entry in frequent[key] if entry["count"] > limit] if frequent else []
+    logger.info("%d values of %s have more than %d rows", len(hot), key, limit)
+    return hot

@@ -1,5 +1,7 @@
 """Joins that broadcast only what is known to be small and stay balanced otherwise."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -10,6 +12,8 @@ from playtally.operators.frequent import hot_keys
 from playtally.sources import files
 from playtally.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8
 # What a field takes in a broadcast row, apart from the characters of its text.
@@ -33,17 +37,19 @@ def as_lookup(dimension: DataFrame) -> DataFrame:
 def weighed_lookup(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and mark them for broadcast only if they measure below the limit.
 
-    Larger ones take a shuffle join. Having been stored, they enter it through a plain exchange,
-    which is what lets adaptive execution split the other side's hot keys across tasks.
+    Larger ones take a shuffle join, whatever Spark estimates. Having been stored, they enter it
+    through a plain exchange, which lets adaptive execution split the other side's hot keys.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured in one pass, stay within the broadcast limit."""
     size = rows.agg(sum_or_zero(_row_bytes(rows))).first()[0]
-    return size <= settings.broadcast_bytes(rows.sparkSession)
+    limit = settings.broadcast_bytes(rows.sparkSession)
+    logger.info("lookup of %s takes %d bytes; the broadcast limit is %d", rows.columns, size, limit)
+    return size <= limit
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -60,6 +60,10 @@ def experiment_readout(
     """Per arm: minutes per user within ``window`` of entry, and Welch's t against the control."""
     entries = participants(assignments)
     member = ["experiment", "arm", "user_id"]
+    first, last = assignments.agg(F.min("assigned_at"), F.max("assigned_at")).first()
+    if first is not None:
+        # As literals, the bounds let the scan skip the log from before and after all tests.
+        viewings = viewings.where(F.col("timestamp").between(moment(first), moment(last + window)))
     # A zero row per participant keeps those who watched nothing, without an outer join.
     outcomes = (
         credited_viewings(entries, viewings, window)

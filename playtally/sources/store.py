@@ -10,6 +10,7 @@ marker is never applied again. No file is renamed, overwritten or deleted, so th
 stores too, and running queries keep their data. A store has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from playtally.operators.versions import newest_per_key
 from playtally.schemas import Schema, ddl
 from playtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 COMMIT = "commit"
 MARKERS = "_commits"
 
@@ -128,6 +131,7 @@ class Store:
             raise RuntimeError(f"another writer committed to {self.path}; run again")
         name = f"{commit.commit_id}.{'replace' if replace else 'add'}.{quote(label, safe='')}"
         files.write_text(self.spark, f"{self.path}/{MARKERS}/{name}", "")
+        logger.info("committed %s to %s as %s", label, self.path, commit.commit_id)
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame.

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

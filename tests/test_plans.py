@@ -70,6 +70,12 @@ def test_the_log_is_read_with_its_filters_and_only_the_needed_columns(spark, exp
     assert "duration" not in plan
 
 
+def test_the_readout_scans_only_the_time_in_which_tests_ran(spark, explain):
+    readout = audience.experiment_readout(spark, sample_dir("sf0.001"))
+    readout.collect()
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(timestamp", explain(readout, "formatted"))
+
+
 def test_the_watch_summary_does_not_shuffle_the_log_when_the_profiles_are_large(spark, explain):
     too_small_for_profiles = {
         settings.BROADCAST_BYTES: 500_000,
