@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import ticks
+from playtally.functions.times import moment, ticks
 from playtally.operators.joins import salted_join
 from playtally.plans.cleaning import dated
 
