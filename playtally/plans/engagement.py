@@ -62,6 +62,7 @@ def level_transitions(viewings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("arrived"), F.count_if(~F.col("continues")).alias("left"))
     )
 
+    # A user who has no row in the following week moves to idle there.
     arrival = F.struct("week", "previous", "level", "arrived", F.lit(True))
     departure = F.struct(F.date_add("week", 7), "level", F.lit(IDLE), "left", F.lit(False))
     move = "struct<week_start:date, from_level:string, to_level:string, users:long, seen:boolean>"

@@ -81,8 +81,8 @@ def read_csv(
 ) -> DataFrame:
     """Read the schema's columns by name; of a repeated name the first counts.
 
-    A missing file or column fails at once. An unreadable time or number of minutes, a record with
-    too many fields and a file with a different header fail when the rows are computed.
+    A missing file or column fails at once. An unreadable time or number of minutes, a malformed
+    record and a file with a different header fail when the rows are computed.
     """
     header, file_count = _inspect(spark, path)
     absent = [name for name in schema if name not in header]
@@ -95,17 +95,23 @@ def read_csv(
         escape='"',
         # Left unset, the parser gives this role to the NUL character and drops it from texts.
         charToEscapeQuoteEscaping='"',
+        unescapedQuoteHandling="RAISE_ERROR",
         multiLine=layout.multiline,
         enforceSchema=file_count == 1,
         columnPruning=False,
         columnNameOfCorruptRecord=IRREGULAR,
     ).csv(path, schema=ddl({name.replace("`", "``"): "string" for name in [*names, IRREGULAR]}))
 
-    # A short record is padded with nulls, so an irregular one with a last field is too long.
-    too_long = F.col(IRREGULAR).isNotNull() & records[len(names) - 1].isNotNull()
-    refusal = F.raise_error(F.concat(F.lit(f"too many fields in {path}: "), IRREGULAR))
-    checked = records.where(F.when(too_long, refusal).otherwise(True))
-    return checked.select(*(_typed(name, kind, layout) for name, kind in schema.items()))
+    # A short record is padded with nulls, so an irregular one with a last field is too long. One
+    # with an odd number of quotes is short because an open quote has swallowed what follows.
+    text = F.col(IRREGULAR)
+    fault = F.when(text.isNotNull() & records[len(names) - 1].isNotNull(), "too many fields").when(
+        F.regexp_count(text, F.lit('"')) % 2 == 1, "open quote"
+    )
+    refusal = F.raise_error(F.format_string("%s in %s: %.200s", fault, F.lit(path), text))
+    return records.where(F.when(fault.isNull(), True).otherwise(refusal)).select(
+        *(_typed(records[header.index(name)], name, kind, layout) for name, kind in schema.items())
+    )
 
 
 def export_inputs(inputs: Inputs, target: str) -> None:
@@ -148,6 +154,7 @@ def _inspect(spark: SparkSession, path: str) -> tuple[list[str], int]:
 
 
 def _distinct_names(header: list[str]) -> list[str]:
+    """The header with repeated names numbered, as Spark needs, which ignores their case."""
     folded = [name.lower() for name in header]
     return [
         name if folded.index(name.lower()) == position else f"{name}_{position}"
@@ -155,8 +162,9 @@ def _distinct_names(header: list[str]) -> list[str]:
     ]
 
 
-def _typed(name: str, kind: str, layout: CsvFormat) -> Column:
-    text = F.when(~F.col(name).isin(*layout.missing), F.col(name))
+def _typed(field: Column, name: str, kind: str, layout: CsvFormat) -> Column:
+    """The field's value. An unreadable year is null, since no figure depends on it."""
+    text = F.when(~field.isin(*layout.missing), field)
 
     def required(value: Column) -> Column:
         refusal = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
@@ -168,8 +176,8 @@ def _typed(name: str, kind: str, layout: CsvFormat) -> Column:
         case "timestamp_ntz":
             value = required(text.try_cast(kind))
         case "double":
-            infinite = F.when(text.rlike(INFINITY) | (text == "NaN"), text.try_cast(kind))
-            value = nan_to_null(required(F.coalesce(decimal_number(text), infinite)))
+            not_finite = F.when(text.rlike(INFINITY) | (text == "NaN"), text.try_cast(kind))
+            value = nan_to_null(required(F.coalesce(decimal_number(text), not_finite)))
         case "int":
             value = decimal_number(text).try_cast(kind)
         case _:

@@ -33,7 +33,7 @@ def read(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_bind_by_name_and_the_first_of_a_repeated_name_counts(read, multiline):
     text = (
-        '\ufeffrelease_year,"title",,a.b,movie_id,genre,duration,title\r\n'
+        '\ufeffrelease_year,"title",,Genre,movie_id,genre,duration,title\r\n'
         '2020.0,"Say ""when"", please",x,x,M1,N/A,90d,ignored\r\n'
         "soon,back\\slash,x,x,M2\r\n"
     )
@@ -70,6 +70,7 @@ def test_a_missing_file_or_column_fails_at_once(spark, tmp_path, read):
         ("U1,M1,5,TV,yesterday", "unreadable timestamp: yesterday"),
         ("U1,M1,90d,TV,2025-01-01", "unreadable watch_time: 90d"),
         ("U1,M1,5,TV,2025-01-01,surplus", "too many fields"),
+        ('U1,M1,5,"TV,2025-01-01\nU2,M1,5,TV,2025-01-01\n', "open quote"),
     ],
 )
 def test_an_unreadable_record_fails(spark, read, record, complaint, ansi):
@@ -78,14 +79,19 @@ def test_an_unreadable_record_fails(spark, read, record, complaint, ansi):
             read(LOG_HEADER + record).collect()
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(LOG_HEADER + "U1,M1,5,TV,2025-01-01\n")
-    (tmp_path / "b.csv").write_text("movie_id,user_id,watch_time,device,timestamp\nM1,U1,5,TV,\n")
+@pytest.mark.parametrize("layout", [CsvFormat(), CsvFormat(multiline=False)])
+def test_a_folder_is_read_only_while_its_headers_agree(spark, tmp_path, layout):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(LOG_HEADER + "U1,M1,5,TV,2025-01-01\n")
+    assert read_csv(spark, str(tmp_path), WATCH_LOGS, layout).count() == 2
+
+    (tmp_path / "c.csv").write_text("movie_id,user_id,watch_time,device,timestamp\nM1,U1,5,TV,\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), WATCH_LOGS).collect()
+        read_csv(spark, str(tmp_path), WATCH_LOGS, layout).collect()
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
+def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playtally.sources.csv_files.ROWS_PER_FILE", 100)
     rng = random.Random(3)
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "é", "🎬", "\u2028", "NA"]
 
