@@ -75,7 +75,6 @@ OPTIONS = {
     "--every": {"help": "run on at this interval, such as '1 minute'; else catch up and stop"},
     "--missing": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts that stand for null"},
     "--time-format": {"help": "Spark datetime pattern, if times are not written the ISO way"},
-    "--single-line": {"action": "store_true", "help": "no field has a line break: split big files"},
     "--users": {"type": int, "default": 1000},
     "--movies": {"type": int, "default": 200},
     "--viewings": {"type": int, "default": 10_000},
@@ -85,7 +84,7 @@ OPTIONS = {
 
 def etl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the five marts with those of the CSV inputs."""
-    layout = CsvFormat(args.missing, args.time_format, multiline=not args.single_line)
+    layout = CsvFormat(args.missing, args.time_format)
     return run_etl(spark, args.source, args.target, args.as_of, layout)
 
 
@@ -171,7 +170,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 COMMANDS = {
-    etl: ("--source", "--target", "--as-of", "--missing", "--time-format", "--single-line"),
+    etl: ("--source", "--target", "--as-of", "--missing", "--time-format"),
     report: ("--marts", "--target"),
     summary: ("--marts", "--target"),
     dashboard: ("--marts", "--target"),

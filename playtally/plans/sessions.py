@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, from_ticks, ticks
 from playtally.functions.viewing import play_seconds
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.ranking import leader
 from playtally.operators.spans import merge_spans
 from playtally.plans.cleaning import dated
@@ -42,47 +43,16 @@ def viewing_sessions(viewings: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
 def peak_concurrency(viewings: DataFrame) -> DataFrame:
     """Per clock hour: the most plays running at one instant, and when that first happened.
 
-    Plays are cut at the hours, so that every hour starts from zero. The running sum of starts and
-    ends is then taken within each minute, and the minutes of an hour are chained afterwards. No
-    task orders more than one minute of distinct instants.
+    A first pass counts starts and ends per minute, which tells the few minutes that can hold a
+    peak. Only their instants are shuffled, and no task orders more than one minute of them.
     """
-    hour, minute, second = (unit // MICROSECOND for unit in (HOUR, MINUTE, SECOND))
-
-    def floor_to(column: str, unit: int) -> Column:
-        return F.col(column) - F.col(column) % unit
-
-    pieces = (
-        plays(viewings)
-        .where(F.col("watch_seconds") > 0)
-        .withColumn("start", ticks(F.col("start"), MICROSECOND))
-        .withColumn("end", F.col("start") + F.col("watch_seconds") * second)
-        .withColumn(
-            "hour", F.explode(F.sequence(floor_to("start", hour), F.col("end") - 1, F.lit(hour)))
-        )
-    )
-    begins = F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("change"))
-    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
-    changes = (
-        pieces.select("hour", F.inline(F.array(begins, ends)))
-        .where(F.col("at") < F.col("hour") + hour)
-        .groupBy("at")
-        .agg(F.sum("change").alias("change"))
-    )
-
-    minutes = (
-        changes.withColumn("minute", floor_to("at", minute))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy("minute").orderBy("at")))
-        .groupBy("minute")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            leader("at", "rise").alias("at"),
-        )
-    )
-    running = F.sum("change").over(Window.partitionBy("hour").orderBy("minute"))
+    changes = _play_changes(viewings)
+    running = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
     return (
-        minutes.withColumn("hour", floor_to("minute", hour))
-        .withColumn("playing", running - F.col("change") + F.col("rise"))
+        changes.join(weighed_lookup(_contending_minutes(changes)), "minute")
+        .groupBy("hour", "minute", "opening", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("playing", F.col("opening") + running)
         .groupBy("hour")
         .agg(F.max("playing").alias("peak_plays"), leader("at", "playing").alias("at"))
         .select(
@@ -91,3 +61,42 @@ def peak_concurrency(viewings: DataFrame) -> DataFrame:
             from_ticks(F.col("at"), MICROSECOND).alias("peak_at"),
         )
     )
+
+
+def _play_changes(viewings: DataFrame) -> DataFrame:
+    """A ``change`` of 1 or -1 ``at`` each start and end, with all times as microsecond ticks.
+
+    Plays are cut at the hours, so every hour starts from zero and needs nothing from the last.
+    """
+    hour, minute, second = (unit // MICROSECOND for unit in (HOUR, MINUTE, SECOND))
+    start, end, at = F.col("start"), F.col("end"), F.col("at")
+    begins = F.struct(F.greatest(start, "hour").alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(end.alias("at"), F.lit(-1).alias("change"))
+    return (
+        plays(viewings)
+        .where(F.col("watch_seconds") > 0)
+        .withColumn("start", ticks(start, MICROSECOND))
+        .withColumn("end", start + F.col("watch_seconds") * second)
+        .withColumn("hour", F.explode(F.sequence(start - start % hour, end - 1, F.lit(hour))))
+        .select("hour", F.inline(F.array(begins, ends)))
+        .where(at < F.col("hour") + hour)
+        .withColumn("minute", at - at % minute)
+    )
+
+
+def _contending_minutes(changes: DataFrame) -> DataFrame:
+    """The minutes that may hold their hour's peak, with the plays running at their ``opening``.
+
+    A minute cannot rise above its opening plus its starts, and the peak is at least as high as
+    the closing of any minute.
+    """
+    in_hour = Window.partitionBy("hour")
+    return (
+        changes.groupBy("hour", "minute")
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("closing", F.sum("net").over(in_hour.orderBy("minute")))
+        .withColumn("opening", F.col("closing") - F.col("net"))
+        .withColumn("reached", F.max("closing").over(in_hour))
+        .where(F.col("opening") + F.col("starts") >= F.col("reached"))
+        .select("minute", "opening")
+    )

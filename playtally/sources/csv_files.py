@@ -40,6 +40,7 @@ MISSING_MARKERS = (
 INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 # A file whose fields may hold line breaks is read by one task, so exports are cut into parts.
 ROWS_PER_FILE = 2_000_000
+WORTH_SPLITTING_BYTES = 128 * 1024 * 1024
 IRREGULAR = "_irregular_record"
 
 
@@ -50,13 +51,14 @@ class CsvFormat:
     Attributes:
         missing: Field texts that stand for null. Leave out ``NA`` where it is a country code.
         time_format: A Spark datetime pattern, for times that are not written the ISO way.
-        multiline: Whether quoted fields may hold line breaks. Turn it off for a very large single
-            file that has none, so that many tasks can share it.
+        multiline: Whether quoted fields hold line breaks, in which case one task reads a whole
+            file. By default a large input is scanned to find out, so that tasks share its files
+            whenever they can.
     """
 
     missing: Sequence[str] = MISSING_MARKERS
     time_format: str | None = None
-    multiline: bool = True
+    multiline: bool | None = None
 
 
 DELIVERED = CsvFormat()
@@ -84,32 +86,18 @@ def read_csv(
     A missing file or column fails at once. An unreadable time or number of minutes, a malformed
     record and a file with a different header fail when the rows are computed.
     """
-    header, file_count = _inspect(spark, path)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"input {path} is missing")
+    lines = spark.read.text(path)
+    first = lines.first()
+    header = next(csv.reader([first.value if first else ""]))
     absent = [name for name in schema if name not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    names = _distinct_names(header)
-    records = spark.read.options(
-        header=True,
-        escape='"',
-        # Left unset, the parser gives this role to the NUL character and drops it from texts.
-        charToEscapeQuoteEscaping='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-        multiLine=layout.multiline,
-        enforceSchema=file_count == 1,
-        columnPruning=False,
-        columnNameOfCorruptRecord=IRREGULAR,
-    ).csv(path, schema=ddl({name.replace("`", "``"): "string" for name in [*names, IRREGULAR]}))
-
-    # A short record is padded with nulls, so an irregular one with a last field is too long. One
-    # with an odd number of quotes is short because an open quote has swallowed what follows.
-    text = F.col(IRREGULAR)
-    fault = F.when(text.isNotNull() & records[len(names) - 1].isNotNull(), "too many fields").when(
-        F.regexp_count(text, F.lit('"')) % 2 == 1, "open quote"
-    )
-    refusal = F.raise_error(F.format_string("%s in %s: %.200s", fault, F.lit(path), text))
-    return records.where(F.when(fault.isNull(), True).otherwise(refusal)).select(
+    multiline = _has_line_breaks(lines) if layout.multiline is None else layout.multiline
+    records = _read_texts(spark, path, header, multiline, files.count_files(lines) > 1)
+    return records.select(
         *(_typed(records[header.index(name)], name, kind, layout) for name, kind in schema.items())
     )
 
@@ -144,13 +132,41 @@ def write_csv(rows: DataFrame, schema: Schema, path: str) -> None:
     )
 
 
-def _inspect(spark: SparkSession, path: str) -> tuple[list[str], int]:
-    """The header of the first file at the path, and the number of files."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input {path} is missing")
-    lines = spark.read.text(path)
-    first = lines.first()
-    return next(csv.reader([first.value if first else ""])), files.count_files(lines)
+def _read_texts(
+    spark: SparkSession, path: str, header: list[str], multiline: bool, compare_headers: bool
+) -> DataFrame:
+    """The fields of all well-formed records as text, in the header's order."""
+    names = _distinct_names(header)
+    records = spark.read.options(
+        header=True,
+        escape='"',
+        # Left unset, the parser gives this role to the NUL character and drops it from texts.
+        charToEscapeQuoteEscaping='"',
+        unescapedQuoteHandling="RAISE_ERROR",
+        multiLine=multiline,
+        enforceSchema=not compare_headers,
+        columnPruning=False,
+        columnNameOfCorruptRecord=IRREGULAR,
+    ).csv(path, schema=ddl({name.replace("`", "``"): "string" for name in [*names, IRREGULAR]}))
+
+    # A short record is padded with nulls, so an irregular one with a last field is too long. One
+    # with an odd number of quotes is short because an open quote has swallowed what follows.
+    text = F.col(IRREGULAR)
+    too_long = text.isNotNull() & records[len(names) - 1].isNotNull()
+    fault = F.when(too_long, "too many fields").when(_leaves_quote_open(text), "open quote")
+    refusal = F.raise_error(F.format_string("%s in %s: %.200s", fault, F.lit(path), text))
+    return records.where(F.when(fault.isNull(), True).otherwise(refusal))
+
+
+def _has_line_breaks(lines: DataFrame) -> bool:
+    """Whether a quoted field runs on over several lines. Of small inputs it is just assumed."""
+    if files.reads_at_most(lines, WORTH_SPLITTING_BYTES):
+        return True
+    return lines.where(_leaves_quote_open(F.col("value"))).count() > 0
+
+
+def _leaves_quote_open(text: Column) -> Column:
+    return text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)
 
 
 def _distinct_names(header: list[str]) -> list[str]:

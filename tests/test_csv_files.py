@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playtally.schemas import MOVIES, USERS, WATCH_LOGS
 from playtally.sources.csv_files import (
@@ -79,7 +80,7 @@ def test_an_unreadable_record_fails(spark, read, record, complaint, ansi):
             read(LOG_HEADER + record).collect()
 
 
-@pytest.mark.parametrize("layout", [CsvFormat(), CsvFormat(multiline=False)])
+@pytest.mark.parametrize("layout", [CsvFormat(multiline=True), CsvFormat(multiline=False)])
 def test_a_folder_is_read_only_while_its_headers_agree(spark, tmp_path, layout):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text(LOG_HEADER + "U1,M1,5,TV,2025-01-01\n")
@@ -90,10 +91,24 @@ def test_a_folder_is_read_only_while_its_headers_agree(spark, tmp_path, layout):
         read_csv(spark, str(tmp_path), WATCH_LOGS, layout).collect()
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("device", "shared"), [('55", wall', True), ("two\nlines", False)])
+def test_tasks_share_a_large_file_unless_it_has_line_breaks(
+    spark, read, monkeypatch, device, shared
+):
+    monkeypatch.setattr("playtally.sources.csv_files.WORTH_SPLITTING_BYTES", 1000)
+    record = 'U1,M1,5,"{}",2025-01-01\n'.format(device.replace('"', '""'))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        logs = read(LOG_HEADER + record * 200)
+        assert_rows(logs, [("U1", "M1", 5.0, device, at("2025-01-01"))] * 200)
+        assert (logs.select(F.spark_partition_id()).distinct().count() > 1) == shared
+
+
+@pytest.mark.parametrize("breaks", ["\n\r", ""], ids=["whole files", "shared files"])
+def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch, breaks):
+    monkeypatch.setattr("playtally.sources.csv_files.WORTH_SPLITTING_BYTES", 0)
     monkeypatch.setattr("playtally.sources.csv_files.ROWS_PER_FILE", 100)
     rng = random.Random(3)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "é", "🎬", "\u2028", "NA"]
+    alphabet = ['"', ",", "\\", *breaks, " ", "\t", "#", "'", "\0", "é", "🎬", "\u2028", "NA"]
 
     def text():
         return "".join(rng.choices(alphabet, k=rng.randrange(5))) or None

@@ -1,9 +1,12 @@
 """Stored tables change all at once, and never lose a file."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from playtally.sources import files
 from playtally.sources.store import Store, Table
-from playtally.sources.workspace import materialize, new_folder, shared_folder
+from playtally.sources.workspace import materialize, new_folder, scratch_folder, shared_folder
 from tests.helpers import assert_rows, frame
 
 SCHEMA = {"id": "string", "value": "int"}
@@ -63,6 +66,22 @@ def test_a_writer_that_was_overtaken_is_refused(store):
     assert_rows(store.read(PLAIN), [("fast", 1)])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_a_scratch_folder_goes_even_if_its_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark) as folder:
+        files.write_text(spark, f"{folder}/part", "text")
+        raise ZeroDivisionError
+    assert not files.exists(spark, folder)
+    assert files.exists(spark, shared_folder(spark))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir", shared) == shared
