@@ -56,6 +56,8 @@ class MaintainedTable(ABC):
 
     def compact(self) -> None:
         """Rewrite the loads so far as one, to keep reading fast. Their ids stay known."""
+        if self.is_new:
+            return
         with self.store.commit("(compaction)", replace=True) as commit:
             for table in self.tables:
                 commit.write(table, self.store.read(table))

@@ -9,7 +9,7 @@ from playtally.jobs.publish import publish_marts
 from playtally.operators.frames import union_all
 from playtally.queries import data
 from playtally.sources.csv_files import VERBATIM, export_inputs, read_csv_inputs
-from playtally.sources.csv_lines import validate_files
+from playtally.sources.csv_lines import rejected_lines, validate_files
 from playtally.sources.tables import read_inputs, read_table
 from playtally.sources.workspace import new_folder
 
@@ -55,6 +55,11 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(read_table(spark, data_dir, "csv_lines"))
 
 
+def quarantined_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that ingestion sets aside and why, to send back to their suppliers."""
+    return rejected_lines(read_table(spark, data_dir, "csv_lines"))
+
+
 def _exported(spark: SparkSession, data_dir: str) -> str:
     target = new_folder(spark, "export")
     export_inputs(read_inputs(spark, data_dir), target)

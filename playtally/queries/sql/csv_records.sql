@@ -15,9 +15,12 @@ WITH split AS (
            (SELECT list(marker) FROM missing_markers) AS markers
     FROM csv_lines
 ), bound AS (
-    SELECT r.file_id, r.feed, r.line_no, r.line_no > 1 AND r.line <> '' AS is_record,
+    SELECT r.file_id, r.feed, r.line_no, r.line, r.line_no > 1 AND r.line <> '' AS is_record,
            len([w FOR w IN r.wanted IF list_position(h.fields, w) IS NULL]) AS missing_columns,
-           coalesce(len(r.fields) > len(h.fields), true) AS malformed,
+           CASE WHEN h.fields IS NULL THEN 'no readable header'
+                WHEN r.fields IS NULL THEN 'open or stray quote'
+                WHEN len(r.fields) > len(h.fields) THEN 'too many fields' END AS malformation,
+           malformation IS NOT NULL AS malformed,
            [if(list_contains(r.markers, t), NULL, t)
             FOR t IN [r.fields[list_position(h.fields, w)] FOR w IN r.wanted]] AS texts
     FROM split r

@@ -33,13 +33,13 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     ``reason`` says why the record is unreadable, and is null if it is fine.
     """
     return (
-        _bind(lines.where(F.col("feed") == feed))
+        _judge(lines, [feed])
         .where("is_record")
         .select(
             "file_id",
             "line_no",
             *(_value(i, kind).alias(name) for i, (name, kind) in enumerate(FEEDS[feed].items())),
-            F.coalesce("malformation", _bad_value(feed)).alias("reason"),
+            "reason",
             "line",
         )
     )
@@ -47,21 +47,33 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: its records, absent columns and faults, and whether a strict load may take it."""
-    bad_value = F.coalesce(*(F.when(F.col("feed") == feed, _bad_value(feed)) for feed in FEEDS))
     record, malformed = F.col("is_record"), F.col("malformation").isNotNull()
     return (
-        _bind(lines.where(F.col("feed").isin(*FEEDS)))
+        _judge(lines, list(FEEDS))
         .groupBy("file_id", "feed")
         .agg(
             F.count_if(record).alias("records"),
             (FEED_WIDTH - F.zeroifnull(F.max("bound_columns"))).alias("missing_columns"),
             F.count_if(record & malformed).alias("malformed"),
-            F.count_if(record & ~malformed & bad_value.isNotNull()).alias("bad_values"),
+            F.count_if(record & ~malformed & F.isnotnull("reason")).alias("bad_values"),
         )
         .withColumn("accepted", F.greatest("missing_columns", "malformed", "bad_values") == 0)
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines of all feeds that ingestion sets aside, each with its reason."""
+    rejected = _judge(lines, list(FEEDS)).where(F.col("is_record") & F.isnotnull("reason"))
+    return rejected.select("file_id", "feed", "line_no", "reason", "line")
+
+
+def _judge(lines: DataFrame, feeds: list[str]) -> DataFrame:
+    """The bound lines of some feeds, with the ``reason`` for rejecting those that have one."""
+    bad_values = (F.when(F.col("feed") == feed, _bad_value(feed)) for feed in feeds)
+    bound = _bind(lines.where(F.col("feed").isin(feeds)))
+    return bound.withColumn("reason", F.coalesce("malformation", *bad_values))
+
+
 def _bind(lines: DataFrame) -> DataFrame:
     """Give each line the texts of its feed's columns, ``text_0`` onward, and any malformation."""
     split = lines.withColumn("fields", _fields(F.col("line")))

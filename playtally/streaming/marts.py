@@ -55,6 +55,7 @@ class UserEngagement(MaintainedTable):
 
     Running totals take constant room per user, so they are kept in Spark's state store. A load is
     the new totals of the users who watched in a batch, and nothing stored is read to merge it.
+    A row keeps the tenure of the ``as_of`` under which it was last written.
     """
 
     ENGAGEMENT = Table("user_engagement", MARTS["user_engagement"], key=("user_id",))

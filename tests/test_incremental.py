@@ -72,6 +72,7 @@ def test_profile_changes_may_come_in_any_order_and_again(spark, awkward_dir, tmp
     updates = read_table(spark, awkward_dir, "user_updates")
     recent = F.col("changed_at") > "2025-03-01"
 
+    profiles.compact()
     profiles.load(updates.where(recent & (F.col("update_id") % 2 == 0)), "some newer")
     profiles.load(updates.where(recent), "all newer")
     profiles.compact()
