@@ -69,13 +69,14 @@ def _with_history(series: DataFrame, start: date) -> DataFrame:
 def _with_pattern(series: DataFrame) -> DataFrame:
     """Add ``pattern``: how the weekday compares with the country's average day."""
 
-    def mean(*group: str) -> Column:
-        return F.avg("history").over(Window.partitionBy(*group))
+    def mean(group: str) -> Column:
+        return F.avg("history").over(Window.partitionBy(group))
 
-    common = F.coalesce(F.try_divide(mean("weekday"), mean()), F.lit(1.0))
+    usual = F.avg("weekday_mean").over(Window.partitionBy("country"))
     own_days = ["country", "weekday"]
     return (
-        series.withColumn("common", common)
+        series.withColumn("weekday_mean", mean("weekday"))
+        .withColumn("common", F.coalesce(F.try_divide("weekday_mean", usual), F.lit(1.0)))
         .withColumn("average_day", F.when(F.isnotnull("history"), mean("country")))
         .withColumn(
             "pattern",

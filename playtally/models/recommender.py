@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import moment
 from playtally.operators.joins import as_lookup, weighed_lookup
 from playtally.operators.overlaps import item_overlaps
-from playtally.operators.ranking import share
 from playtally.operators.voting import best_unseen
 from playtally.plans.dimensions import listing_counts
 from playtally.plans.discovery import MIN_SHARED_VIEWERS, audiences
+from playtally.sources.workspace import materialize
 
 # Shared viewers count only beyond this many standard deviations above chance.
 SIGNIFICANCE = 4.0
@@ -56,15 +56,19 @@ def _title_statistics(history: DataFrame) -> DataFrame:
 
     Only catalogue titles take part, so the catalogue bounds a user's set and the result.
     """
-    return (
+    titles = materialize(
         history.groupBy("member")
         .agg(F.collect_set("item").alias("seen"))
         .select(F.explode("seen").alias("item"), (F.size("seen") - 1).alias("others"))
         .groupBy("item")
         .agg(F.count("*").alias("viewers"), F.sum("others").alias("company"))
-        .withColumns({"popularity": share("viewers"), "company_share": share("company")})
     )
 
+    def share(column: str) -> Column:
+        return F.try_divide(column, titles.agg(F.sum(column)).scalar())
+
+    return titles.withColumns({"popularity": share("viewers"), "company_share": share("company")})
+
 
 def _learn_pulls(history: DataFrame, titles: DataFrame) -> DataFrame:
     """The ``pull`` of an ``item`` towards a ``candidate``: the viewers they share beyond chance.

@@ -31,9 +31,12 @@ def pagerank(
     # Every table joined to the edges has one row per node, and is no wider than the degrees.
     per_node = F.broadcast if fits_broadcast(degrees) else lambda frame: frame
 
+    followed = edges.join(per_node(degrees), F.col("source") == F.col("node")).select(
+        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
+    )
     # Held by target, the moves are summed where they lie.
     partitions = (edges.count() + size) // MOVES_PER_TASK + 1
-    moves = _moves(edges, per_node(degrees), size, damping).repartition(partitions, "target")
+    moves = followed.unionByName(_jumps(degrees, size, damping)).repartition(partitions, "target")
     moves.persist()
     # A change below this share of the least possible score bounds every score's relative error.
     # The factor allows for the score held by the hub, and for its own change.
@@ -64,8 +67,8 @@ def _degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _moves(edges: DataFrame, degrees: DataFrame, size: int, damping: float) -> DataFrame:
-    """The walk's ``chance`` of going from ``source`` to ``target``.
+def _jumps(degrees: DataFrame, size: int, damping: float) -> DataFrame:
+    """The walk's ``chance`` of going from ``source`` to ``target`` where one of them is the hub.
 
     Each node also has a loop of chance 0, which brings its old score into the next step.
     """
@@ -78,13 +81,11 @@ def _moves(edges: DataFrame, degrees: DataFrame, size: int, damping: float) -> D
     jump = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
     landing = F.lit(damping / size)
     own = [move(node, hub, jump), move(hub, node, landing), move(node, node, F.lit(0.0))]
-    followed = edges.join(degrees, F.col("source") == node).select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-    )
-    waiting = edges.sparkSession.range(0, 1, 1, 1).select(
+    # Waiting in the hub keeps the walk from swinging between it and the nodes.
+    waiting = degrees.sparkSession.range(0, 1, 1, 1).select(
         F.inline(F.array(move(hub, hub, F.lit(1 - damping))))
     )
-    return union_all([followed, degrees.select(F.inline(F.array(*own))), waiting])
+    return degrees.select(F.inline(F.array(*own))).unionByName(waiting)
 
 
 def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:

@@ -72,13 +72,12 @@ def _place_items(
         .agg(F.count_if(F.col("giant") == 0).alias("rows"), F.bit_or("giant").alias("giants"))
         .where(F.col("rows") + F.bit_count("giants") >= min_shared)
     )
-    blocks = max(1, ceil(candidates.count() / block_items))
-    places = weighed_lookup(
-        candidates.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-        .withColumn("slot", rank_by(F.desc("rows"), "item", within=["block"]) - 1)
-        .drop("rows")
-    )
-    return places, blocks, (places.agg(F.max("slot")).first()[0] or 0) + 1
+    size = candidates.count()
+    blocks = max(1, ceil(size / block_items))
+    blocked = candidates.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    width = size if blocks == 1 else blocked.groupBy("block").count().agg(F.max("count")).first()[0]
+    slot = rank_by(F.desc("rows"), "item", within=["block"]) - 1
+    return weighed_lookup(blocked.withColumn("slot", slot).drop("rows")), blocks, width
 
 
 def _add_giants(cells: DataFrame, masks: DataFrame) -> DataFrame:

@@ -63,8 +63,10 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of all feeds that ingestion sets aside, each with its reason."""
-    rejected = _judge(lines, list(FEEDS)).where(F.col("is_record") & F.isnotnull("reason"))
-    return rejected.select("file_id", "feed", "line_no", "reason", "line")
+    # Unlike a filter, which Spark would push down, this does not repeat the parsing of each field.
+    reason = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
+    records = _judge(lines, list(FEEDS)).where("is_record")
+    return records.select("file_id", "feed", "line_no", reason, "line")
 
 
 def _judge(lines: DataFrame, feeds: list[str]) -> DataFrame:
@@ -76,21 +78,6 @@ def _judge(lines: DataFrame, feeds: list[str]) -> DataFrame:
 
 def _bind(lines: DataFrame) -> DataFrame:
     """Give each line the texts of its feed's columns, ``text_0`` onward, and any malformation."""
-    split = lines.withColumn("fields", _fields(F.col("line")))
-    wanted = F.coalesce(
-        *(F.when(F.col("feed") == feed, F.lit(list(schema))) for feed, schema in FEEDS.items())
-    )
-    names = F.transform("fields", _unquote)
-    headers = (
-        split.where((F.col("line_no") == 1) & (F.col("line") != "") & F.col("fields").isNotNull())
-        .select(
-            "file_id",
-            "feed",
-            F.size("fields").alias("width"),
-            F.transform(wanted, lambda name: F.array_position(names, name)).alias("positions"),
-        )
-        .withColumn("bound_columns", F.size(F.array_remove("positions", 0)))
-    )
     malformation = (
         F.when(F.col("width").isNull(), "no readable header")
         .when(F.col("fields").isNull(), "open or stray quote")
@@ -101,13 +88,33 @@ def _bind(lines: DataFrame) -> DataFrame:
         for i in range(FEED_WIDTH)
     }
     return (
-        split.join(as_lookup(headers), ["file_id", "feed"], "left")
+        lines.join(as_lookup(_headers(lines)), ["file_id", "feed"], "left")
+        .withColumn("fields", _fields(F.col("line")))
         .withColumns(texts | {"malformation": malformation})
         .withColumns({name: _unless_missing(F.col(name)) for name in texts})
         .withColumn("is_record", (F.col("line_no") > 1) & (F.col("line") != ""))
     )
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per readable header: its ``width`` and each feed column's place in it, 0 if absent."""
+    line = F.col("line")
+    wanted = F.coalesce(
+        *(F.when(F.col("feed") == feed, F.lit(list(schema))) for feed, schema in FEEDS.items())
+    )
+    return (
+        lines.where((F.col("line_no") == 1) & (line != "") & line.rlike(RECORD))
+        .withColumn("names", F.transform(_fields(line), _unquote))
+        .select(
+            "file_id",
+            "feed",
+            F.size("names").alias("width"),
+            F.transform(wanted, lambda name: F.array_position("names", name)).alias("positions"),
+        )
+        .withColumn("bound_columns", F.size(F.array_remove("positions", 0)))
+    )
+
+
 def _fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if a quote is open or stray."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
