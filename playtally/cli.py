@@ -73,6 +73,7 @@ OPTIONS = {
     "--database": {"default": DATABASE, "help": "catalog database; by default %(default)s"},
     "--load-id": {"required": True, "help": "name of this delivery; a known one is skipped"},
     "--every": {"help": "run on at this interval, such as '1 minute'; else catch up and stop"},
+    "--compact-after": {"type": int, "help": "rewrite the table when it has more loads than this"},
     "--missing": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts that stand for null"},
     "--time-format": {"help": "Spark datetime pattern, if times are not written the ISO way"},
     "--users": {"type": int, "default": 1000},
@@ -137,7 +138,8 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a maintained table current as files arrive."""
     table = MAINTAINED[args.table](spark, args)
-    follow(table.gather(stream_table, args.data), table, args.every).awaitTermination()
+    arriving = table.gather(stream_table, args.data)
+    follow(arriving, table, args.every, args.compact_after).awaitTermination()
     return table.read()
 
 
@@ -179,7 +181,7 @@ COMMANDS = {
     export: ("--data", "--target"),
     sample: ("--target", "--as-of", "--users", "--movies", "--viewings", "--seed"),
     load: ("table", "--data", "--target", "--load-id", "--as-of"),
-    stream: ("table", "--data", "--target", "--every", "--as-of"),
+    stream: ("table", "--data", "--target", "--every", "--compact-after", "--as-of"),
     stream_summary: ("--data", "--target", "--every"),
     compact: ("table", "--data", "--target"),
     obsolete: ("--target",),

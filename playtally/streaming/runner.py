@@ -12,13 +12,23 @@ def start(writer: DataStreamWriter, target: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{target}/_progress").trigger(**trigger).start()
 
 
-def follow(stream: DataFrame, table: MaintainedTable, every: str | None = None) -> StreamingQuery:
-    """Merge each batch of the stream into the table, exactly once."""
+def follow(
+    stream: DataFrame,
+    table: MaintainedTable,
+    every: str | None = None,
+    compact_after: int | None = None,
+) -> StreamingQuery:
+    """Merge each batch of the stream into the table, exactly once.
+
+    With ``compact_after``, the table is rewritten whenever it has more loads than that.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
         if not table.load(batch, f"batch-{number}"):
             # A replayed batch is still computed, so that any state upstream moves on with it.
             batch.write.format("noop").mode("append").save()
+        if compact_after and len(table.store.live_commits()) > compact_after:
+            table.compact()
 
     writer = table.from_stream(stream).writeStream.outputMode("update").foreachBatch(load)
     return start(writer, table.store.path, every)

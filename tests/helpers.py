@@ -61,7 +61,9 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]], part: i
     for name, schema in RAW_TABLES.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(tables.get(name, []), schema), table / f"{part}.parquet")
+        # Hidden until complete, so that a running stream never reads half a file.
+        pq.write_table(arrow_table(tables.get(name, []), schema), table / "_arriving")
+        (table / "_arriving").rename(table / f"{part}.parquet")
     return str(folder)
 
 

@@ -99,6 +99,22 @@ def test_sessions_of_hot_accounts_merge_across_batches_of_one_run(spark, awkward
     assert_matches_statement(sessions.read(), "stream_viewing_sessions", awkward_dir)
 
 
+def test_a_running_stream_takes_new_files_and_compacts_its_table(spark, awkward_dir, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", {})
+    counts = ActiveUsers(spark, str(tmp_path / "target"))
+    query = follow(counts.gather(stream_table, inbox), counts, "100 milliseconds", compact_after=2)
+    try:
+        for number, delivery in enumerate(deliveries(), start=1):
+            write_tables(tmp_path / "inbox", delivery, part=number)
+            query.processAllAvailable()
+        # A trigger that listed the folder just before the last file came may have ended the wait.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(counts.store.live_commits()) <= 2 < len(counts.store.history())
+    assert_matches_statement(counts.read(), "stream_active_users", awkward_dir)
+
+
 def test_late_viewing_bridges_two_sessions_across_a_week_boundary(spark, tmp_path):
     sessions = ViewingSessions(spark, str(tmp_path))
     sunday, monday = ("U1", "M1", 20, "2025-01-05 22:40"), ("U1", "M2", 10, "2025-01-06 00:10")
