@@ -1,5 +1,7 @@
 """PageRank and connected components as repeated joins, with lineage cut in shared storage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +39,10 @@ def pagerank(
     # Held by target, the moves are summed where they lie.
     partitions = (edges.count() + size) // MOVES_PER_TASK + 1
     moves = followed.unionByName(_jumps(degrees, size, damping)).repartition(partitions, "target")
-    moves.persist()
     # A change below this share of the least possible score bounds every score's relative error.
     # The factor allows for the score held by the hub, and for its own change.
     settled = tolerance * (1 - damping) / size / 5
-    try:
-        scores = degrees.select("node", F.lit(1 / size).alias("score"))
-        change = 1.0
-        while change > settled:
-            for _ in range(STEPS_PER_CHECK):
-                scores = _step(moves, per_node(scores))
-            scores = materialize(scores)
-            change = scores.dropna().agg(F.max("change")).first()[0]
-    finally:
-        moves.unpersist()
+    scores = _walk(moves, degrees.select("node", F.lit(1 / size).alias("score")), settled, per_node)
 
     outside_hub = scores.dropna().agg(F.sum("score")).scalar()
     rescaled = scores.select("node", (F.col("score") / outside_hub).alias("score"))
@@ -88,6 +80,22 @@ def _jumps(degrees: DataFrame, size: int, damping: float) -> DataFrame:
     return degrees.select(F.inline(F.array(*own))).unionByName(waiting)
 
 
+def _walk(
+    moves: DataFrame, scores: DataFrame, settled: float, per_node: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Step until no node's score changes by more than ``settled``."""
+    try:
+        moves.persist().count()
+        while True:
+            for _ in range(STEPS_PER_CHECK):
+                scores = _step(moves, per_node(scores))
+            scores = materialize(scores)
+            if scores.dropna().agg(F.max("change")).first()[0] <= settled:
+                return scores
+    finally:
+        moves.unpersist()
+
+
 def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:
     source, score = F.col("source"), F.col("score")
     new = F.sum(score * F.col("chance"))

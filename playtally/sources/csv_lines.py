@@ -33,7 +33,7 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     ``reason`` says why the record is unreadable, and is null if it is fine.
     """
     return (
-        _judge(lines, [feed])
+        _with_reasons(lines, [feed])
         .where("is_record")
         .select(
             "file_id",
@@ -49,7 +49,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: its records, absent columns and faults, and whether a strict load may take it."""
     record, malformed = F.col("is_record"), F.col("malformation").isNotNull()
     return (
-        _judge(lines, list(FEEDS))
+        _with_reasons(lines, list(FEEDS))
         .groupBy("file_id", "feed")
         .agg(
             F.count_if(record).alias("records"),
@@ -65,11 +65,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of all feeds that ingestion sets aside, each with its reason."""
     # Unlike a filter, which Spark would push down, this does not repeat the parsing of each field.
     reason = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
-    records = _judge(lines, list(FEEDS)).where("is_record")
+    records = _with_reasons(lines, list(FEEDS)).where("is_record")
     return records.select("file_id", "feed", "line_no", reason, "line")
 
 
-def _judge(lines: DataFrame, feeds: list[str]) -> DataFrame:
+def _with_reasons(lines: DataFrame, feeds: list[str]) -> DataFrame:
     """The bound lines of some feeds, with the ``reason`` for rejecting those that have one."""
     bad_values = (F.when(F.col("feed") == feed, _bad_value(feed)) for feed in feeds)
     bound = _bind(lines.where(F.col("feed").isin(feeds)))

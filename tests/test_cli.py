@@ -25,9 +25,11 @@ def test_from_sample_inputs_to_reports(spark, tmp_path, capsys):
     run("report", "--marts", target, "--target", report)
     run("summary", "--marts", target, "--target", tmp_path / "summary")
     run("dashboard", "--marts", target, "--target", tmp_path / "charts")
+    run("advice", "--marts", target, "--target", tmp_path / "advice")
     run("publish", "--marts", target, "--database", "from_the_command_line")
 
-    assert "Peak Viewing Hour" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Peak Viewing Hour" in printed and "Run promotions on" in printed
     assert sum(json.loads(report.read_text())["activity_stats"]["daily_pattern"].values()) == 3000
     marts = read_marts(spark, str(target))
     assert marts.watch_summary.where(F.col("watch_completion").between(0, 1)).count() == 3000
