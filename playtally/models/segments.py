@@ -30,7 +30,7 @@ def taste_segments(viewings: DataFrame, movies: DataFrame, k: int = 8, seed: int
     mixes = materialize(genre_mixes(viewings, movies).withColumn("mix", array_to_vector("mix")))
     if mixes.isEmpty():
         return mixes.select("user_id", "watch_count", F.lit(0).alias("segment"))
-    kmeans = KMeans(
-        k=k, seed=seed, maxIter=60, tol=3e-3, featuresCol="mix", predictionCol="segment"
-    )
+    # The default block solver fails when there are fewer distinct mixes than segments.
+    kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=60, tol=3e-3)
+    kmeans.setParams(featuresCol="mix", predictionCol="segment")
     return kmeans.fit(mixes).transform(mixes).drop("mix")

@@ -70,6 +70,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]], part: i
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave out NaN, from which this rule wrongly infers that there is none.
+        connection.sql("SET disabled_optimizers = 'statistics_propagation'")
         for name in RAW_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path

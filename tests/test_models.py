@@ -149,7 +149,16 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert (own <= distances.min(axis=1)).mean() >= 0.95
 
 
-def test_equal_mixes_share_a_segment_even_with_fewer_mixes_than_segments(spark, tmp_path):
+@pytest.mark.parametrize("mixes", [1, 3, 7])
+def test_with_fewer_mixes_than_segments_each_gets_its_own(spark, tmp_path, mixes):
+    movies = [(f"M{n}", "Title", f"Genre {n}", "90", 2020) for n in range(2)]
+    watched = [(f"U{user}", f"M{min(n, 1)}") for user in range(mixes) for n in range(user + 2)]
+    logs = [(*pair, None, None, None, MODEL_CUTOFF) for pair in watched]
+    data_dir = write_tables(tmp_path, {"movies": movies, "watch_logs": logs})
+    assert sorted(mixes_and_segments(spark, data_dir)[1]) == list(range(mixes))
+
+
+def test_equal_mixes_share_a_segment(spark, tmp_path):
     movies = [("M1", "One", "Drama", "90", 2020), ("M2", "Two", None, "90", 2020)]
     watched = [("U1", "M1"), ("U2", "M1"), ("U2", "M1"), ("U3", "M2"), ("U4", "gone")]
     logs = [(*pair, None, None, None, MODEL_CUTOFF) for pair in watched]
