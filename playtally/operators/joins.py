@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from playtally import settings
 from playtally.functions.numbers import sum_or_zero
@@ -56,7 +56,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     lengths = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
-        if isinstance(field.dataType, StringType | ArrayType)
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
     )
     return sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("long"))
 
