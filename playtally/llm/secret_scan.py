@@ -4,9 +4,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +22,11 @@ CONTEXT_WORDS = 100
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A forest and the dictionary that it was trained with. Without a forest, all is secret."""
+    """A forest and the words that its features refer to. Without a forest, all is secret."""
 
     dictionary: frozenset[str]
-    forest: PipelineModel | None
+    context_words: list[str]
+    forest: RandomForestClassificationModel | None
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
@@ -64,7 +63,8 @@ def judge_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
     """Rows of ``find_candidates`` with the forest's ``probability`` that each is a secret."""
     if model.forest is None:
         return candidates.withColumn("probability", F.lit(1.0))
-    voted = model.forest.transform(_with_features(candidates, model.dictionary))
+    described = _with_features(candidates, model.dictionary, model.context_words)
+    voted = model.forest.transform(described)
     return voted.select(*candidates.columns, vector_to_array("votes")[1].alias("probability"))
 
 
@@ -78,24 +78,17 @@ def train_secret_model(
     """
     label = F.col("is_secret").cast("double").alias("label")
     marked = materialize(findings.select(*EVIDENCE, label).dropna(subset="label").distinct())
-    sample = bounded_sample(marked, max_findings, *marked.columns)
-    examples = materialize(_with_features(sample, dictionary))
-    if examples.agg(F.count_distinct("label")).first()[0] < 2:
-        return SecretModel(dictionary, None)
-
-    usual = examples.select(F.explode("context").alias("word")).groupBy("word").count()
-    stages = [
-        CountVectorizerModel.from_vocabulary(_commonest(usual, CONTEXT_WORDS), "context", "present"),
-        VectorAssembler(inputCols=["spelling", "present"], outputCol="features"),
-        RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=12,
-            featureSubsetStrategy="onethird",
-            probabilityCol="votes",
-            seed=0,
-        ),
-    ]
-    return SecretModel(dictionary, Pipeline(stages=stages).fit(examples))
+    sample = materialize(bounded_sample(marked, max_findings, *marked.columns))
+    if sample.agg(F.count_distinct("label")).first()[0] < 2:
+        return SecretModel(dictionary, [], None)
+
+    usual = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
+    context_words = _commonest(usual, CONTEXT_WORDS)
+    examples = materialize(_with_features(sample, dictionary, context_words))
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", probabilityCol="votes", seed=0
+    )
+    return SecretModel(dictionary, context_words, learner.fit(examples))
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
@@ -117,23 +110,34 @@ def _commonest(counts: DataFrame, size: int) -> list[str]:
     return counts.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
-def _with_features(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Add the value's ``spelling`` as a vector, and its kind, path and neighbours as ``context``."""
+def _context() -> Column:
+    """A candidate's kind, the words of its path and its neighbours, each marked as such."""
 
     def words(name: str) -> Column:
         found = F.regexp_extract_all(F.lower(text_or_empty(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    context = F.concat(
+    return F.concat(
         F.array(F.concat(F.lit("kind:"), text_or_empty("kind"))),
         words("path"),
         F.slice(F.reverse(words("before")), 1, NEIGHBOURS),
         F.slice(words("after"), 1, NEIGHBOURS),
     )
-    measured = with_computed(
-        candidates,
-        text_or_empty("value"),
-        lambda values: [[measure(value, dictionary) for value in values.to_pylist()]],
-        "spelling array<double>",
-    )
-    return measured.withColumns({"spelling": array_to_vector("spelling"), "context": context})
+
+
+def _with_features(
+    candidates: DataFrame, dictionary: frozenset[str], context_words: list[str]
+) -> DataFrame:
+    """Add ``features``: how the value is spelled, and which of the context words go with it."""
+
+    def describe(rows: pa.StructArray) -> list[list]:
+        values, contexts = (field.to_pylist() for field in rows.flatten())
+        features = [
+            [*measure(value, dictionary), *(float(word in context) for word in context_words)]
+            for value, context in zip(values, map(set, contexts))
+        ]
+        return [features]
+
+    evidence = F.struct(text_or_empty("value"), _context())
+    described = with_computed(candidates, evidence, describe, "features array<double>")
+    return described.withColumn("features", array_to_vector("features"))
