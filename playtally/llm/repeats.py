@@ -12,6 +12,7 @@ from hashlib import blake2b
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from playtally.llm.batches import Batches, slices
 from playtally.llm.columns import text_or_empty
-from playtally.llm.suffix_arrays import Segment, cut_segments, maximal_repeats
+from playtally.llm.suffix_arrays import Cuts, Segment, cut_segments, maximal_repeats
 from playtally.operators.joins import salted_join
 from playtally.sources.workspace import materialize
 
@@ -28,6 +29,7 @@ Finding = tuple[int, int, int, str | None]
 Report = Callable[[list[Segment], int], Iterator[Finding]]
 
 ANCHOR_SEGMENTS = 20_000
+SLOTS = 2**24
 ROWS_PER_BATCH = 10_000
 ANCHORS = pa.schema({"anchor": pa.int64(), "segments": pa.int64()})
 SEGMENTS = pa.schema(
@@ -36,7 +38,6 @@ SEGMENTS = pa.schema(
         "content": pa.binary(),
         "pivot": pa.int32(),
         "starts": pa.list_(pa.int32()),
-        "crowded": pa.bool_(),
     }
 )
 FINDINGS = pa.schema({"start": pa.int32(), "end": pa.int32(), "name": pa.string()})
@@ -121,31 +122,35 @@ def _search(
         raise ValueError("min_bytes must be positive")
     anchor_bytes = anchor_bytes or (window + 3) // 4
     anchors = materialize(_mapped(texts, partial(_list_anchors, window, anchor_bytes), ANCHORS))
-    load = F.sum("segments")
-    recurring = materialize(
-        anchors.groupBy("anchor")
-        .agg(load.alias("load"), ((load > limit) & F.lit(anchor_bytes < window)).alias("crowded"))
-        .where(F.col("load") > 1)
-        .drop("load")
-    )
+    loads = anchors.groupBy("anchor").agg(F.sum("segments").alias("load"))
+    recurring = materialize(loads.where(F.col("load") > 1))
+    crowded = _slots_of(recurring.where((F.col("load") > limit) & F.lit(anchor_bytes < window)))
+
     wanted = (
-        salted_join(anchors.drop("segments"), recurring, ["anchor"], "inner")
+        salted_join(anchors.drop("segments"), recurring.drop("load"), ["anchor"], "inner")
         .groupBy("origin")
-        .agg(F.map_from_entries(F.collect_set(F.struct("anchor", "crowded"))).alias("wanted"))
+        .agg(F.collect_set("anchor").alias("wanted"))
     )
-    cut = partial(_list_segments, window, anchor_bytes)
+    cut = partial(_ordinary_segments, window, anchor_bytes, crowded)
     segments = _mapped(texts.join(wanted, "origin"), cut, SEGMENTS)
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+    found = _mapped(by_anchor, partial(_scan_anchors, report, window), FINDINGS)
+    if not len(crowded):
+        return found
 
-    def scanned(rows: DataFrame) -> DataFrame:
-        by_anchor = rows.drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-        return _mapped(by_anchor, partial(_scan_anchors, report, window), FINDINGS)
+    # Cut where the texts lie, so that the further jobs do not shuffle them again.
+    cut = partial(_crowded_segments, window, anchor_bytes, crowded)
+    segments, wider = materialize(_mapped(texts, cut, SEGMENTS)), (anchor_bytes + window + 1) // 2
+    return found.unionByName(_search_crowded(segments, report, window, limit, wider))
 
-    if recurring.where("crowded").isEmpty():
-        return scanned(segments)
-    segments = materialize(segments)
-    wider = (anchor_bytes + window + 1) // 2
-    crowded = _search_crowded(segments.where("crowded"), report, window, limit, wider)
-    return scanned(segments.where("not crowded")).unionByName(crowded)
+
+def _slots_of(anchors: DataFrame) -> np.ndarray:
+    """The distinct remainders of the anchors, of which there are at most ``SLOTS``.
+
+    An anchor that shares a crowded one's slot is treated as crowded too, with the same result.
+    """
+    slots = anchors.select(F.pmod("anchor", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
+    return slots.toArrow()["slot"].to_numpy()
 
 
 def _search_crowded(
@@ -215,16 +220,38 @@ def _list_anchors(window: int, anchor_bytes: int, texts: Iterator[tuple]) -> Ite
             yield from ((origin, *counted) for counted in Counter(anchors).items())
 
 
-def _list_segments(window: int, anchor_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Each text's segments at wanted anchors. Equal ones, as in a periodic text, come once."""
+def _ordinary_segments(
+    window: int, anchor_bytes: int, crowded: np.ndarray, texts: Iterator[tuple]
+) -> Iterator[tuple]:
+    is_crowded = _marked(crowded)
     for origin, content, wanted in texts:
-        is_crowded, places = dict(wanted), defaultdict(list)
-        cuts = cut_segments(content, window, anchor_bytes)
-        for anchor, position, start, end in zip(*(column.tolist() for column in cuts)):
-            if anchor in is_crowded:
-                places[anchor, content[start:end], position - start].append(start)
-        for (anchor, segment, pivot), starts in places.items():
-            yield origin, anchor, segment, pivot, starts, is_crowded[anchor]
+        cuts, recurs = cut_segments(content, window, anchor_bytes), set(wanted)
+        chosen = [anchor in recurs for anchor in cuts.anchors.tolist()]
+        yield from _segment_rows(origin, content, cuts, chosen & ~is_crowded[cuts.anchors % SLOTS])
+
+
+def _crowded_segments(
+    window: int, anchor_bytes: int, crowded: np.ndarray, texts: Iterator[tuple]
+) -> Iterator[tuple]:
+    is_crowded = _marked(crowded)
+    for origin, content in texts:
+        if len(content) >= window:
+            cuts = cut_segments(content, window, anchor_bytes)
+            yield from _segment_rows(origin, content, cuts, is_crowded[cuts.anchors % SLOTS])
+
+
+def _marked(slots: np.ndarray) -> np.ndarray:
+    marks = np.zeros(SLOTS, bool)
+    marks[slots] = True
+    return marks
+
+
+def _segment_rows(origin: object, content: bytes, cuts: Cuts, chosen: np.ndarray) -> list[tuple]:
+    """A text's chosen segments. Equal ones, as in a periodic text, share a row."""
+    places = defaultdict(list)
+    for anchor, position, start, end in zip(*(column[chosen].tolist() for column in cuts)):
+        places[anchor, content[start:end], position - start].append(start)
+    return [(origin, *segment, starts) for segment, starts in places.items()]
 
 
 def _scan_anchors(report: Report, window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
