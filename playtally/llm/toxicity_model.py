@@ -33,10 +33,10 @@ class Training:
     window_words: int = 128
     stride_words: int = 112
     hidden: int = 12
-    steps: int = 120
+    steps: int = 140
     documents_per_step: int = 32
     network_rate: float = 0.03
-    embedding_rate: float = 0.3
+    embedding_rate: float = 1.0
     seed: int = 0
 
     def __post_init__(self):
@@ -147,7 +147,10 @@ def _document_counts(words: Words, texts: np.ndarray) -> np.ndarray:
 
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """By how much each bucket raises the log odds of the toxic label; 0 if it does not."""
+    """Half the square of what each bucket adds to the log odds of the toxic label, if anything.
+
+    Squaring keeps the many weak coincidences of a long text from outweighing a few telling words.
+    """
     in_toxic = np.maximum(toxic, 0) / (PRIOR_DOCUMENTS * share)
     in_clean = np.maximum(clean, 0) / (PRIOR_DOCUMENTS * (1 - share))
-    return np.maximum(np.log1p(in_toxic) - np.log1p(in_clean), 0)
+    return np.maximum(np.log1p(in_toxic) - np.log1p(in_clean), 0) ** 2 / 2
