@@ -83,7 +83,8 @@ def _runs(docs: DataFrame, normalise: Normaliser, keep: Keep, carried: Column) -
     ids = ArrayType(ordered.schema["doc_id"].dataType)
     schema = StructType([ordered.schema["first"]]).add("doc_ids", ids).add("cut_content", "binary")
     runs = ordered.mapInArrow(_compare_neighbours, schema)
-    return _stitched(materialize(runs.withColumn("run", F.monotonically_increasing_id())), precedence)
+    numbered = materialize(runs.withColumn("run", F.monotonically_increasing_id()))
+    return _stitched(numbered, precedence)
 
 
 def _compare_neighbours(batches: Batches) -> Batches:

@@ -59,7 +59,8 @@ def nearest_neighbours(
 
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, or with a
     vector that is null, empty, zero or has a null or non-finite component, take no part. A repeated
-    id counts once, with its greatest vector. Shorter vectors end in zeros. Other columns are ignored.
+    id counts once, with its greatest vector. Shorter vectors end in zeros. Other columns are
+    ignored.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive and recall in (0, 1]")

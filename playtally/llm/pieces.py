@@ -48,7 +48,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     that are not UTF-8 become U+FFFD.
     """
     codec = Codec(model)
-    return with_computed(encoded, F.col("token_ids"), lambda ids: [codec.decode(ids)], "text string")
+    return with_computed(
+        encoded, F.col("token_ids"), lambda ids: [codec.decode(ids)], "text string"
+    )
 
 
 class Codec:

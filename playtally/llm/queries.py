@@ -105,7 +105,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest of all embeddings for each one whose id is divisible by twenty."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asking, NEIGHBOURS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def list_candidates(texts: pa.Array) -> list[list[tuple]]:
 
 def _described(found: re.Match) -> tuple:
     (start, end), text = found.span(found.lastindex), found.string
-    before, after = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
+    before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
+    after = text[end : end + CONTEXT_CHARACTERS]
     return start, end, KINDS[found.lastindex], text[start:end], before, after
 
 

@@ -86,7 +86,11 @@ def train_secret_model(
     context_words = _commonest(usual, CONTEXT_WORDS)
     examples = materialize(_with_features(sample, dictionary, context_words))
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", probabilityCol="votes", seed=0
+        numTrees=trees,
+        maxDepth=12,
+        featureSubsetStrategy="onethird",
+        probabilityCol="votes",
+        seed=0,
     )
     return SecretModel(dictionary, context_words, learner.fit(examples))
 

@@ -65,7 +65,8 @@ class ToxicityModel:
         network = Network.random(INPUT_WIDTH, training.hidden, random)
         model = cls(training, Lexicon(*embeddings, np.zeros(2**BUCKET_BITS, "f4")), network)
         words = Words.of(texts)
-        classes = [np.flatnonzero((toxic == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
+        has_words = np.diff(words.offsets) > 0
+        classes = [np.flatnonzero(has_words & (toxic == label)) for label in (0, 1)]
         if all(map(len, classes)):
             model._train(words, classes, random)
         else:
@@ -76,11 +77,12 @@ class ToxicityModel:
         return model
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's chance of being toxic and its number of windows; both 0 if it has no words."""
+        """Each text's chance of being toxic and its number of windows; both 0 without words."""
         words, scores = Words.of(texts), np.zeros(len(texts))
         windows = words.windows(self.training.window_words, self.training.stride_words)
         if len(windows.texts):
-            logits = self._logits(words, windows, self.lexicon.vectors(Spelling.of(words.vocabulary)))
+            vectors = self.lexicon.vectors(Spelling.of(words.vocabulary))
+            logits = self._logits(words, windows, vectors)
             np.maximum.at(scores, windows.texts, sigmoid(logits.astype(float)))
         return scores, np.bincount(windows.texts, minlength=len(texts))
 

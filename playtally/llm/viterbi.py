@@ -52,7 +52,7 @@ class Segmenter:
                 score = scores.get(piece, self._unknown_score)
                 while score is not None:
                     score += forward[start]
-                    if score >= best and score > -inf and (is_free or may_follow(last[start], piece)):
+                    if -inf < score >= best and (is_free or may_follow(last[start], piece)):
                         best, chosen = score, piece
                     if not start:
                         break

@@ -53,7 +53,7 @@ class Words(NamedTuple):
         return Words(self.vocabulary.take(used), tokens, np.cumsum([0, *map(len, parts)]))
 
     def windows(self, size: int, stride: int) -> Windows:
-        """A window every ``stride`` words. A text's last one ends with it, and is full if it can be."""
+        """A window every ``stride`` words. A text's last one is moved back to end with it."""
         counts = np.diff(self.offsets)
         spare = np.maximum(counts - size, 0)
         needed = np.where(counts > 0, 1 + -(-spare // stride), 0)
