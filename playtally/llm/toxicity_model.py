@@ -33,7 +33,7 @@ class Training:
     window_words: int = 128
     stride_words: int = 112
     hidden: int = 12
-    steps: int = 140
+    steps: int = 280
     documents_per_step: int = 32
     network_rate: float = 0.03
     embedding_rate: float = 1.0
