@@ -76,15 +76,15 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_bytes: int = 400, anchor_segments: int = ANCHOR_SEGMENTS
 ) -> DataFrame:
-    """One row per occurrence of a repeat: ``group_id``, ``length``, ``doc_id`` and ``start``.
+    """Maximal repeats: ``group_id``, ``length``, ``occurrences``, ``doc_id`` and ``start``.
 
-    A group is a string of at least ``min_bytes`` with all its occurrences, of which there are
-    ``occurrences``. The maximal repeats of neighbouring segments are joined for as long as their
-    occurrences are the same, so a group ends where its occurrences differ or where a passage with
-    further occurrences takes over. Together the groups cover what ``remove_repeats`` removes, and
-    odd rows are treated as there, except that a repeated row is listed once.
+    A group is a string of at least ``min_bytes`` that cannot grow to either side without losing an
+    occurrence, and it has a row for every one. Each repeated string of ``min_bytes`` lies in a
+    group with just its occurrences, so the groups cover what ``remove_repeats`` removes. Odd rows
+    are treated as there, except that a repeated row is listed once.
     """
-    found = _search(_texts(docs), _named_repeats, min_bytes, anchor_segments)
+    texts = _texts(docs)
+    found = _search(texts, _named_repeats, min_bytes, anchor_segments)
     pieces = materialize(found.distinct())
     firsts = pieces.groupBy("name").agg(F.min(F.struct("origin", "start", "end")).alias("first"))
     placed = materialize(
@@ -98,15 +98,48 @@ def repeat_groups(
         layout.alias("layout"), F.count("*").alias("occurrences")
     )
     groups = materialize(_merged(shapes, ["layout", "occurrences"], overlap=min_bytes - 1))
-    return salted_join(placed, groups, ["name"], "inner").select(
-        F.col("name").alias("group_id"),
-        (F.col("end") - F.col("start")).alias("length"),
-        "occurrences",
-        "origin.doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
+    start, end = ((F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end"))
+    chained = salted_join(placed, groups, ["name"], "inner").select(
+        "name", "occurrences", F.col("first.origin").alias("home"), "shift", "origin", start, end
+    )
+    length = (F.col("end") - F.col("start")).alias("length")
+    first_place = "home.doc_id", F.hex("home.checksum"), F.col("start") - F.col("shift"), length
+    group_id = F.concat_ws("/", *first_place).alias("group_id")
+    return (
+        _extended(chained, texts, min_bytes)
+        .select(group_id, length, "occurrences", "origin", "start")
+        .distinct()
+        .select("group_id", "length", "occurrences", "origin.doc_id", "start")
     )
 
 
+def _extended(places: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Move the ``start`` and ``end`` of each name's places outwards for as long as all agree.
+
+    A chain of pieces breaks off inside a passage that has further occurrences. This crosses it.
+    """
+    content, start, end = map(F.col, ("content", "start", "end"))
+    room = F.least(start, F.lit(reach))
+    flanks = {
+        "left": F.reverse(F.hex(content.substr(start - room + 1, room))),
+        "right": F.hex(content.substr(end + 1, F.lit(reach))),
+    }
+
+    def agreed_bytes(flank: Column) -> Column:
+        lowest, highest = F.min(flank), F.max(flank)
+        same = F.zip_with(F.split(lowest, ""), F.split(highest, ""), lambda a, b: a.eqNullSafe(b))
+        digits = F.when(lowest != highest, F.array_position(same, False) - 1)
+        return (digits.otherwise(F.length(lowest)) / 2).cast("int")
+
+    gains = (agreed_bytes(flank).alias(side) for side, flank in flanks.items())
+    gained = materialize(places.join(texts, "origin").groupBy("name").agg(*gains))
+    moves = {"start": start - F.col("left"), "end": end + F.col("right")}
+    moved = materialize(salted_join(places, gained, ["name"], "inner").withColumns(moves))
+    goes_on = F.greatest(*flanks) == reach
+    done, going = (moved.where(side).drop(*flanks) for side in (~goes_on, goes_on))
+    return done if going.isEmpty() else done.union(_extended(going, texts, 8 * reach))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """Each row's ``content`` and ``origin``, which tells texts apart even if their ids do not."""
     content = text_or_empty().cast("binary")
@@ -171,7 +204,7 @@ def _search_crowded(
     )
     found = _search(materialize(texts), report, window, limit, anchor_bytes)
     found = materialize(found.distinct().withColumnRenamed("origin", "digest"))
-    places = segments.select(digest, "origin", F.explode("starts").alias("offset"))
+    places = segments.select(digest, "origin", F.explode("starts").alias("offset")).distinct()
     start, end = ((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end"))
     return salted_join(places, found, ["digest"], "inner").select("origin", start, end, "name")
 
