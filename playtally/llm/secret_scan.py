@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import Batches, slices, split_words, with_computed
@@ -111,7 +111,13 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _commonest(counts: DataFrame, size: int) -> list[str]:
-    return counts.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
+    """The first words by ``count``. A histogram of the counts spares the sort all rarer ones."""
+    counts = materialize(counts)
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    reached = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    least = reached.where(F.col("words") >= size).agg(F.zeroifnull(F.max("count"))).scalar()
+    leading = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
+    return leading.toArrow()["word"].to_pylist()
 
 
 def _context() -> Column:
