@@ -7,13 +7,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run all actions to their end and raise the first failure.
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run all actions to their end, and return their results or raise the first failure.
 
     Small writes then fill the cores that a large one leaves idle. The actions inherit the
     caller's job group, so cancelling it stops them too.
     """
     with ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

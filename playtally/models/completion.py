@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import clip, weighted_mean
 from playtally.functions.times import moment
-from playtally.operators.joins import weighed_lookup
+from playtally.operators.joins import Weighed, salted_join
 from playtally.sources.workspace import materialize
 
 # Each factor with the number of plays at which one of its values earns half its own effect.
@@ -24,7 +24,7 @@ class CompletionModel:
     """
 
     mean: float
-    effects: dict[str, DataFrame]
+    effects: dict[str, Weighed]
 
     @classmethod
     def fit(cls, plays: DataFrame) -> "CompletionModel":
@@ -55,16 +55,17 @@ class CompletionModel:
             .groupBy(factor)
             .agg((F.sum(residual) / (F.sum("plays") + PRIOR_PLAYS[factor])).alias("effect"))
         )
-        return CompletionModel(self.mean, self.effects | {factor: weighed_lookup(effect)})
+        return CompletionModel(self.mean, self.effects | {factor: Weighed.of(effect)})
 
     def _with_estimate(self, plays: DataFrame) -> DataFrame:
         rows = plays.withColumn("estimate", F.lit(self.mean))
         for factor, effect in self.effects.items():
-            rows = (
-                rows.join(effect, factor, "left")
-                .withColumn("estimate", F.col("estimate") + F.zeroifnull("effect"))
-                .drop("effect")
-            )
+            if effect.fits:
+                rows = rows.join(effect.lookup, factor, "left")
+            else:
+                rows = salted_join(rows, effect.lookup, [factor], "left")
+            estimate = F.col("estimate") + F.zeroifnull("effect")
+            rows = rows.withColumn("estimate", estimate).drop("effect")
         return rows
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally import settings
-from playtally.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -17,8 +16,6 @@ TRACKED_VALUES = 10_000
 MERGE_GROUPS = 256
 # Any key beyond this many holds under a thousandth of the rows, and takes the ordinary path.
 MOST_HOT_KEYS = 1000
-# About what a row takes in a compressed file.
-STORED_BYTES_PER_ROW = 20
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
@@ -41,13 +38,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFram
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, largest first. They never change a result.
-
-    Input that is small on storage cannot overload a task, and is not scanned.
-    """
+    """The keys with too many rows for one task, largest first. They never change a result."""
     limit = settings.hot_key_rows(rows.sparkSession)
-    if files.reads_at_most(rows, limit * STORED_BYTES_PER_ROW):
-        return []
     frequent = frequent_values(rows.where(F.col(key).isNotNull()), [key], MOST_HOT_KEYS).first()
     hot = [entry["item"] for entry in frequent[key] if entry["count"] > limit] if frequent else []
     logger.info("%d values of %s have more than %d rows", len(hot), key, limit)

@@ -1,6 +1,7 @@
 """Joins that broadcast only what is known to be small and stay balanced otherwise."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +10,32 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from playtally import settings
 from playtally.functions.numbers import sum_or_zero
 from playtally.operators.frequent import hot_keys
-from playtally.sources import files
 from playtally.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# How much larger than its compressed files a table is taken to be in memory.
-FILE_EXPANSION = 8
 # What a field takes in a broadcast row, apart from the characters of its text.
 FIELD_BYTES = 16
 # Several salts to each shuffle partition even out the luck of the hash.
 SALTS_PER_PARTITION = 4
 
 
-def as_lookup(dimension: DataFrame) -> DataFrame:
-    """Prepare a filtered or aggregated dimension for a join with the much larger log.
+class Weighed(NamedTuple):
+    """Rows that have been computed once, and whether they measured within the broadcast limit."""
 
-    It is broadcast at once if even its source files are small. Otherwise it is computed and
-    weighed, since Spark cannot foresee how little of a large table a filter leaves.
-    """
-    limit = settings.broadcast_bytes(dimension.sparkSession)
-    if files.reads_at_most(dimension, limit // FILE_EXPANSION):
-        return F.broadcast(dimension)
-    return weighed_lookup(dimension)
+    rows: DataFrame
+    fits: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Weighed":
+        """Store and measure the rows. Neither file sizes nor Spark's estimates are trusted."""
+        stored = materialize(rows)
+        return cls(stored, fits_broadcast(stored))
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit and for a shuffle join if not."""
+        return F.broadcast(self.rows) if self.fits else self.rows.hint("merge")
 
 
 def weighed_lookup(rows: DataFrame) -> DataFrame:
@@ -40,18 +44,31 @@ def weighed_lookup(rows: DataFrame) -> DataFrame:
     Larger ones take a shuffle join, whatever Spark estimates. Having been stored, they enter it
     through a plain exchange, which lets adaptive execution split the other side's hot keys.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return Weighed.of(rows).lookup
+
+
+def restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, null equal to null.
+
+    While the keys fit a broadcast, the other rows are dropped where they are read.
+    """
+    wanted = weighed_lookup(keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns)))
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, same, "semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured in one pass, stay within the broadcast limit."""
-    size = rows.agg(sum_or_zero(_row_bytes(rows))).first()[0]
-    limit = settings.broadcast_bytes(rows.sparkSession)
+    size, limit = measured_bytes(rows), settings.broadcast_bytes(rows.sparkSession)
     logger.info("lookup of %s takes %d bytes; the broadcast limit is %d", rows.columns, size, limit)
     return size <= limit
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory, from one pass over them."""
+    return rows.agg(sum_or_zero(_row_bytes(rows))).first()[0]
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
@@ -78,6 +95,33 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str)
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_left_join(facts: DataFrame, dimension: Weighed, key: str) -> DataFrame:
+    """Left-join facts to a dimension that few of them match. The facts may be a stream.
+
+    If the dimension is too large to broadcast, a bitmap of its hashed keys is sent instead, sized
+    to the limit. Only the facts that it lets through are shuffled, with their hot keys salted.
+    """
+    if dimension.fits:
+        return facts.join(dimension.lookup, key, "left")
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        if rows.isStreaming:
+            return rows.join(dimension.lookup, key, "left")
+        return salted_join(rows, dimension.lookup, [key], "left")
+
+    words = settings.broadcast_bytes(facts.sparkSession) // (2 * FIELD_BYTES)
+    if not words:
+        return shuffled(facts)
+    word, bit = F.pmod(F.xxhash64(key), F.lit(words)).alias("_word"), F.pmod(F.hash(key), F.lit(64))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = dimension.rows.groupBy(word).agg(F.bit_or(mark).alias("_bits"))
+    probed = facts.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.bit_get(F.zeroifnull("_bits"), bit) == 1
+    candidates = probed.where(may_match).drop("_word", "_bits")
+    others = probed.where(~may_match).drop("_word", "_bits")
+    return shuffled(candidates).unionByName(others, allowMissingColumns=True)
+
+
 def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """Left-join rows that have a unique, non-null key to a table that may repeat a key endlessly.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.labels import short_title
 from playtally.functions.numbers import sum_if, sum_or_zero, weighted_mean
 from playtally.functions.times import week_start
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.medians import grouped_median
 from playtally.operators.ranking import percent, rank_by, share, top_overall, total
 from playtally.plans.cleaning import dated
@@ -53,7 +53,7 @@ def top_genres_with_others(summary: DataFrame, n: int = 5) -> DataFrame:
 
 def genre_completion(summary: DataFrame) -> DataFrame:
     """Genres ranked by the mean share of a movie that a viewing covers."""
-    return _genre_figures(summary).select(
+    return genre_figures(summary).select(
         "genre",
         "watch_completion",
         rank_by(F.desc_nulls_last("watch_completion"), "genre").alias("rank"),
@@ -67,11 +67,12 @@ def top_genres_by_completion(summary: DataFrame, n: int = 5) -> DataFrame:
 
 def genre_scorecard(summary: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most-watched genres, each with its own completion rate."""
-    top = top_overall(_genre_figures(summary), [F.desc("watch_count"), "genre"], n)
+    top = top_overall(genre_figures(summary), [F.desc("watch_count"), "genre"], n)
     return top.select("genre", "rank", "watch_count", "watch_completion")
 
 
-def _genre_figures(summary: DataFrame) -> DataFrame:
+def genre_figures(summary: DataFrame) -> DataFrame:
+    """Each genre's viewings and mean completion, from one scan."""
     weight = row_weight(summary)
     return (
         summary.where(F.col("genre").isNotNull())
@@ -149,7 +150,7 @@ def genre_supply_demand(viewings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def weekly_chart(viewings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Each week's top ``n`` catalogue titles by minutes, with last week's rank and their run."""
-    names = as_lookup(title_names(movies))
+    names = weighed_lookup(title_names(movies))
     ranked = (
         dated(viewings)
         .groupBy(week_start(F.col("timestamp")).alias("week_start"), "movie_id")

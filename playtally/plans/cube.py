@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.viewing import or_unknown
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.plans.dimensions import listing_counts, profile_counts
 from playtally.schemas import Inputs
 
@@ -17,7 +17,7 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
     subsets never pass through a shuffle.
     """
     usage = (
-        inputs.watch_logs.join(as_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
+        inputs.watch_logs.join(weighed_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
         .groupBy("user_id", "genre", or_unknown("device").alias("device"))
         .agg(
             F.sum("listings").alias("views"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import day_index, day_name, moment, week_start
 from playtally.functions.viewing import engagement_level
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.ranking import leader, percent, rank_by, share, total
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts
@@ -116,7 +116,7 @@ def campaign_list(
 ) -> DataFrame:
     """Users of an engagement level who have gone quiet, each with their most-watched genre."""
     weight = at_least_once("listings")
-    catalogue = as_lookup(listing_counts(inputs.movies, "genre"))
+    catalogue = weighed_lookup(listing_counts(inputs.movies, "genre"))
     quiet = (
         inputs.watch_logs.join(catalogue, "movie_id", "left")
         .groupBy("user_id", "genre")

@@ -9,7 +9,7 @@ from playtally.functions.times import month_start, week_start
 from playtally.functions.viewing import or_unknown
 from playtally.operators.frames import along_axis
 from playtally.operators.frequent import frequent_values
-from playtally.operators.joins import as_lookup, salted_join
+from playtally.operators.joins import weighed_lookup, salted_join
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import title_genres, user_countries
 from playtally.sources.workspace import materialize
@@ -73,7 +73,7 @@ def watch_time_quantiles(
     """Percentiles of the minutes per viewing for each genre and device."""
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        viewings.join(as_lookup(movies.select("movie_id", "genre")), "movie_id")
+        viewings.join(weighed_lookup(movies.select("movie_id", "genre")), "movie_id")
         .groupBy("genre", or_unknown("device").alias("device"))
         .agg(
             F.count("*").alias("watch_count"),
@@ -108,7 +108,7 @@ def heavy_hitters(viewings: DataFrame, min_share: float = 0.005) -> DataFrame:
 def genre_audience_overlap(viewings: DataFrame, movies: DataFrame) -> DataFrame:
     """The viewers of either and of both of any two genres, from one theta sketch per genre."""
     audiences = materialize(
-        viewings.join(as_lookup(title_genres(movies)), "movie_id")
+        viewings.join(weighed_lookup(title_genres(movies)), "movie_id")
         .groupBy("genre")
         .agg(F.theta_sketch_agg(_user_hash(), AUDIENCE_SKETCH_BITS))
     )

@@ -6,10 +6,12 @@ row, the viewing stays with null attributes, except in the genre trends.
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.concurrency import run_together
 from playtally.functions.numbers import ratio
 from playtally.functions.times import (
     day_index,
@@ -20,8 +22,15 @@ from playtally.functions.times import (
     week_start,
 )
 from playtally.functions.viewing import ENGAGEMENT_LEVELS, completion, engagement_level
-from playtally.operators.joins import as_lookup, left_join_many, salted_join
+from playtally.operators.joins import (
+    Weighed,
+    left_join_many,
+    salted_join,
+    sparse_left_join,
+    weighed_lookup,
+)
 from playtally.operators.ranking import share
+from playtally.plans.catalogue import SHOWN
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts, profile_counts, repeated_profiles
 from playtally.schemas import MARTS, MOVIES, USERS, WATCH_LOGS, Inputs, Marts
@@ -29,13 +38,27 @@ from playtally.sources.workspace import materialize
 
 
 def build_marts(inputs: Inputs, as_of: datetime) -> Marts:
-    """All five marts, with tenure measured up to ``as_of``."""
-    return Marts(
-        watch_summary(inputs),
-        user_engagement(inputs, as_of),
-        genre_trends(inputs),
-        *active_user_marts(inputs.watch_logs),
+    """All five marts, with tenure measured up to ``as_of``, from three scans of the log.
+
+    One aggregate per user and genre feeds both the engagement and the trends.
+    """
+    logs, movies, users = inputs
+
+    def summarise() -> tuple[Weighed, DataFrame]:
+        repeated = Weighed.of(repeated_profiles(users))
+        return repeated, watch_summary(inputs, repeated)
+
+    steps = (
+        summarise,
+        lambda: materialize(user_totals(logs, movies, "genre")),
+        partial(active_user_marts, logs),
     )
+    (repeated, summary), per_genre, active_users = run_together(logs.sparkSession, steps)
+    sums = (F.sum(name).alias(name) for name in ("watch_time", "watch_count"))
+    totals = per_genre.groupBy("user_id").agg(*sums)
+    engagement = with_engagement(totals, users, as_of, repeated=repeated)
+    trends = with_popularity(counts_by_profile(per_genre.dropna(subset="genre"), users, "country"))
+    return Marts(summary, engagement.select(*MARTS["user_engagement"]), trends, *active_users)
 
 
 def enriched_viewings(inputs: Inputs) -> DataFrame:
@@ -45,24 +68,28 @@ def enriched_viewings(inputs: Inputs) -> DataFrame:
     """
     return (
         salted_join(inputs.watch_logs.select(*WATCH_LOGS), inputs.users, ["user_id"], "left")
-        .join(as_lookup(inputs.movies.select(*MOVIES)), "movie_id", "left")
+        .join(weighed_lookup(inputs.movies.select(*MOVIES)), "movie_id", "left")
         .select(*(WATCH_LOGS | MOVIES | USERS))
     )
 
 
-def watch_summary(inputs: Inputs) -> DataFrame:
+def watch_summary(inputs: Inputs, repeated: Weighed | None = None) -> DataFrame:
     """Every viewing with its title, genre and completion. The log may be a stream.
 
     No profile column is shown, so only ids with several profiles can change the result. While
-    those fit a broadcast, the log is not shuffled at all.
+    those fit a broadcast, the log is not shuffled at all, and beyond that little more than their
+    viewings are. ``repeated`` are those ids, if the caller has them already.
     """
-    multiplying = inputs.users.select("user_id").join(
-        as_lookup(repeated_profiles(inputs.users)), "user_id", "semi"
-    )
-    catalogue = inputs.movies.select("movie_id", "title", "genre", "duration")
+
+    def multiplying_profiles() -> Weighed:
+        ids = repeated or Weighed.of(repeated_profiles(inputs.users))
+        return Weighed.of(inputs.users.select("user_id").join(ids.lookup, "user_id", "semi"))
+
+    lookups = multiplying_profiles, partial(weighed_lookup, inputs.movies.select(*SHOWN))
+    multiplying, catalogue = run_together(inputs.users.sparkSession, lookups)
     return (
-        inputs.watch_logs.join(as_lookup(multiplying), "user_id", "left")
-        .join(as_lookup(catalogue), "movie_id", "left")
+        sparse_left_join(inputs.watch_logs, multiplying, "user_id")
+        .join(catalogue, "movie_id", "left")
         .transform(with_completion)
         .select(*MARTS["watch_summary"])
     )
@@ -74,9 +101,13 @@ def weighted_summary(inputs: Inputs, *movie_columns: str) -> DataFrame:
     It has only the named catalogue columns (and the completion, given ``duration``), and instead
     of multiplied rows a ``weight``: the number of mart rows that each row stands for.
     """
+    lookups = repeated_profiles(inputs.users), listing_counts(inputs.movies, *movie_columns)
+    repeated, listings = run_together(
+        inputs.users.sparkSession, (partial(Weighed.of, rows) for rows in lookups)
+    )
     weighted = (
-        inputs.watch_logs.join(as_lookup(repeated_profiles(inputs.users)), "user_id", "left")
-        .join(as_lookup(listing_counts(inputs.movies, *movie_columns)), "movie_id", "left")
+        sparse_left_join(inputs.watch_logs, repeated, "user_id")
+        .join(listings.lookup, "movie_id", "left")
         .withColumn("weight", at_least_once("profiles") * at_least_once("listings"))
     )
     return with_completion(weighted) if "duration" in movie_columns else weighted
@@ -107,12 +138,15 @@ def user_engagement(
     return with_engagement(totals, inputs.users, as_of, levels).select(*MARTS["user_engagement"])
 
 
-def user_totals(viewings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Minutes and viewings per user, counted once per catalogue row. The log may be a stream."""
+def user_totals(viewings: DataFrame, movies: DataFrame, *movie_columns: str) -> DataFrame:
+    """Minutes and viewings per user and any catalogue columns, counted once per catalogue row.
+
+    The log may be a stream.
+    """
     weight = at_least_once("listings")
     return (
-        viewings.join(as_lookup(listing_counts(movies)), "movie_id", "left")
-        .groupBy("user_id")
+        viewings.join(weighed_lookup(listing_counts(movies, *movie_columns)), "movie_id", "left")
+        .groupBy("user_id", *movie_columns)
         .agg(
             F.sum(F.col("watch_time") * weight).alias("watch_time"),
             F.sum(weight).alias("watch_count"),
@@ -125,13 +159,15 @@ def with_engagement(
     users: DataFrame,
     as_of: datetime,
     levels: Mapping[str, float] = ENGAGEMENT_LEVELS,
+    repeated: Weighed | None = None,
 ) -> DataFrame:
     """Turn :func:`user_totals` into one row per profile with tenure, daily rate and level.
 
     Someone who watched within a day of signing up has an infinite rate and the highest level.
     """
+    repeated = repeated or Weighed.of(repeated_profiles(users))
     weighted = (
-        totals.join(as_lookup(repeated_profiles(users)), "user_id", "left")
+        totals.join(repeated.lookup, "user_id", "left")
         .withColumn("watch_time", F.col("watch_time") * at_least_once("profiles"))
         .withColumn("watch_count", F.col("watch_count") * at_least_once("profiles"))
         .drop("profiles")
@@ -155,9 +191,13 @@ def genre_counts(inputs: Inputs, by: str) -> DataFrame:
 
     The log is reduced to one row per user and genre before it meets the profiles.
     """
-    per_user = user_genre_counts(inputs.watch_logs, inputs.movies)
+    return counts_by_profile(user_genre_counts(inputs.watch_logs, inputs.movies), inputs.users, by)
+
+
+def counts_by_profile(per_user: DataFrame, users: DataFrame, by: str) -> DataFrame:
+    """From :func:`user_genre_counts`: viewings per genre and value of a profile column."""
     return (
-        per_user.join(profile_counts(inputs.users, by), "user_id")
+        per_user.join(profile_counts(users, by), "user_id")
         .groupBy(by, "genre")
         .agg(F.sum(F.col("watch_count") * F.col("profiles")).alias("watch_count"))
     )
@@ -166,7 +206,7 @@ def genre_counts(inputs: Inputs, by: str) -> DataFrame:
 def user_genre_counts(viewings: DataFrame, movies: DataFrame) -> DataFrame:
     """Viewings per user and genre, counted once per catalogue row."""
     return (
-        viewings.join(as_lookup(listing_counts(movies, "genre")), "movie_id")
+        viewings.join(weighed_lookup(listing_counts(movies, "genre")), "movie_id")
         .groupBy("user_id", "genre")
         .agg(F.sum("listings").alias("watch_count"))
     )

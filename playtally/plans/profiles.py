@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.viewing import or_unknown
 from playtally.operators.frames import union_all
 from playtally.operators.frequent import hot_keys
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.timeline import Timeline
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts
@@ -14,13 +14,13 @@ from playtally.plans.marts import with_popularity
 from playtally.schemas import Inputs
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """Each user's deciding change: the latest in effect, then the one with the highest id."""
-    change = F.struct(*(name for name in updates.columns if name != "user_id"))
+def latest_changes(updates: DataFrame, key: str = "user_id") -> DataFrame:
+    """Each key's deciding change: the latest in effect, then the one with the highest id."""
+    change = F.struct(*(name for name in updates.columns if name != key))
     return (
-        updates.groupBy("user_id")
+        updates.groupBy(key)
         .agg(F.max_by(change, F.struct("changed_at", "update_id")).alias("change"))
-        .select("user_id", "change.*")
+        .select(key, "change.*")
     )
 
 
@@ -86,7 +86,7 @@ def genre_trends_at_viewing_time(inputs: Inputs, updates: DataFrame) -> DataFram
         .where(F.col("is_viewing") & F.col("state.country").isNotNull())
         .groupBy(F.col("state.country").alias("country"), "movie_id")
         .agg(F.sum("views").alias("views"))
-        .join(as_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
+        .join(weighed_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
         .groupBy("country", "genre")
         .agg(F.sum(F.col("views") * F.col("listings")).alias("watch_count"))
     )

@@ -12,7 +12,7 @@ from playtally.functions.numbers import sum_if
 from playtally.functions.times import day_index
 from playtally.functions.viewing import UNKNOWN
 from playtally.operators.frames import along_axis
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.ranking import rank_by, top_per_group
 from playtally.plans.activity import user_days
 from playtally.plans.cleaning import dated
@@ -87,7 +87,7 @@ def featured_titles(
     viewings: DataFrame, movies: DataFrame, users: DataFrame, n: int = 10
 ) -> DataFrame:
     """Each country's ``n`` catalogue titles with the most distinct viewers, and their ``reach``."""
-    names = as_lookup(title_names(movies))
+    names = weighed_lookup(title_names(movies))
     # The rows without a movie id, one per viewer, add up to each country's whole audience.
     audiences = (
         viewings.join(names, "movie_id", "semi")

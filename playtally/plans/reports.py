@@ -9,6 +9,7 @@ from playtally.operators.frames import union_all
 from playtally.operators.ranking import top_overall
 from playtally.plans import activity, content, engagement, regional, retention
 from playtally.schemas import Marts
+from playtally.sources.workspace import materialize
 
 REPORT_TOP = 5
 SUMMARY_COUNTRIES = 4
@@ -55,8 +56,11 @@ def _engagement_stats(users: DataFrame) -> dict[str, Column]:
 
 
 def _content_stats(summary: DataFrame) -> dict[str, Column]:
-    popular = content.top_genres(summary, REPORT_TOP)
-    completed = content.top_genres_by_completion(summary, REPORT_TOP)
+    genres = materialize(content.genre_figures(summary))
+    popular, completed = (
+        top_overall(genres, [F.desc_nulls_last(figure), "genre"], REPORT_TOP)
+        for figure in ("watch_count", "watch_completion")
+    )
     has_namesake = F.count("*").over(Window.partitionBy("title")) > 1
     with_id = F.format_string("%s (%s)", "title", "movie_id")
     titles = content.top_content(summary, REPORT_TOP).withColumn(
