@@ -1,18 +1,20 @@
 """The three inputs as headed CSV files: a strict reader and a writer that loses nothing."""
 
 import csv
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.concurrency import run_together
 from playtally.functions.numbers import decimal_number, nan_to_null
-from playtally.schemas import FEEDS, Inputs, Schema, ddl
-from playtally.sources import files
+from playtally.schemas import FEEDS, Inputs, Schema
+from playtally.sources.csv_records import read_records, split_fields, unquote
 from playtally.sources.store import Store
+from playtally.sources.time_formats import ISO, infer_date_format, parse_time
 
 # Field texts that spreadsheets, databases and data frame libraries write for a missing value.
 MISSING_MARKERS = (
@@ -38,10 +40,6 @@ MISSING_MARKERS = (
 )
 
 INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
-# A file whose fields may hold line breaks is read by one task, so exports are cut into parts.
-ROWS_PER_FILE = 2_000_000
-WORTH_SPLITTING_BYTES = 128 * 1024 * 1024
-IRREGULAR = "_irregular_record"
 
 
 @dataclass(frozen=True)
@@ -50,15 +48,19 @@ class CsvFormat:
 
     Attributes:
         missing: Field texts that stand for null. Leave out ``NA`` where it is a country code.
-        time_format: A Spark datetime pattern, for times that are not written the ISO way.
-        multiline: Whether quoted fields hold line breaks, in which case one task reads a whole
-            file. By default a large input is scanned to find out, so that tasks share its files
-            whenever they can.
+        time_formats: Spark datetime patterns by column name. The format of any other time column
+            is worked out from its values.
     """
 
     missing: Sequence[str] = MISSING_MARKERS
-    time_format: str | None = None
-    multiline: bool | None = None
+    time_formats: Mapping[str, str] = field(default_factory=dict)
+
+
+class CsvTable(NamedTuple):
+    """The typed ``rows`` of an input, and the ``date_formats`` worked out for its time columns."""
+
+    rows: DataFrame
+    date_formats: dict[str, str | None]
 
 
 DELIVERED = CsvFormat()
@@ -70,36 +72,36 @@ def read_csv_inputs(spark: SparkSession, source: str, layout: CsvFormat = DELIVE
 
     Each of the three may be one file or a folder of files with the same header.
     """
-    exports = Store(spark, source).live_commits()
+    reads = (
+        partial(read_csv, spark, input_path(spark, source, name), schema, layout)
+        for name, schema in FEEDS.items()
+    )
+    return Inputs(*(table.rows for table in run_together(spark, reads)))
 
-    def locate(name: str) -> str:
-        return exports[-1].folder(name) if exports else f"{source}/{name}.csv"
 
-    return Inputs(*(read_csv(spark, locate(name), FEEDS[name], layout) for name in Inputs._fields))
+def input_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where an export, or a folder of delivered files, holds the named input."""
+    exports = Store(spark, source).live_commits()
+    return exports[-1].folder(name) if exports else f"{source}/{name}.csv"
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: Schema, layout: CsvFormat = DELIVERED
-) -> DataFrame:
+) -> CsvTable:
     """Read the schema's columns by name; of a repeated name the first counts.
 
-    A missing file or column fails at once. An unreadable time or number of minutes, a malformed
-    record and a file with a different header fail when the rows are computed.
+    Nothing is skipped or guessed. A missing file or column, an open quote or a different header
+    fails at once; a malformed record, or an unreadable time or number of minutes, fails at the
+    latest when the rows are computed. A short record ends in nulls.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input {path} is missing")
-    lines = spark.read.text(path)
-    first = lines.first()
-    header = next(csv.reader([first.value if first else ""]))
-    absent = [name for name in schema if name not in header]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-
-    multiline = _has_line_breaks(lines) if layout.multiline is None else layout.multiline
-    records = _read_texts(spark, path, header, multiline, files.count_files(lines) > 1)
-    return records.select(
-        *(_typed(records[header.index(name)], name, kind, layout) for name, kind in schema.items())
-    )
+    texts = _read_texts(spark, path, list(schema), layout.missing)
+    date_formats = {
+        name: infer_date_format(texts, name)
+        for name, kind in schema.items()
+        if kind == "timestamp_ntz" and name not in layout.time_formats
+    }
+    values = (_typed(name, kind, layout, date_formats.get(name)) for name, kind in schema.items())
+    return CsvTable(texts.select(*values), date_formats)
 
 
 def export_inputs(inputs: Inputs, target: str) -> None:
@@ -122,7 +124,7 @@ def export_inputs(inputs: Inputs, target: str) -> None:
 def write_csv(rows: DataFrame, schema: Schema, path: str) -> None:
     """Write the schema's columns to a new folder, keeping white space and microseconds."""
     texts = rows.select(*(F.col(name).cast("string") for name in schema))
-    texts.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    texts.write.csv(
         path,
         header=True,
         escape='"',
@@ -133,64 +135,41 @@ def write_csv(rows: DataFrame, schema: Schema, path: str) -> None:
 
 
 def _read_texts(
-    spark: SparkSession, path: str, header: list[str], multiline: bool, compare_headers: bool
+    spark: SparkSession, path: str, names: list[str], missing: Sequence[str]
 ) -> DataFrame:
-    """The fields of all well-formed records as text, in the header's order."""
-    names = _distinct_names(header)
-    records = spark.read.options(
-        header=True,
-        escape='"',
-        # Left unset, the parser gives this role to the NUL character and drops it from texts.
-        charToEscapeQuoteEscaping='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-        multiLine=multiline,
-        enforceSchema=not compare_headers,
-        columnPruning=False,
-        columnNameOfCorruptRecord=IRREGULAR,
-    ).csv(path, schema=ddl({name.replace("`", "``"): "string" for name in [*names, IRREGULAR]}))
-
-    # A short record is padded with nulls, so an irregular one with a last field is too long. One
-    # with an odd number of quotes is short because an open quote has swallowed what follows.
-    text = F.col(IRREGULAR)
-    too_long = text.isNotNull() & records[len(names) - 1].isNotNull()
-    fault = F.when(too_long, "too many fields").when(_leaves_quote_open(text), "open quote")
-    refusal = F.raise_error(F.format_string("%s in %s: %.200s", fault, F.lit(path), text))
-    return records.where(F.when(fault.isNull(), True).otherwise(refusal))
-
-
-def _has_line_breaks(lines: DataFrame) -> bool:
-    """Whether a quoted field runs on over several lines. Of small inputs it is just assumed."""
-    if files.reads_at_most(lines, WORTH_SPLITTING_BYTES):
-        return True
-    return lines.where(_leaves_quote_open(F.col("value"))).count() > 0
-
-
-def _leaves_quote_open(text: Column) -> Column:
-    return text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)
-
+    """The named fields of all records as text, with null for the missing ones."""
+    records = read_records(spark, path)
+    header = next(csv.reader([records.header]))
+    if absent := [name for name in names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-def _distinct_names(header: list[str]) -> list[str]:
-    """The header with repeated names numbered, as Spark needs, which ignores their case."""
-    folded = [name.lower() for name in header]
-    return [
-        name if folded.index(name.lower()) == position else f"{name}_{position}"
-        for position, name in enumerate(header)
-    ]
+    fields = F.col("fields")
+    fault = F.when(fields.isNull(), "open or stray quote").otherwise("too many fields")
+    refusal = F.raise_error(F.format_string("%s in %s: %.200s", fault, F.lit(path), "record"))
+    is_sound = fields.isNotNull() & (F.size(fields) <= len(header))
+    # No filter moves below a generator, so none meets a line before it is joined into its record.
+    checked = F.explode(F.array(F.when(is_sound, fields).otherwise(refusal)))
+    return (
+        records.rows.withColumn("fields", split_fields(F.col("record")))
+        .select(checked.alias("fields"))
+        .select(*(unquote(F.get(fields, header.index(name))).alias(name) for name in names))
+        .withColumns({name: F.when(~F.col(name).isin("", *missing), F.col(name)) for name in names})
+    )
 
 
-def _typed(field: Column, name: str, kind: str, layout: CsvFormat) -> Column:
-    """The field's value. An unreadable year is null, since no figure depends on it."""
-    text = F.when(~field.isin(*layout.missing), field)
+def _typed(name: str, kind: str, layout: CsvFormat, date_format: str | None) -> Column:
+    """The column's value. An unreadable year is null, since no figure depends on it."""
+    text = F.col(name)
 
     def required(value: Column) -> Column:
         refusal = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
         return F.coalesce(value, F.when(text.isNotNull(), refusal))
 
     match kind:
-        case "timestamp_ntz" if layout.time_format:
-            value = required(F.to_timestamp_ntz(text, F.lit(layout.time_format)))
+        case "timestamp_ntz" if name in layout.time_formats:
+            value = required(F.to_timestamp_ntz(text, F.lit(layout.time_formats[name])))
         case "timestamp_ntz":
-            value = required(text.try_cast(kind))
+            value = required(parse_time(text, date_format or ISO))
         case "double":
             not_finite = F.when(text.rlike(INFINITY) | (text == "NaN"), text.try_cast(kind))
             value = nan_to_null(required(F.coalesce(decimal_number(text), not_finite)))

@@ -7,16 +7,13 @@ parsed by as many tasks as hold its lines.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.schemas import FEEDS
 from playtally.sources.csv_files import MISSING_MARKERS
+from playtally.sources.csv_records import RECORD, split_fields, unquote
 
 FEED_WIDTH = 5
 
-# Possessive quantifiers keep matching linear, and off the stack, for very long lines.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-
 # What a field must look like to be read as each type.
 VALUE_FORMS = {
     "double": r"\A-?[0-9]+(\.[0-9]+)?\z",
@@ -84,12 +81,12 @@ def _bind(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("width"), "too many fields")
     )
     texts = {
-        f"text_{i}": _unquote(F.get("fields", (F.col("positions")[i] - 1).cast("int")))
+        f"text_{i}": unquote(F.get("fields", (F.col("positions")[i] - 1).cast("int")))
         for i in range(FEED_WIDTH)
     }
     return (
-        lines.join(as_lookup(_headers(lines)), ["file_id", "feed"], "left")
-        .withColumn("fields", _fields(F.col("line")))
+        lines.join(weighed_lookup(_headers(lines)), ["file_id", "feed"], "left")
+        .withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts | {"malformation": malformation})
         .withColumns({name: _unless_missing(F.col(name)) for name in texts})
         .withColumn("is_record", (F.col("line_no") > 1) & (F.col("line") != ""))
@@ -104,7 +101,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where((F.col("line_no") == 1) & (line != "") & line.rlike(RECORD))
-        .withColumn("names", F.transform(_fields(line), _unquote))
+        .withColumn("names", F.transform(split_fields(line), unquote))
         .select(
             "file_id",
             "feed",
@@ -115,17 +112,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null if a quote is open or stray."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(RECORD), quoted)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 

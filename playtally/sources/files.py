@@ -1,12 +1,9 @@
 """Small file operations on any storage that Spark can reach: local, HDFS or an object store."""
 
-from itertools import accumulate
-from urllib.parse import unquote
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-FEW_FILES = 256
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -59,15 +56,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def count_files(frame: DataFrame) -> int:
-    """The number of files that the frame reads, without fetching their names."""
-    return len(frame._jdf.inputFiles())
-
-
-def reads_at_most(frame: DataFrame, limit: int) -> bool:
-    """Whether the frame is read from a few files that hold no more than ``limit`` bytes in all."""
-    if not 0 < count_files(frame) <= FEW_FILES:
-        return False
-    places = (locate(frame.sparkSession, unquote(address)) for address in frame.inputFiles())
-    sizes = (system.getFileStatus(location).getLen() for system, location in places)
-    return all(total <= limit for total in accumulate(sizes))
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` beside the path and then move it there, so no reader sees half of it."""
+    folder, _, name = qualify(spark, path).rpartition("/")
+    draft = f"{folder}/_{name}.{uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    (_, source), (_, target) = locate(spark, draft), locate(spark, f"{folder}/{name}")
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playtally.jobs.etl import run_etl
 from playtally.schemas import MOVIES, USERS, WATCH_LOGS
 from playtally.sources.csv_files import (
     VERBATIM,
@@ -15,6 +16,7 @@ from playtally.sources.csv_files import (
     read_csv_inputs,
     write_csv,
 )
+from playtally.sources.marts import read_marts
 from playtally.sources.tables import read_inputs
 from tests.helpers import assert_rows, at, configured, frame
 
@@ -26,28 +28,28 @@ def read(spark, tmp_path):
     def read_text(text, schema=WATCH_LOGS, **layout):
         path = tmp_path / "input.csv"
         path.write_bytes(text.encode())
-        return read_csv(spark, str(path), schema, CsvFormat(**layout))
+        return read_csv(spark, str(path), schema, CsvFormat(**layout)).rows
 
     return read_text
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_name_and_the_first_of_a_repeated_name_counts(read, multiline):
+@pytest.mark.parametrize("extra", ["ignored", '"two\nlines"'])
+def test_columns_bind_by_name_and_the_first_of_a_repeated_name_counts(read, extra):
     text = (
         '\ufeffrelease_year,"title",,Genre,movie_id,genre,duration,title\r\n'
-        '2020.0,"Say ""when"", please",x,x,M1,N/A,90d,ignored\r\n'
+        f'2020.0,"Say ""when"", please",x,x,M1,N/A,90d,{extra}\r\n'
         "soon,back\\slash,x,x,M2\r\n"
     )
     expected = [
         ("M1", 'Say "when", please', None, "90d", 2020),
         ("M2", "back\\slash", None, None, None),
     ]
-    assert_rows(read(text, MOVIES, multiline=multiline), expected)
+    assert_rows(read(text, MOVIES), expected)
 
 
 def test_missing_markers_and_time_format_can_be_chosen(read):
-    text = "user_id,name,signup_date,country,age_group\nU1,-,04/29/2025,NA,\n"
-    users = read(text, USERS, missing=["-"], time_format="MM/dd/yyyy")
+    text = "user_id,name,signup_date,country,age_group\nU1,-,4/29/25,NA,\n"
+    users = read(text, USERS, missing=["-"], time_formats={"signup_date": "M/d/yy"})
     assert_rows(users, [("U1", None, at("2025-04-29"), "NA", None)])
 
 
@@ -72,41 +74,96 @@ def test_a_missing_file_or_column_fails_at_once(spark, tmp_path, read):
         ("U1,M1,90d,TV,2025-01-01", "unreadable watch_time: 90d"),
         ("U1,M1,5,TV,2025-01-01,surplus", "too many fields"),
         ('U1,M1,5,"TV,2025-01-01\nU2,M1,5,TV,2025-01-01\n', "open quote"),
+        ('U1,M1,5,55" or 65",2025-01-01', "stray quote"),
+        ("U1,M1,5,TV,2025-01-01\nU1,M1,5,TV,45658", "unreadable timestamp: 45658"),
+        ("U1,M1,5,TV,2025-02-29", "unreadable timestamp: 2025-02-29"),
+        ("U1,M1,5,TV,2025-01-01 24:00:00", "unreadable timestamp"),
+        ("U1,M1,5,TV,2025-01-01\nU1,M1,5,TV,2025/01/01", "unreadable timestamp"),
+        ("U1,M1,5,TV,01/13/2025\nU1,M1,5,TV,13/01/2025", "unreadable timestamp"),
     ],
 )
 def test_an_unreadable_record_fails(spark, read, record, complaint, ansi):
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
-        with pytest.raises(PySparkException, match=complaint):
+        with pytest.raises((ValueError, PySparkException), match=complaint):
             read(LOG_HEADER + record).collect()
 
 
-@pytest.mark.parametrize("layout", [CsvFormat(multiline=True), CsvFormat(multiline=False)])
-def test_a_folder_is_read_only_while_its_headers_agree(spark, tmp_path, layout):
+@pytest.mark.parametrize("device", ["TV", '"two\nlines"'])
+def test_a_folder_is_read_only_while_its_headers_agree(spark, tmp_path, device):
     for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_text(LOG_HEADER + "U1,M1,5,TV,2025-01-01\n")
-    assert read_csv(spark, str(tmp_path), WATCH_LOGS, layout).count() == 2
+        (tmp_path / name).write_text(f"{LOG_HEADER}U1,M1,5,{device},2025-01-01\n")
+    assert read_csv(spark, str(tmp_path), WATCH_LOGS).rows.count() == 2
 
     (tmp_path / "c.csv").write_text("movie_id,user_id,watch_time,device,timestamp\nM1,U1,5,TV,\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), WATCH_LOGS, layout).collect()
+    with pytest.raises(ValueError, match="header does not conform"):
+        read_csv(spark, str(tmp_path), WATCH_LOGS)
 
 
-@pytest.mark.parametrize(("device", "shared"), [('55", wall', True), ("two\nlines", False)])
-def test_tasks_share_a_large_file_unless_it_has_line_breaks(
-    spark, read, monkeypatch, device, shared
-):
-    monkeypatch.setattr("playtally.sources.csv_files.WORTH_SPLITTING_BYTES", 1000)
-    record = 'U1,M1,5,"{}",2025-01-01\n'.format(device.replace('"', '""'))
+@pytest.mark.parametrize(
+    "device", ['55", wall', "two\nlines", 'longer\r\n\n"than"\na block' * 60], ids=range(3)
+)
+def test_tasks_share_a_large_file_with_or_without_line_breaks(spark, read, device):
+    records = ('U{},M1,5,"{}",2025-01-01\n'.format(n, device.replace('"', '""')) for n in range(60))
+    text = LOG_HEADER + "U,M1,5,TV,\n".join(records)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        logs = read(LOG_HEADER + record * 200)
-        assert_rows(logs, [("U1", "M1", 5.0, device, at("2025-01-01"))] * 200)
-        assert (logs.select(F.spark_partition_id()).distinct().count() > 1) == shared
+        logs = read(text)
+        quoted = [(f"U{n}", "M1", 5.0, device, at("2025-01-01")) for n in range(60)]
+        assert_rows(logs, quoted + [("U", "M1", 5.0, "TV", None)] * 59)
+        assert logs.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("name", ["Ann", "Ann\r\nLee"])
+@pytest.mark.parametrize(("first", "later"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_line_endings_and_blank_lines_change_no_row(read, name, first, later):
+    records = [f'U1,"{name}",,UK,18-24', "", "   ", "U2,,,UK,", ",,,,", ""]
+    expected = [("U1", name, None, "UK", "18-24"), ("U2", None, None, "UK", None), (None,) * 5]
+    assert_rows(read(",".join(USERS) + first + later.join(records), USERS), expected)
+
 
+@pytest.mark.parametrize("ending", ["\n", "\r"])
+def test_a_record_that_equals_the_header_is_a_record(read, ending):
+    assert_rows(read((",".join(MOVIES) + ending) * 2, MOVIES), [(*list(MOVIES)[:4], None)])
 
-@pytest.mark.parametrize("breaks", ["\n\r", ""], ids=["whole files", "shared files"])
-def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch, breaks):
-    monkeypatch.setattr("playtally.sources.csv_files.WORTH_SPLITTING_BYTES", 0)
-    monkeypatch.setattr("playtally.sources.csv_files.ROWS_PER_FILE", 100)
+
+@pytest.mark.parametrize(
+    ("texts", "date_format", "last"),
+    [
+        (["", "2025-03-09 02:30:00.5"], "yyyy-MM-dd", "2025-03-09 02:30:00.5"),
+        (["2025/03/09 02:30:00"], "yyyy/MM/dd", "2025-03-09 02:30"),
+        (["01/02/2025", "03/04/2025"], "MM/dd/yyyy", "2025-03-04"),
+        (["01/02/2025"] * 500 + ["13/02/2025", "03/04/2025"], "dd/MM/yyyy", "2025-04-03"),
+        (["NA", ""], None, None),
+    ],
+)
+def test_a_date_format_is_worked_out_from_all_values(spark, tmp_path, texts, date_format, last):
+    path = tmp_path / "logs.csv"
+    path.write_text(LOG_HEADER + "".join(f"U1,M1,5,TV,{text}\n" for text in texts))
+    logs, date_formats = read_csv(spark, str(path), WATCH_LOGS)
+    assert date_formats == {"timestamp": date_format}
+    assert logs.collect()[-1].timestamp == (last and at(last))
+
+
+def test_the_full_load_infers_each_format_and_refuses_faulty_files(spark, tmp_path):
+    def load(*profiles: str) -> None:
+        (tmp_path / "users.csv").write_text("\n".join([",".join(USERS), *profiles]))
+        run_etl(spark, str(tmp_path), target, at("2025-04-01"))
+
+    target = str(tmp_path / "marts")
+    (tmp_path / "movies.csv").write_text(",".join(MOVIES))
+    (tmp_path / "watch_logs.csv").write_text(LOG_HEADER + "U1,M1,5,TV,31/03/2025 10:00:00")
+    load("U1,Ann,03/30/2025,UK,18-24")
+    with pytest.raises(ValueError, match="open quote"):
+        load('U1,Bo,03/30/2025,UK,"18-24', *["U2,Cy,03/30/2025,UK,55+"] * 999)
+    with pytest.raises(PySparkException, match="unreadable signup_date: 45658"):
+        load("U1,Bo,03/30/2025,UK,18-24", "U2,Cy,45658,UK,55+")
+    marts = read_marts(spark, target)
+    assert_rows(marts.user_engagement.select("name", "days_since_signup"), [("Ann", 2)])
+    assert_rows(marts.watch_summary.select("timestamp"), [(at("2025-03-31 10:00"),)])
+
+
+@pytest.mark.parametrize("block_bytes", [3000, 10**8])
+@pytest.mark.parametrize("breaks", ["\n\r", ""], ids=["line breaks", "single lines"])
+def test_any_text_survives_a_round_trip(spark, tmp_path, breaks, block_bytes):
     rng = random.Random(3)
     alphabet = ['"', ",", "\\", *breaks, " ", "\t", "#", "'", "\0", "é", "🎬", "\u2028", "NA"]
 
@@ -115,14 +172,15 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch, breaks):
 
     rows = [(text(), text(), text(), text(), rng.choice([None, 0, -7])) for _ in range(5000)]
     write_csv(frame(spark, rows, MOVIES).repartition(3), MOVIES, str(tmp_path / "movies"))
-    assert_rows(read_csv(spark, str(tmp_path / "movies"), MOVIES, VERBATIM), rows)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert_rows(read_csv(spark, str(tmp_path / "movies"), MOVIES, VERBATIM).rows, rows)
 
 
 def test_numbers_and_times_survive_a_round_trip_exactly(spark, tmp_path):
     minutes = [0.1 + 0.2, 1e-300, 1.2345678901234567e22, float("inf"), float("-inf")]
     rows = [("U1", "M1", value, None, at("2025-03-09 02:30:00.000001")) for value in minutes]
     write_csv(frame(spark, rows, WATCH_LOGS), WATCH_LOGS, str(tmp_path / "logs"))
-    found = read_csv(spark, str(tmp_path / "logs"), WATCH_LOGS, VERBATIM).collect()
+    found = read_csv(spark, str(tmp_path / "logs"), WATCH_LOGS, VERBATIM).rows.collect()
     assert sorted(map(tuple, found)) == sorted(rows)
 
 
