@@ -14,7 +14,8 @@ from playtally.sources.workspace import materialize
 RECENT_DAYS = 56
 HORIZON_DAYS = 28
 ACTIVITY_SPANS = (7, 14, 28, RECENT_DAYS)
-LONGEST_HISTORY_DAYS = 112
+# A pace is taken as if over this many more quiet days, so that one lone viewing is no daily habit.
+PACE_PRIOR_DAYS = 28
 FEATURES = (
     *(f"active_{days}d" for days in ACTIVITY_SPANS),
     "earlier_days",
@@ -64,9 +65,10 @@ def _snapshots(viewings: DataFrame, users: DataFrame, cutoffs: list[date]) -> Da
         .groupBy("user_id", "cutoff")
         .agg(
             *(F.count_if(ago.between(1, days)).alias(f"active_{days}d") for days in ACTIVITY_SPANS),
-            F.count_if(ago.between(RECENT_DAYS + 1, LONGEST_HISTORY_DAYS)).alias("earlier_days"),
+            F.count_if(ago > RECENT_DAYS).alias("earlier_days"),
             sum_if(ago.between(1, RECENT_DAYS), views).alias("recent_viewings"),
             F.min(F.when(ago > 0, ago)).alias("days_quiet"),
+            F.max(ago).alias("days_known"),
             (F.count_if(ago.between(1 - HORIZON_DAYS, 0)) == 0).alias("churned"),
         )
         .where(F.col("recent_viewings") > 0)
@@ -74,9 +76,9 @@ def _snapshots(viewings: DataFrame, users: DataFrame, cutoffs: list[date]) -> Da
 
     # The active days that the user's earlier pace would have brought since they went quiet.
     active_days = F.col(f"active_{RECENT_DAYS}d") + F.col("earlier_days")
-    pace = active_days / (LONGEST_HISTORY_DAYS + 1 - F.col("days_quiet"))
+    pace = active_days / (F.col("days_known") - F.col("days_quiet") + PACE_PRIOR_DAYS)
     signups = users.groupBy("user_id").agg(F.min("signup_date").cast("date").alias("signup"))
-    tenure = F.coalesce(F.datediff("cutoff", "signup"), F.lit(LONGEST_HISTORY_DAYS))
+    tenure = F.coalesce(F.datediff("cutoff", "signup"), "days_known")
     return (
         behaviour.join(signups, "user_id", "left")
         .withColumn("missed_days", pace * F.col("days_quiet"))

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import day_index
+from playtally.operators.frames import along_axis
 from playtally.operators.ranking import total
 from playtally.plans.regional import country_active_users
 from playtally.sources.workspace import materialize
 
-FITTED_DAYS = 56
 HALF_LIFE_DAYS = 21
 # A country's weekday pattern counts as much as the service's once this many viewers back it.
 PATTERN_PRIOR_VIEWERS = 2000
-# A day may stray from its weekday's median by this share plus this many standard deviations.
+# A day may stray from its weekday's median, over this many weeks on either side, by this share plus
+# this many standard deviations.
+MEDIAN_WEEKS = 6
 ORDINARY_DRIFT = 0.1
 OUTLIER_DEVIATIONS = 3
 
@@ -24,19 +26,17 @@ def forecast_active_users(
 ) -> DataFrame:
     """The ``forecast`` for ``days`` dates from ``start``, beside the actual ``active_users``.
 
-    The forecast is a country's recent level times its weekday pattern, fitted on the eight weeks
-    before ``start`` with outages and spikes pulled in. Small countries borrow the pattern of the
-    whole service. All windows run over one row per country and date.
+    The forecast is a country's level times its weekday pattern, fitted on all history before
+    ``start`` with outages and spikes pulled in. Older days count for less in the level, and a day
+    on which the whole service logged nothing is a gap in the log. Small countries borrow the
+    pattern of the whole service. All windows run over one row per country and date.
     """
     daily = materialize(country_active_users(viewings, users).dropna())
-    first_day = daily.agg(F.min("date")).scalar()
-    calendar = [start + timedelta(days=offset) for offset in range(-FITTED_DAYS, days)]
+    history = daily.where(F.col("date") < start)
+    ahead = F.explode(F.lit([start + timedelta(days=offset) for offset in range(days)]))
+    calendar = history.select("date").union(daily.sparkSession.range(1).select(ahead))
     series = (
-        daily.where(F.col("date") < start)
-        .select("country")
-        .distinct()
-        .withColumn("date", F.explode(F.lit(calendar)))
-        .where(F.col("date") >= first_day)
+        along_axis(history.select("country").distinct(), calendar, "date")
         .join(daily, ["country", "date"], "left")
         .fillna(0)
         .withColumn("weekday", day_index(F.col("date")))
@@ -60,7 +60,9 @@ def forecast_active_users(
 def _with_history(series: DataFrame, start: date) -> DataFrame:
     """Add ``history``: the counts before ``start``, held within Poisson limits of their median."""
     observed = F.when(F.col("date") < start, F.col("active_users"))
-    typical = F.median(observed).over(Window.partitionBy("country", "weekday"))
+    same_weekday = Window.partitionBy("country", "weekday").orderBy("date")
+    nearby = same_weekday.rowsBetween(-MEDIAN_WEEKS, MEDIAN_WEEKS)
+    typical = F.percentile(observed, 0.5).over(nearby)
     leeway = OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + ORDINARY_DRIFT * typical
     held = F.least(F.greatest(observed, typical - leeway), typical + leeway)
     return series.withColumn("history", F.when(observed.isNotNull(), held))

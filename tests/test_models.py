@@ -199,3 +199,13 @@ def test_later_minutes_do_not_reach_the_completion_prediction(spark, tmp_path):
         return predictions.completion_prediction(spark, data_dir).drop("watch_completion")
 
     assert_rows(predict(1.0), tuples(predict(500.0)))
+
+
+@pytest.mark.parametrize("query", [predictions.churn_prediction, predictions.active_user_forecast])
+def test_the_oldest_viewings_reach_a_prediction(spark, sample, tmp_path, query):
+    logs = spark.read.parquet(f"{sample}/watch_logs.parquet")
+    without_oldest = logs.where("timestamp NOT BETWEEN '2024-10-01' AND '2024-10-10'")
+    without_oldest.write.parquet(str(tmp_path / "watch_logs.parquet"))
+    spark.read.parquet(f"{sample}/users.parquet").write.parquet(str(tmp_path / "users.parquet"))
+    whole, shorter = (table(query(spark, folder)).iloc[:, -1] for folder in (sample, str(tmp_path)))
+    assert abs(whole.max() - shorter.max()) > 1e-5
