@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import moment
-from playtally.operators.joins import as_lookup, weighed_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.operators.overlaps import item_overlaps
 from playtally.operators.voting import best_unseen
 from playtally.plans.dimensions import listing_counts
@@ -27,9 +27,9 @@ def recommend(viewings: DataFrame, movies: DataFrame, cutoff: datetime, n: int =
     A title scores its share of all audiences plus the mean pull that the user's titles have towards
     it. ``watched_later`` tells whether the log shows the user watching it from the cutoff on.
     """
-    listed = viewings.join(as_lookup(listing_counts(movies)), "movie_id", "semi")
+    listed = viewings.join(weighed_lookup(listing_counts(movies)), "movie_id", "semi")
     earlier = F.col("timestamp") < moment(cutoff)
-    history = audiences(listed.where(earlier))
+    history = materialize(audiences(listed.where(earlier)).distinct())
 
     titles = weighed_lookup(_title_statistics(history))
     priors = titles.select(

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Ships these functions with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,34 +19,52 @@ CELLS_PER_STEP = 100_000
 
 
 def multiply_tiles(batches: Batches, width: int) -> Batches:
-    """Add up the members' slot lists per tile, and yield (first, second, shared) for filled cells.
+    """Add up the members' slot lists per tile, and yield the filled cells of each row as lists.
 
     The batches are sorted by tile (``row_block``, ``column_block``) and hold each member's sorted
     ``row_slots`` and ``column_slots``. One ``width`` by ``width`` tile is in memory at a time.
     """
-    for (row_block, column_block), parts in groupby(_cut_at_tiles(batches), _tile_of):
+    for (row_block, column_block), parts in _grouped(batches, "row_block", "column_block"):
         tile = np.zeros(width * width, np.int32)
         for part in parts:
             _accumulate(tile, width, part, on_diagonal=row_block == column_block)
         filled = np.flatnonzero(tile > 0)
-        rows, columns = np.divmod(filled, width)
-        cells = {
-            "first": rows + row_block * width,
-            "second": columns + column_block * width,
-            "shared": tile[filled],
+        offsets = np.searchsorted(filled, np.arange(width + 1) * width)
+        rows = {
+            "first": np.arange(width) + row_block * width,
+            "column_block": np.full(width, column_block),
+            "slots": pa.ListArray.from_arrays(offsets, (filled % width).astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(offsets, tile[filled]),
         }
-        yield from pa.table(cells).to_batches(CELLS_PER_STEP)
+        used = pa.table(rows).filter(np.diff(offsets) > 0)
+        yield from used.to_batches(CELLS_PER_STEP // width + 1)
 
 
-def _tile_of(part: pa.RecordBatch) -> tuple[int, int]:
-    return part["row_block"][0].as_py(), part["column_block"][0].as_py()
+def sum_tile_rows(batches: Batches, width: int, least: int) -> Batches:
+    """Add up the tasks' lists per row, and yield (first, second, shared) from ``least`` up.
 
+    The batches are those of :func:`multiply_tiles`, sorted by ``first`` and ``column_block``.
+    """
+    for (first, column_block), parts in _grouped(batches, "first", "column_block"):
+        row = np.zeros(width, np.int64)
+        for part in parts:
+            counts = part["counts"].flatten().to_numpy().astype(np.int64)
+            np.add.at(row, part["slots"].flatten().to_numpy(), counts)
+        slots = np.flatnonzero(row >= least)
+        cells = [np.full(len(slots), first), slots + column_block * width, row[slots]]
+        yield pa.record_batch(cells, names=["first", "second", "shared"])
 
-def _cut_at_tiles(batches: Batches) -> Batches:
-    for batch in batches:
-        moves_on = np.diff(batch["row_block"]) | np.diff(batch["column_block"])
-        for start, stop in pairwise([0, *(np.flatnonzero(moves_on) + 1), len(batch)]):
-            yield batch[start:stop]
+
+def _grouped(batches: Batches, one: str, other: str) -> Iterator[tuple[tuple[int, int], Batches]]:
+    """The parts of batches sorted by two whole-number columns, by their values."""
+
+    def parts() -> Batches:
+        for batch in batches:
+            moves_on = np.diff(batch[one]) | np.diff(batch[other])
+            for start, stop in pairwise([0, *(np.flatnonzero(moves_on) + 1), len(batch)]):
+                yield batch[start:stop]
+
+    return groupby(parts(), lambda part: (part[one][0].as_py(), part[other][0].as_py()))
 
 
 def _accumulate(tile: np.ndarray, width: int, part: pa.RecordBatch, on_diagonal: bool) -> None:
@@ -64,14 +82,16 @@ def _accumulate(tile: np.ndarray, width: int, part: pa.RecordBatch, on_diagonal:
         np.add.at(tile, np.repeat(rows[step] * width, spans[step]) + targets, np.int32(1))
 
 
-def rank_unseen(batches: Batches, model: Broadcast, n: int) -> Batches:
+def rank_unseen(batches: Batches, model: pa.Table, n: int) -> Batches:
     """Yield (member, rank, candidate, score, held) for each member's ``n`` best other items.
 
-    The batches hold each ``member`` with their ``items``. The model is an Arrow table sorted by
-    ``item``, with each one's ``prior`` and its ``votes`` of (candidate, points).
+    The batches hold each ``member`` with their ``items``. The model has one row per ``item``, with
+    its ``prior`` and its ``votes`` of (candidate, points). Other items count only as held.
     """
-    names, votes = model.value["item"].combine_chunks(), model.value["votes"].combine_chunks()
-    priors, sizes = model.value["prior"].to_numpy(), votes.value_lengths().to_numpy()
+    model = model.sort_by("item")
+    names, votes = model["item"].combine_chunks(), model["votes"].combine_chunks()
+    # One more entry, without prior or votes, stands for all the items that the model lacks.
+    priors, sizes = np.append(model["prior"], 0), np.append(votes.value_lengths(), 0)
     candidates = pc.index_in(votes.flatten().field("candidate"), names).to_numpy()
     points, stops = votes.flatten().field("points").to_numpy(), np.cumsum(sizes)
     members_per_step = CELLS_PER_STEP // (len(names) + 1) + 1
@@ -80,14 +100,14 @@ def rank_unseen(batches: Batches, model: Broadcast, n: int) -> Batches:
         scores = np.outer(held, priors)
         owner = np.repeat(np.arange(len(held)), held)
         cast = _ranges(stops[items], sizes[items])
-        cells = np.repeat(owner * len(names), sizes[items]) + candidates[cast]
+        cells = np.repeat(owner * len(priors), sizes[items]) + candidates[cast]
         np.add.at(scores.ravel(), cells, points[cast])
         scores[owner, items] = 0
         return scores
 
     for batch in batches:
         held = batch["items"].value_lengths().to_numpy().astype(np.int64)
-        items = pc.index_in(batch["items"].flatten(), names).to_numpy()
+        items = pc.index_in(batch["items"].flatten(), names).fill_null(len(names)).to_numpy()
         cuts = np.arange(members_per_step, len(batch), members_per_step)
         steps = zip(np.split(items, np.cumsum(held)[cuts - 1]), np.split(held, cuts))
         winners, scores = np.concatenate([_take_best(score(*step), n) for step in steps], axis=1)

@@ -2,8 +2,8 @@
 
 Joining a membership table to itself would make a row for every two items of every member. Here
 the items are numbered and cut into blocks, a member's items in one block become one short list,
-and each task adds its lists into dense tiles. A task returns at most one row per filled cell,
-however many members it saw, and no member's list can outgrow a block.
+and each task adds its lists into dense tiles. A task returns one list per row of a tile, however
+many members it saw, and only the cells that reach the minimum ever become rows of their own.
 
 A giant, such as a shared account that holds nearly every item, would fill all cells by itself.
 Fewer members than the required minimum cannot make a pair on their own, so that many giants are
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.frequent import hot_keys
 from playtally.operators.joins import weighed_lookup
-from playtally.operators.kernels import multiply_tiles
+from playtally.operators.kernels import multiply_tiles, sum_tile_rows
 from playtally.operators.ranking import rank_by
 from playtally.sources.workspace import materialize
 
@@ -26,7 +26,8 @@ from playtally.sources.workspace import materialize
 BLOCK_ITEMS = 4096
 # As many as have a bit in one integer.
 MOST_GIANTS = 31
-CELLS = "first long, second long, shared int"
+TILE_ROWS = "first long, column_block long, slots array<int>, counts array<int>"
+CELLS = "first long, second long, shared long"
 
 
 def item_overlaps(
@@ -49,11 +50,13 @@ def item_overlaps(
         .groupBy("member", "block")
         .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
     )
+    least = max(min_shared - len(giants), 1)
     cells = (
         _tile_inputs(lists, blocks)
-        .mapInArrow(partial(multiply_tiles, width=width), CELLS)
-        .groupBy("first", "second")
-        .agg(F.sum("shared").alias("shared"))
+        .mapInArrow(partial(multiply_tiles, width=width), TILE_ROWS)
+        .repartition("first", "column_block")
+        .sortWithinPartitions("first", "column_block")
+        .mapInArrow(partial(sum_tile_rows, width=width, least=least), CELLS)
     )
     if giants:
         cells = _add_giants(cells, codes.drop("item"))

@@ -1,18 +1,24 @@
 """Each member's best other items, by the votes of the items that they already hold."""
 
-from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from playtally import settings
 from playtally.functions.numbers import sum_or_zero
 from playtally.operators.frames import union_all
-from playtally.operators.joins import fits_broadcast
+from playtally.operators.joins import measured_bytes, weighed_lookup
 from playtally.operators.kernels import rank_unseen
-from playtally.operators.ranking import rank_by, top_per_group
+from playtally.operators.ranking import top_per_group
 from playtally.sources.workspace import materialize
 
 RANKED = "member string, rank int, candidate string, score long, held long"
+SMALLEST_BLOCK_BYTES = 256 * 1024
+MEMBER_BLOCK_BYTES = 256 * 1024**2
 
 
 def best_unseen(
@@ -29,19 +35,22 @@ def best_unseen(
     ``held`` counts the member's items that the votes or priors name.
 
     The votes grow with the items, not with the members. While they fit a broadcast, each task
-    scores its members in place and no ballot is shuffled; beyond that, joins give the same rows.
+    scores its members in place. Beyond that the candidates are cut into blocks of that size, which
+    are scored the same way. Either way no ballot is shuffled.
     """
+    spark = holdings.sparkSession
     model = materialize(_one_row_per_item(votes, priors))
-    if not fits_broadcast(model):
-        return _count_ballots(holdings.join(model, "item", "semi").distinct(), model, n)
-
-    shared = holdings.sparkSession.sparkContext.broadcast(model.toArrow().sort_by("item"))
-    return (
-        holdings.join(F.broadcast(model), "item", "semi")
+    members = (
+        holdings.join(weighed_lookup(model.select("item")), "item", "semi")
         .groupBy("member")
         .agg(F.collect_set("item").alias("items"))
-        .mapInArrow(partial(rank_unseen, model=shared, n=n), RANKED)
     )
+    size, limit = measured_bytes(model), settings.broadcast_bytes(spark)
+    if size > limit:
+        blocks = ceil(size / max(limit, SMALLEST_BLOCK_BYTES))
+        return _rank_by_blocks(materialize(members), model, blocks, n)
+    shared = spark.sparkContext.broadcast(model.toArrow())
+    return members.mapInArrow(lambda batches: rank_unseen(batches, shared.value, n), RANKED)
 
 
 def _one_row_per_item(votes: DataFrame, priors: DataFrame | None) -> DataFrame:
@@ -59,31 +68,35 @@ def _one_row_per_item(votes: DataFrame, priors: DataFrame | None) -> DataFrame:
     )
 
 
-def _count_ballots(holdings: DataFrame, model: DataFrame, n: int) -> DataFrame:
-    """The same ranking from joins. Held items enter the sum as vetoes.
+def _rank_by_blocks(members: DataFrame, model: DataFrame, blocks: int, n: int) -> DataFrame:
+    """Let each group of members meet each block of candidates, and merge the blocks' best."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(ceil(measured_bytes(members) / MEMBER_BLOCK_BYTES), ceil(tasks / blocks))
 
-    A candidate without votes scores by its prior alone. It cannot win from a lower place among the
-    priors than the member's number of items plus ``n``, since ``n`` others then stand above it.
-    """
-    holdings = materialize(holdings)
-    sizes = holdings.groupBy("member").agg(F.count("*").alias("held"))
-    priors = model.select(F.col("item").alias("candidate"), "prior")
-    places = priors.where(F.col("prior") > 0).select(
-        "candidate", rank_by(F.desc("prior"), "candidate").alias("place")
-    )
-    favourites = sizes.select(
-        "member", F.explode(F.sequence(F.lit(1), F.col("held") + n)).alias("place")
-    ).join(places, "place")
-    ballots = holdings.join(model, "item").select("member", F.inline("votes"))
-    vetoes = holdings.select("member", F.col("item").alias("candidate"), F.lit(True).alias("veto"))
-    scores = (
-        union_all([ballots, vetoes, favourites])
-        .groupBy("member", "candidate")
-        .agg(sum_or_zero("points").alias("points"), F.count("veto").alias("vetoes"))
-        .where(F.col("vetoes") == 0)
-        .join(priors, "candidate")
-        .join(sizes, "member")
-        .withColumn("score", F.col("points") + F.col("prior") * F.col("held"))
+    def part_of(name: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    cast = model.select("item", F.explode("votes").alias("vote"))
+    entries = [
+        cast.withColumn("block", part_of("vote.candidate", blocks)),
+        model.select("item", "prior", part_of("item", blocks).alias("block")),
+    ]
+    cut = (
+        union_all(entries)
+        .groupBy("block", "item")
+        .agg(sum_or_zero("prior").alias("prior"), F.collect_list("vote").alias("votes"))
+        .withColumn("group", each(groups))
     )
-    top = top_per_group(scores, ["member"], [F.desc("score"), "candidate"], n)
-    return top.select("member", "rank", "candidate", "score", "held")
+    grouped = members.withColumns({"group": part_of("member", groups), "block": each(blocks)})
+    schema = to_arrow_schema(StructType.fromDDL(RANKED))
+
+    def rank(some: pa.Table, block: pa.Table) -> pa.Table:
+        ranked = rank_unseen(some.to_batches(), block, n) if len(some) and len(block) else []
+        return pa.Table.from_batches(ranked, schema)
+
+    meetings = grouped.groupBy("group", "block").cogroup(cut.groupBy("group", "block"))
+    leaders = meetings.applyInArrow(rank, RANKED)
+    return top_per_group(leaders, ["member"], [F.desc("score"), "candidate"], n)

@@ -1,8 +1,9 @@
 """Building small tables, running the SQL statements, and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -28,6 +29,8 @@ ARROW_TYPES = {
 
 def sample_dir(size: str) -> str:
     """One of the sample data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
@@ -118,6 +121,30 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that an action writes to shuffles, from an event log kept in a new folder."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    options = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        options.set(f"spark.eventLog.{name}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

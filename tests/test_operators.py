@@ -11,17 +11,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import settings
-from playtally.operators import kernels
+from playtally.operators import kernels, voting
 from playtally.operators.frequent import hot_keys
 from playtally.operators.graphs import connected_components, pagerank
-from playtally.operators.joins import fits_broadcast, left_join_many
+from playtally.operators.joins import (
+    Weighed,
+    fits_broadcast,
+    left_join_many,
+    restricted,
+    sparse_left_join,
+)
 from playtally.operators.medians import grouped_median
 from playtally.operators.overlaps import frequent_triples, item_overlaps
 from playtally.operators.timeline import Timeline
 from playtally.operators.voting import best_unseen
 from playtally.queries.discovery import title_pagerank
 from playtally.queries.statements import statement
-from tests.helpers import assert_rows, at, configured, frame, run_sql, sample_dir, tuples
+from tests.helpers import (
+    assert_rows,
+    at,
+    configured,
+    frame,
+    run_sql,
+    sample_dir,
+    shuffled_rows,
+    tuples,
+)
 
 MEMBERSHIPS = {"member": "string", "item": "string"}
 EDGES = {"source": "string", "target": "string", "weight": "bigint"}
@@ -65,9 +80,12 @@ def test_frequent_triples_are_exact(spark, memberships):
     assert_rows(frequent_triples(rows, pairs, 4), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["by joins", "in place"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["by blocks", "in place"])
 @pytest.mark.parametrize("with_priors", [False, True])
-def test_best_unseen_ranks_all_candidates(spark, memberships, broadcast_bytes, with_priors):
+def test_best_unseen_ranks_all_candidates(
+    spark, memberships, monkeypatch, broadcast_bytes, with_priors
+):
+    monkeypatch.setattr(voting, "SMALLEST_BLOCK_BYTES", 600)
     rng = random.Random(8)
     items = [*(f"T{number}" for number in range(45)), "", "🎬", "ｚ"]
     votes = [(item, other, rng.randrange(1, 4)) for item in items for other in rng.sample(items, 2)]
@@ -183,3 +201,33 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
     with configured(spark, {settings.BROADCAST_BYTES: 1000}):
         assert fits_broadcast(frame(spark, [("short",), (None,)], {"text": "string"}))
         assert not fits_broadcast(frame(spark, [("long" * 300,)], {"text": "string"}))
+
+
+def test_a_model_beyond_the_broadcast_limit_shuffles_no_ballots(spark, tmp_path):
+    members, items = 2000, 300
+    holdings = spark.range(members).selectExpr("string(id) member", f"string(id % {items}) item")
+    votes = spark.range(items**2).selectExpr(
+        f"string(id div {items}) item", f"string(id % {items}) candidate", "1 + id % 7 points"
+    )
+    expected = tuples(best_unseen(holdings, votes, 3))
+    with configured(spark, {settings.BROADCAST_BYTES: 400_000}):
+        moved = shuffled_rows(
+            spark, tmp_path / "log", lambda: assert_rows(best_unseen(holdings, votes, 3), expected)
+        )
+    assert moved < members * items / 10
+
+
+def test_beyond_the_broadcast_limit_only_facts_that_may_match_are_shuffled(spark, tmp_path):
+    facts = spark.range(50_000).selectExpr("nullif(id, 7) AS key")
+    with configured(spark, {settings.BROADCAST_BYTES: 10_000}):
+        dimension = Weighed.of(spark.range(500).selectExpr("id div 2 AS key", "id AS value"))
+        joined = sparse_left_join(facts, dimension, "key")
+        assert not dimension.fits
+        assert shuffled_rows(spark, tmp_path / "log", joined.toArrow) < 5000
+    assert_rows(joined, tuples(facts.join(dimension.rows, "key", "left")))
+
+
+def test_rows_are_restricted_to_keys_with_null_equal_to_null(spark):
+    rows = frame(spark, [("a", "x"), ("a", None), ("a", None), ("b", "x")], MEMBERSHIPS)
+    keys = frame(spark, [("a", None), ("a", None), ("b", "y")], MEMBERSHIPS)
+    assert_rows(restricted(rows, keys), [("a", None)] * 2)
