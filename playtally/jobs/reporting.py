@@ -25,7 +25,14 @@ CHARTS = Table(
     partition_by=("chart",),
 )
 ADVICE = Table(
-    "advice", {"topic": "string", "subject": "string", "figure": "double", "advice": "string"}
+    "advice",
+    {
+        "topic": "string",
+        "subject": "string",
+        "figure": "double",
+        "support": "bigint",
+        "advice": "string",
+    },
 )
 
 
@@ -33,11 +40,11 @@ def run_report(spark: SparkSession, marts: str, path: str) -> DataFrame:
     """Write the four analyses as one JSON document at ``path``, and return it as read back.
 
     The document has one entry per country, age group and signup month, so it stays small. It is
-    complete before the earlier one is written over.
+    written in full before it takes the place of the earlier one.
     """
     report = reports.analysis_report(read_marts(spark, marts))
     document = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})
-    files.write_text(spark, path, report.select(document).first()[0] + "\n")
+    files.replace_text(spark, path, report.select(document).first()[0] + "\n")
     return spark.read.json(path, report.schema, multiLine=True, mode="FAILFAST")
 
 

@@ -3,94 +3,187 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.labels import fixed, month_label, percent_label
+from playtally.functions.labels import fixed, hour_label, month_label, percent_label
 from playtally.functions.times import day_index, day_name
 from playtally.operators.frames import union_all
-from playtally.operators.ranking import share, total
-from playtally.plans import activity, content, engagement
+from playtally.operators.ranking import leader, share, total
+from playtally.plans import activity
+from playtally.plans.cleaning import dated
 from playtally.schemas import Marts
 
+# A user's first and fourth month, in days since they signed up.
+FIRST_MONTH = 0, 29
+FOURTH_MONTH = 90, 119
+
 
 def business_advice(marts: Marts) -> DataFrame:
     """Per ``topic``: the ``subject`` that stands out, its ``figure``, and the ``advice`` in words.
 
-    A topic without data has no row.
+    ``support`` is the number of plays, titles, viewers or days behind the figure. A mean stands out
+    only as far as its support carries it, so a tiny odd group does not win by chance. A topic
+    without data has no row.
     """
     return union_all([*_content_advice(marts), *_audience_advice(marts), *_timing_advice(marts)])
 
 
 def _content_advice(marts: Marts) -> list[DataFrame]:
-    completion = content.genre_completion(marts.watch_summary).select("genre", "watch_completion")
-    minutes_per_title = (
-        marts.watch_summary.groupBy("genre", "movie_id")
-        .agg(F.sum("watch_time").alias("minutes"))
-        .groupBy("genre")
-        .avg("minutes")
-    )
-    usual_share = total("watch_count", ["genre"]) / total("watch_count")
-    local_surplus = marts.genre_trends.select(
-        F.format_string("%s in %s", "genre", "country"),
-        F.col("watch_count") - usual_share * total("watch_count", ["country"]),
+    summary = marts.watch_summary
+    titles = summary.groupBy("genre", "movie_id").agg(F.sum("watch_time").alias("minutes"))
+    ages = marts.user_engagement.groupBy("user_id").agg(F.min("age_group").alias("age_group"))
+    by_age = (
+        summary.groupBy("user_id", "genre")
+        .count()
+        .join(ages, "user_id")
+        .groupBy("age_group", "genre")
+        .agg(F.sum("count").alias("watch_count"))
+        .dropna()
     )
     return [
         _finding(
-            "acquisition", completion, "License more %s: a play covers %s of the movie.", _percent
+            "acquisition",
+            _means(summary, "genre", "watch_completion"),
+            "License more %s: a play covers %s of the movie.",
+            _percent,
+        ),
+        _finding(
+            "originals",
+            _means(titles, "genre", "minutes"),
+            "Commission %s: it draws %s minutes per title.",
+        ),
+        _finding(
+            "regions",
+            _surpluses(marts.genre_trends, "country", "%s in %s"),
+            "Feature %s: %s viewings more than its usual share.",
+        ),
+        _finding(
+            "discovery",
+            _surpluses(by_age, "age_group", "%s to ages %s"),
+            "Suggest %s: %s viewings more than its usual share.",
         ),
-        _finding("originals", minutes_per_title, "Commission %s: it draws %s minutes per title."),
-        _finding("regions", local_surplus, "Feature %s: %s viewings more than its usual share."),
     ]
 
 
 def _audience_advice(marts: Marts) -> list[DataFrame]:
     users = marts.user_engagement
-    light = engagement.engagement_distribution(users).where(F.col("engagement_level") == "Light")
-    ages = engagement.watch_time_by_age(users).select("age_group", "avg_watch_time")
-    cohorts = users.groupBy(month_label(F.col("signup_date"))).avg("watch_time")
+    levels = _shares(users.groupBy("engagement_level").count())
     return [
         _finding(
             "engagement",
-            light.select("engagement_level", F.col("percent_of_all") / 100),
+            levels.where(F.col("subject") == "Light"),
             "Aim campaigns at %s users: they are %s of all viewers.",
             _percent,
         ),
-        _finding("age_groups", ages, "Find titles for ages %s: only %s minutes each.", first=F.asc),
-        _finding("retention", cohorts, "Win back %s signups: only %s minutes each.", first=F.asc),
+        _finding(
+            "age_groups",
+            _means(users, "age_group", "watch_time").withColumn("merit", -F.col("merit")),
+            "Find titles for ages %s: only %s minutes each.",
+        ),
+        _finding(
+            "retention",
+            _means(_early_viewers(marts), "cohort", "lapsed").where(F.col("figure") > 0),
+            "Win back %s signups: %s of their first month's viewers were gone in the fourth.",
+            _percent,
+        ),
     ]
 
 
+def _early_viewers(marts: Marts) -> DataFrame:
+    """Those who watched in their first month, and whether they had ``lapsed`` in their fourth.
+
+    Every ``cohort`` is thus seen at the same age. Users who are not yet that old are left out.
+    """
+    signups = (
+        marts.user_engagement.where(F.col("days_since_signup") > FOURTH_MONTH[1])
+        .groupBy("user_id")
+        .agg(F.min("signup_date").alias("signup"))
+    )
+    age = F.datediff("date", F.col("signup").cast("date"))
+    return (
+        marts.watch_summary.select("user_id", F.col("timestamp").cast("date").alias("date"))
+        .distinct()
+        .join(signups, "user_id")
+        .groupBy("user_id", month_label(F.col("signup")).alias("cohort"))
+        .agg(
+            F.bool_or(age.between(*FIRST_MONTH)).alias("began"),
+            (~F.bool_or(age.between(*FOURTH_MONTH))).cast("int").alias("lapsed"),
+        )
+        .where("began")
+    )
+
+
 def _timing_advice(marts: Marts) -> list[DataFrame]:
-    hours = activity.hourly_views(marts.watch_summary).select("hour_label", share("views"))
-    weekday = day_name(day_index(F.col("date")))
-    days = marts.daily_active_users.groupBy(weekday).avg("daily_active_users")
+    plays = activity.hourly_views(marts.watch_summary).select("hour_label", "views")
+    prime_hours = (
+        dated(marts.watch_summary)
+        .groupBy("user_id", F.hour("timestamp").alias("hour"))
+        .count()
+        .groupBy("user_id")
+        .agg(leader("hour", "count").alias("hour"))
+    )
+    days = marts.daily_active_users.withColumn("weekday", day_name(day_index(F.col("date"))))
     return [
-        _finding("delivery", hours, "Size delivery for %s: %s of plays start then.", _percent),
-        _finding("promotions", days, "Run promotions on %s: %s users watch on average."),
+        _finding(
+            "delivery", _shares(plays), "Size delivery for %s: %s of plays start then.", _percent
+        ),
+        _finding(
+            "notifications",
+            _shares(prime_hours.groupBy(hour_label(F.col("hour"))).count()),
+            "Send notifications before %s: it is the usual hour of %s of viewers.",
+            _percent,
+        ),
+        _finding(
+            "promotions",
+            _means(days, "weekday", "daily_active_users"),
+            "Run promotions on %s: %s users watch on average.",
+        ),
     ]
 
 
+def _means(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's mean. Its ``merit`` is its lead over the overall mean, shrunk by its support.
+
+    A group of average size keeps half of its lead, and one a hundredth as large about a hundredth.
+    """
+    figure, support, everywhere = F.col("figure"), F.col("support"), Window.partitionBy()
+    overall = F.sum(figure * support).over(everywhere) / total("support")
+    credibility = support / (support + F.avg(support).over(everywhere))
+    return (
+        rows.groupBy(F.col(group).alias("subject"))
+        .agg(F.avg(value).alias("figure"), F.count(value).alias("support"))
+        .where(F.isnotnull("subject") & (F.abs(figure) < float("inf")))
+        .withColumn("merit", (figure - overall) * credibility)
+    )
+
+
+def _shares(counts: DataFrame) -> DataFrame:
+    """Each (subject, count) row's share of all."""
+    shares = counts.toDF("subject", "support").withColumn("figure", share("support"))
+    return shares.withColumn("merit", F.col("support"))
+
+
+def _surpluses(counts: DataFrame, group: str, naming: str) -> DataFrame:
+    """The viewings that a genre has in a group beyond its share among everyone."""
+    usual_share = total("watch_count", ["genre"]) / total("watch_count")
+    return counts.select(
+        F.format_string(naming, "genre", group).alias("subject"),
+        (F.col("watch_count") - usual_share * total("watch_count", [group])).alias("figure"),
+        F.col("watch_count").alias("support"),
+    ).withColumn("merit", F.col("figure"))
+
+
 def _finding(
     topic: str,
     candidates: DataFrame,
     wording: str,
     display: Callable[[Column], Column] = partial(fixed, digits=0),
-    first: Callable[[str], Column] = F.desc,
 ) -> DataFrame:
-    """The (subject, figure) candidate that comes ``first``, put into words."""
-    return (
-        candidates.toDF("subject", "figure")
-        .dropna()
-        .orderBy(first("figure"), "subject")
-        .limit(1)
-        .select(
-            F.lit(topic).alias("topic"),
-            "subject",
-            "figure",
-            F.format_string(wording, "subject", display(F.col("figure"))).alias("advice"),
-        )
-    )
+    """The candidate of the highest ``merit``, put into words. Rounding lets equals tie."""
+    advice = F.format_string(wording, "subject", display(F.col("figure"))).alias("advice")
+    best = candidates.orderBy(F.desc(F.round("merit", 9)), "subject").limit(1)
+    return best.select(F.lit(topic).alias("topic"), "subject", "figure", "support", advice)
 
 
 def _percent(fraction: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import moment, ticks
+from playtally.functions.times import ticks
 from playtally.operators.joins import salted_join
 from playtally.plans.cleaning import dated
 
@@ -60,10 +60,10 @@ def experiment_readout(
     """Per arm: minutes per user within ``window`` of entry, and Welch's t against the control."""
     entries = participants(assignments)
     member = ["experiment", "arm", "user_id"]
-    first, last = assignments.agg(F.min("assigned_at"), F.max("assigned_at")).first()
-    if first is not None:
-        # As literals, the bounds let the scan skip the log from before and after all tests.
-        viewings = viewings.where(F.col("timestamp").between(moment(first), moment(last + window)))
+    bounds = (bound("assigned_at").cast("string") for bound in (F.min, F.max))
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in assignments.agg(*bounds).first())
+    # As literals, the bounds let the scan skip the log from before and after all tests.
+    viewings = viewings.where(F.col("timestamp").between(first, last + F.lit(window)))
     # A zero row per participant keeps those who watched nothing, without an outer join.
     outcomes = (
         credited_viewings(entries, viewings, window)

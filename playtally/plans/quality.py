@@ -1,20 +1,22 @@
 """Audits of the raw inputs, and of the stored marts against them."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import decimal_number, nan_to_null, sum_if, sum_or_zero
 from playtally.functions.times import DAY, HOUR, WEEK
 from playtally.operators.frames import union_all
-from playtally.operators.joins import as_lookup
+from playtally.operators.joins import weighed_lookup
 from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.dimensions import listing_counts, profile_counts
 from playtally.plans.marts import at_least_once
 from playtally.schemas import WATCH_LOGS, Inputs, Marts
 
 DELAYS = {"within_6_hours": 6 * HOUR, "within_1_day": DAY, "within_7_days": WEEK}
+LONGEST_DELAY = 30 * DAY
 
 
 def is_late() -> Column:
@@ -83,7 +85,7 @@ def _log_failures(raw: Inputs) -> DataFrame:
     }
     unknown_user = F.isnotnull("user_id") & F.isnull("profiles")
     return (
-        distinct_rows.join(as_lookup(listing_counts(raw.movies)), "movie_id", "left")
+        distinct_rows.join(weighed_lookup(listing_counts(raw.movies)), "movie_id", "left")
         .groupBy("user_id")
         .agg(
             F.sum(copies).alias("total_rows"),
@@ -112,25 +114,37 @@ def _dimension_failures(rows: DataFrame, key: str, checks: Mapping[str, Column])
     )
 
 
-def arrival_delays(viewings: DataFrame) -> DataFrame:
-    """Per viewing date: the shares received within each delay, and when the last one came.
+def arrival_delays(viewings: DataFrame, longest_delay: timedelta = LONGEST_DELAY) -> DataFrame:
+    """Per viewing date: the shares received within each delay, and whether the day ``is_final``.
 
-    It tells how long a day's figures keep changing, and so how far back a backfill has to reach.
+    The log's last arrival is taken as now. A share is null until its delay has passed for the whole
+    day, and may still fall until ``longest_delay`` has, which makes the day final. Viewings that
+    arrived before they began have no known delay: they are counted apart, as ``clock_ahead``.
     """
     delay = F.col("received_at") - F.col("timestamp")
-    return (
+    no_delay = F.lit(timedelta(0))
+    days = (
         dated(viewings)
         .groupBy(F.col("timestamp").cast("date").alias("date"))
         .agg(
             F.count("*").alias("viewings"),
+            F.count_if(delay < no_delay).alias("clock_ahead"),
             *(
-                (F.count_if(delay <= F.lit(limit)) / F.count("*")).alias(name)
+                F.count_if(delay.between(no_delay, F.lit(limit))).alias(name)
                 for name, limit in DELAYS.items()
             ),
             F.max("received_at").alias("last_arrival"),
         )
     )
 
+    def has_passed(wait: timedelta) -> Column:
+        now = F.max("last_arrival").over(Window.partitionBy())
+        return F.col("date").cast("timestamp_ntz") + F.lit(DAY + wait) <= now
+
+    timed = F.col("viewings") - F.col("clock_ahead")
+    shares = {name: F.when(has_passed(DELAYS[name]), F.try_divide(name, timed)) for name in DELAYS}
+    return days.withColumns(shares | {"is_final": has_passed(longest_delay)})
+
 
 def key_integrity(raw: Inputs) -> DataFrame:
     """The viewed ids that have no row (``orphan``) or several (``copied`` or ``conflicting``)."""
@@ -176,7 +190,7 @@ def reconcile_marts(raw: Inputs, marts: Marts) -> DataFrame:
     """
     kept, rows = F.col("kept"), F.col("rows")
     matches = (
-        raw.watch_logs.join(as_lookup(listing_counts(raw.movies)), "movie_id", "left")
+        raw.watch_logs.join(weighed_lookup(listing_counts(raw.movies)), "movie_id", "left")
         .withColumn("kept", F.isnotnull("user_id") & F.isnotnull("movie_id"))
         .groupBy("user_id", "kept", "listings")
         .agg(F.count("*").alias("rows"))
