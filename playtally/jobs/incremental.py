@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.jobs.maintained import MaintainedTable, touched_weeks
+from playtally.jobs.maintained import KEYED_LOADS, MaintainedTable, in_weeks
+from playtally.operators.joins import restricted, weighed_lookup
 from playtally.plans import estimates, marts
-from playtally.plans.cleaning import clean_movies, clean_users, clean_watch_logs
+from playtally.plans.catalogue import changed_titles, corrected_catalogue
+from playtally.plans.cleaning import clean, clean_movies, clean_users, clean_watch_logs
 from playtally.plans.profiles import latest_changes
-from playtally.schemas import MARTS, USER_UPDATES, USERS, Inputs
+from playtally.schemas import MARTS, MOVIE_UPDATES, USER_UPDATES, USERS, Inputs
 from playtally.sources.store import Commit, Table
 from playtally.sources.workspace import materialize
 
@@ -16,7 +18,7 @@ class ActiveUsers(MaintainedTable):
     """Exact daily and weekly active users. A load is a delivery of the viewing log.
 
     Distinct counts do not add up, so the days on which each user was seen are stored by week. A
-    load reads only the weeks it touches, stores the days that are new, and raises their counts.
+    load looks up only its own users and weeks, stores the new days, and raises their counts.
     """
 
     COUNTS = Table(
@@ -47,8 +49,9 @@ class ActiveUsers(MaintainedTable):
         if self.is_new:
             return weeks.withColumn("opens_week", F.lit(True))
         weeks = materialize(weeks)
+        touched = in_weeks("week_start", weeks)
         known = (
-            self.store.read(self.SEEN, F.col("week_start").isin(touched_weeks(weeks, "week_start")))
+            self.store.read(self.SEEN, touched, among=weeks.select("user_id", "week_start"))
             .groupBy("user_id", "week_start")
             .agg(F.bit_or("days").alias("known"))
         )
@@ -95,6 +98,7 @@ class UserTotals(MaintainedTable):
         key=("user_id",),
     )
     tables = (TOTALS,)
+    compact_after = KEYED_LOADS
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         delivered = (
@@ -113,8 +117,10 @@ class UserTotals(MaintainedTable):
             "first_viewing": F.least("first_viewing", "earliest"),
             "last_viewing": F.greatest("last_viewing", "latest"),
         }
-        merged = delivered.join(self.read(), "user_id", "left").withColumns(totals)
-        commit.write(self.TOTALS, merged)
+        if not self.is_new:
+            delivered = materialize(delivered)
+        stored = self.store.read(self.TOTALS, among=delivered.select("user_id"))
+        commit.write(self.TOTALS, delivered.join(stored, "user_id", "left").withColumns(totals))
 
 
 class DatedWatchSummary(MaintainedTable):
@@ -135,6 +141,46 @@ class DatedWatchSummary(MaintainedTable):
         commit.write(self.ROWS, summary.withColumn("date", F.col("timestamp").cast("date")))
 
 
+class CorrectedWatchSummary(MaintainedTable):
+    """The watch summary mart under catalogue corrections. A load is a delivery of those.
+
+    Only the rows of titles whose cleaned entries change are written again. ``rewritten`` marks the
+    titles that differ from the starting catalogue. Each title's deciding correction is stored, so
+    one that is delivered again, or after a newer one, has no effect.
+    """
+
+    ROWS = Table("watch_summary", MARTS["watch_summary"] | {"rewritten": "boolean"}, ("movie_id",))
+    CORRECTIONS = Table("corrections", MOVIE_UPDATES, snapshot=True)
+    tables = (ROWS, CORRECTIONS)
+    sources = ("movie_updates",)
+
+    def __init__(self, spark: SparkSession, path: str, raw: Inputs) -> None:
+        super().__init__(spark, path)
+        self.movies, self.starting = raw.movies, clean(raw)
+
+    def load(self, rows: DataFrame, load_id: str) -> bool:
+        """Merge a delivery of corrections. Before the first, the uncorrected mart is stored."""
+        if self.is_new:
+            uncorrected = marts.watch_summary(self.starting).withColumn("rewritten", F.lit(False))
+            with self.store.commit("(uncorrected mart)") as commit:
+                commit.write(self.ROWS, uncorrected)
+                commit.write(self.CORRECTIONS, rows.limit(0))
+        return super().load(rows, load_id)
+
+    def merge(self, rows: DataFrame, commit: Commit) -> None:
+        applied = self.store.read(self.CORRECTIONS)
+        commit.write(self.CORRECTIONS, latest_changes(applied.unionByName(rows), "movie_id"))
+        before, after = (
+            materialize(clean_movies(corrected_catalogue(self.movies, corrections)))
+            for corrections in (applied, commit.read(self.CORRECTIONS))
+        )
+        affected = restricted(self.starting.watch_logs, changed_titles(before, after))
+        departed = changed_titles(self.starting.movies, after).withColumn("rewritten", F.lit(True))
+        summary = marts.watch_summary(Inputs(affected, after, self.starting.users))
+        marked = summary.join(weighed_lookup(departed), "movie_id", "left")
+        commit.write(self.ROWS, marked.fillna({"rewritten": False}))
+
+
 class UserProfiles(MaintainedTable):
     """The users table under its change feed. A load is a delivery of profile changes.
 
@@ -145,6 +191,7 @@ class UserProfiles(MaintainedTable):
     PROFILES = Table("users", USER_UPDATES, key=("user_id",))
     tables = (PROFILES,)
     sources = ("user_updates",)
+    compact_after = KEYED_LOADS
 
     def __init__(self, spark: SparkSession, path: str, starting_users: DataFrame) -> None:
         super().__init__(spark, path)
@@ -160,13 +207,12 @@ class UserProfiles(MaintainedTable):
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         precedence = F.struct("changed_at", "update_id")
-        applied = self.store.read(self.PROFILES, F.isnotnull("changed_at")).select(
-            "user_id", precedence.alias("applied")
-        )
-        newer = (
-            latest_changes(rows)
-            .join(applied, "user_id", "left")
-            .where(F.isnull("applied") | (precedence > F.col("applied")))
+        changes = materialize(latest_changes(rows))
+        users = changes.select("user_id")
+        stored = self.store.read(self.PROFILES, F.isnotnull("changed_at"), among=users)
+        applied = stored.select("user_id", precedence.alias("applied"))
+        newer = changes.join(applied, "user_id", "left").where(
+            F.isnull("applied") | (precedence > F.col("applied"))
         )
         commit.write(self.PROFILES, clean_users(newer))
 

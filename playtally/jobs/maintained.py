@@ -3,12 +3,12 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.times import week_start
+from playtally.functions.times import moment, week_start
 from playtally.operators.frames import union_all
 from playtally.sources.store import Commit, Store, Table
 
@@ -16,6 +16,10 @@ logger = logging.getLogger(__name__)
 
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
+AS_OF = Table("as_of", {"as_of": "timestamp_ntz"}, snapshot=True)
+# Reading a keyed table resolves all its loads, so it is rewritten when it has more than these.
+KEYED_LOADS = 24
+
 
 class MaintainedTable(ABC):
     """Takes in every load exactly once, however often it is offered or interrupted."""
@@ -26,6 +30,9 @@ class MaintainedTable(ABC):
     sources: tuple[str, ...] = ("watch_logs",)
     """The raw tables whose rows make up a load."""
 
+    compact_after: int | None = None
+    """The number of loads beyond which the table compacts itself, if it does."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = Store(spark, path)
 
@@ -44,6 +51,8 @@ class MaintainedTable(ABC):
             return False
         with self.store.commit(load_id) as commit:
             self.merge(rows, commit)
+        if self.compact_after and len(self.store.live_commits()) > self.compact_after:
+            self.compact()
         return True
 
     @abstractmethod
@@ -68,7 +77,31 @@ class MaintainedTable(ABC):
         return not self.store.history()
 
 
-def touched_weeks(rows: DataFrame, time: Column | str) -> list[date | None]:
-    """The Mondays of a load's times, to prune stored partitions with. The calendar bounds them."""
-    mondays = rows.select(time).toDF("time").select(week_start(F.col("time"))).distinct()
-    return [row[0] for row in mondays.collect()]
+def settled_as_of(store: Store, wanted: datetime | None) -> datetime:
+    """The time up to which a store's tenures are measured. Its first load fixes that for good."""
+    if not store.history():
+        return wanted or datetime.now()
+    stored = store.read(AS_OF).first()["as_of"]
+    if wanted not in (None, stored):
+        raise ValueError(f"{store.path} measures tenure up to {stored}, not {wanted}")
+    return stored
+
+
+def as_of_row(spark: SparkSession, as_of: datetime) -> DataFrame:
+    """The content of :data:`AS_OF`."""
+    return spark.range(0, 1, 1, 1).select(moment(as_of).alias("as_of"))
+
+
+def touched_weeks(rows: DataFrame, time: Column | str) -> list[int | None]:
+    """The Mondays of a load's times, to prune stored partitions with. The calendar bounds them.
+
+    They come as days since 1970, because Python's dates end with the year 9999.
+    """
+    mondays = rows.select(time).toDF("time").select(F.unix_date(week_start(F.col("time"))))
+    return [row[0] for row in mondays.distinct().collect()]
+
+
+def in_weeks(week: str, rows: DataFrame) -> Column:
+    """Whether the column ``week`` has a value, null included, that it has in some of the rows."""
+    mondays = touched_weeks(rows, week)
+    return F.unix_date(week).isin(mondays) | (F.isnull(week) & F.lit(None in mondays))

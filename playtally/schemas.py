@@ -35,6 +35,11 @@ USER_UPDATES: Schema = {
     "changed_at": "timestamp_ntz",
     "deleted": "boolean",
 } | PROFILE
+MOVIE_UPDATES: Schema = {
+    "update_id": "bigint",
+    "movie_id": "string",
+    "changed_at": "timestamp_ntz",
+} | MOVIES
 EXPERIMENT_ASSIGNMENTS: Schema = {
     "user_id": "string",
     "experiment": "string",
@@ -49,6 +54,7 @@ FEEDS: dict[str, Schema] = {"watch_logs": WATCH_LOGS, "movies": MOVIES, "users":
 RAW_TABLES: dict[str, Schema] = FEEDS | {
     "watch_logs": RECEIVED_WATCH_LOGS,
     "user_updates": USER_UPDATES,
+    "movie_updates": MOVIE_UPDATES,
     "experiment_assignments": EXPERIMENT_ASSIGNMENTS,
     "csv_lines": CSV_LINES,
 }

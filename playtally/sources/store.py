@@ -6,8 +6,8 @@ Each write goes to fresh folders and becomes visible when one empty marker file
     <path>/_commits/00000002-5f1c09ab.add.<label>
 
 A job that stops before the marker leaves folders that no reader looks at, and a label that has a
-marker is never applied again. No file is renamed, overwritten or deleted, so this holds on object
-stores too, and running queries keep their data. A store has one writer at a time.
+marker is never applied again. A commit renames, overwrites and deletes nothing, so this holds on
+object stores too, and running queries keep their data. A store has one writer at a time.
 """
 
 import logging
@@ -20,6 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from playtally.operators.joins import restricted
 from playtally.operators.versions import newest_per_key
 from playtally.schemas import Schema, ddl
 from playtally.sources import files
@@ -39,6 +40,7 @@ class Table:
         partition_by: Columns that become folders, so that readers can skip them.
         rebalance: Whether to shuffle by those columns first, which gives a small partition few
             files and a large one many tasks. Not worth it for a handful of partitions.
+        snapshot: Whether every commit holds the whole table, so that only the newest is read.
     """
 
     name: str
@@ -46,6 +48,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
+    snapshot: bool = False
 
 
 class Marker(NamedTuple):
@@ -75,6 +78,7 @@ class Commit:
         if table.partition_by and table.rebalance:
             typed = typed.hint("rebalance", *table.partition_by)
         typed.write.partitionBy(*table.partition_by).parquet(self.folder(table.name))
+        self.store.written.append((self, self.folder(table.name)))
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this commit wrote to a table."""
@@ -86,6 +90,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
+        self.written: list[tuple[Commit, str]] = []
         self._known: list[Marker] = []
 
     def history(self) -> list[Marker]:
@@ -133,13 +138,16 @@ class Store:
         files.write_text(self.spark, f"{self.path}/{MARKERS}/{name}", "")
         logger.info("committed %s to %s as %s", label, self.path, commit.commit_id)
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+    def read(
+        self, table: Table, where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame.
 
         ``where`` prunes files before keys are resolved. On a keyed table it must therefore hold
-        for a key's newer rows whenever it holds for its older ones.
+        for a key's newer rows whenever it holds for its older ones. ``among`` likewise keeps only
+        the rows that agree with one of its own, so that a load shuffles its keys and not the table.
         """
-        live = self.live_commits()
+        live = self.live_commits()[-1:] if table.snapshot else self.live_commits()
         if not live:
             return self.spark.createDataFrame([], ddl(table.schema)).limit(0)
         rows = (
@@ -149,10 +157,20 @@ class Store:
         )
         if where is not None:
             rows = rows.where(where)
+        if among is not None:
+            rows = restricted(rows, among)
         if table.key and len(live) > 1:
             rows = newest_per_key(rows, table.key, COMMIT, oldest=live[0].commit_id)
         return rows.select(*table.schema)
 
+    def discard_own_versions(self) -> None:
+        """Delete the folders that this very object wrote and that are no longer read."""
+        live = self.live_commits()
+        for commit, folder in self.written:
+            if commit not in live:
+                system, location = files.locate(self.spark, folder)
+                system.delete(location, True)
+
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned commits, for the storage's retention policy."""
         live = {f"{COMMIT}={commit.commit_id}" for commit in self.live_commits()}

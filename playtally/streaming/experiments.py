@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.concurrency import run_together
-from playtally.functions.times import WEEK, week_start
-from playtally.jobs.maintained import MaintainedTable, touched_weeks
+from playtally.functions.times import week_start
+from playtally.jobs.maintained import MaintainedTable, in_weeks
 from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.experiments import credited_viewings, placed
 from playtally.schemas import EXPERIMENT_ASSIGNMENTS
 from playtally.sources.store import Commit, Table
+from playtally.sources.workspace import materialize
 
 ARM = {"experiment": "string", "arm": "string"}
 VIEWING = {"movie_id": "string", "timestamp": "timestamp_ntz", "watch_time": "double"}
@@ -68,7 +69,7 @@ class ExperimentViewings(MaintainedTable):
         return of_new_viewings.unionByName(credited_viewings(assignments, earlier_viewings))
 
     def _stored(self, table: Table, arrived: DataFrame, offsets: list[int]) -> DataFrame:
-        """The stored rows that lie the given numbers of weeks from those that arrived."""
-        weeks = touched_weeks(arrived, "week")
-        near = {week + WEEK * offset for week in weeks for offset in offsets}
-        return self.store.read(table, F.col("week").isin(near))
+        """The arriving users' stored rows, the given numbers of weeks from those that arrived."""
+        weeks = F.explode(F.array(*(F.date_add("week", 7 * offset) for offset in offsets)))
+        near = arrived.select("user_id", weeks.alias("week"))
+        return materialize(self.store.read(table, in_weeks("week", near), among=near))

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.jobs.maintained import MaintainedTable
+from playtally.jobs.maintained import AS_OF, KEYED_LOADS, MaintainedTable, as_of_row, settled_as_of
+from playtally.operators.joins import restricted
 from playtally.plans import marts
 from playtally.plans.cleaning import clean, clean_movies, clean_users, clean_watch_logs
 from playtally.plans.regional import with_top_genre
 from playtally.schemas import MARTS, Inputs, ddl
 from playtally.sources.store import Commit, Table
+from playtally.sources.workspace import materialize
 from playtally.streaming.runner import start
 
 
@@ -32,7 +34,7 @@ def read_watch_summary(spark: SparkSession, target: str) -> DataFrame:
 class GenreTrends(MaintainedTable):
     """The genre trends mart with each country's leader marked. A load is a batch of the log."""
 
-    TRENDS = Table("genre_trends", MARTS["genre_trends"] | {"is_top": "boolean"}, key=("country",))
+    TRENDS = Table("genre_trends", MARTS["genre_trends"] | {"is_top": "boolean"}, snapshot=True)
     tables = (TRENDS,)
 
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame, users: DataFrame) -> None:
@@ -40,8 +42,9 @@ class GenreTrends(MaintainedTable):
         self.movies, self.users = clean_movies(movies), clean_users(users)
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
-        batch = Inputs(clean_watch_logs(rows), self.movies, self.users)
-        gains = marts.genre_counts(batch, "country")
+        per_user = materialize(marts.user_genre_counts(clean_watch_logs(rows), self.movies))
+        viewers = restricted(self.users, per_user.select("user_id"))
+        gains = marts.counts_by_profile(per_user, viewers, "country")
         counts = (
             gains.unionByName(self.read().select(gains.columns))
             .groupBy("country", "genre")
@@ -54,8 +57,8 @@ class UserEngagement(MaintainedTable):
     """The user engagement mart, fed by a stream of the log.
 
     Running totals take constant room per user, so they are kept in Spark's state store. A load is
-    the new totals of the users who watched in a batch, and nothing stored is read to merge it.
-    A row keeps the tenure of the ``as_of`` under which it was last written.
+    the new totals of the users who watched in a batch, and only their profiles are joined to it.
+    Tenure is measured up to the ``as_of`` of the first load, which is stored with the table.
     """
 
     ENGAGEMENT = Table("user_engagement", MARTS["user_engagement"], key=("user_id",))
@@ -64,13 +67,20 @@ class UserEngagement(MaintainedTable):
         {"user_id": "string", "watch_time": "double", "watch_count": "bigint"},
         key=("user_id",),
     )
-    tables = (ENGAGEMENT, TOTALS)
+    tables = (ENGAGEMENT, TOTALS, AS_OF)
+    compact_after = KEYED_LOADS
 
     def __init__(
-        self, spark: SparkSession, path: str, movies: DataFrame, users: DataFrame, as_of: datetime
+        self,
+        spark: SparkSession,
+        path: str,
+        movies: DataFrame,
+        users: DataFrame,
+        as_of: datetime | None = None,
     ) -> None:
         super().__init__(spark, path)
-        self.movies, self.users, self.as_of = movies, clean_users(users), as_of
+        self.movies, self.users = movies, clean_users(users)
+        self.as_of = settled_as_of(self.store, as_of)
 
     def from_stream(self, stream: DataFrame) -> DataFrame:
         return marts.user_totals(clean_watch_logs(stream), self.movies)
@@ -78,5 +88,7 @@ class UserEngagement(MaintainedTable):
     def merge(self, rows: DataFrame, commit: Commit) -> None:
         # Stored first, the stateful batch runs once, and the join gets adaptive execution.
         commit.write(self.TOTALS, rows)
-        changed = marts.with_engagement(commit.read(self.TOTALS), self.users, self.as_of)
-        commit.write(self.ENGAGEMENT, changed)
+        totals = commit.read(self.TOTALS)
+        viewers = materialize(restricted(self.users, totals.select("user_id")))
+        commit.write(self.ENGAGEMENT, marts.with_engagement(totals, viewers, self.as_of))
+        commit.write(AS_OF, as_of_row(self.store.spark, self.as_of))

@@ -5,6 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.jobs.maintained import MaintainedTable
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(writer: DataStreamWriter, target: str, every: str | None = None) -> StreamingQuery:
     """Run a batch at an interval such as ``"1 minute"``, or without one catch up and stop."""
@@ -20,15 +23,17 @@ def follow(
 ) -> StreamingQuery:
     """Merge each batch of the stream into the table, exactly once.
 
-    With ``compact_after``, the table is rewritten whenever it has more loads than that.
+    With ``compact_after``, the table is rewritten whenever it has more loads than that. Any state
+    of the stream is kept in RocksDB, off the heap, unless the session names a provider.
     """
+    table.compact_after = compact_after or table.compact_after
+    if stream.sparkSession.conf.get(STATE_PROVIDER, None) is None:
+        stream.sparkSession.conf.set(STATE_PROVIDER, ON_DISK_STATE)
 
     def load(batch: DataFrame, number: int) -> None:
         if not table.load(batch, f"batch-{number}"):
             # A replayed batch is still computed, so that any state upstream moves on with it.
             batch.write.format("noop").mode("append").save()
-        if compact_after and len(table.store.live_commits()) > compact_after:
-            table.compact()
 
     writer = table.from_stream(stream).writeStream.outputMode("update").foreachBatch(load)
     return start(writer, table.store.path, every)

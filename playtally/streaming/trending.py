@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.concurrency import run_together
 from playtally.functions.times import DAY, from_ticks, ticks, week_start
-from playtally.jobs.maintained import MaintainedTable, touched_weeks
+from playtally.jobs.maintained import MaintainedTable, in_weeks
 from playtally.operators.ranking import top_per_group
 from playtally.plans.cleaning import clean_watch_logs, dated
 from playtally.plans.quality import is_late
@@ -69,8 +69,8 @@ class TrendingTitles(MaintainedTable):
         else:
             windows = _with_windows(added.select("pane").distinct()).select("window").distinct()
             panes = F.sequence("window", F.col("window") + PANES_PER_WINDOW - 1)
-            weeks = touched_weeks(_with_week(windows.withColumn("pane", F.explode(panes))), "week")
-            stored = self.store.read(self.PANES, F.col("week").isin(weeks))
+            reached = _with_week(windows.withColumn("pane", F.explode(panes)))
+            stored = self.store.read(self.PANES, in_weeks("week", reached))
             counts = _with_windows(stored.unionByName(added)).join(windows, "window", "semi")
         totals = counts.groupBy("window", "movie_id").agg(F.sum("views").alias("views"))
         top = top_per_group(totals, ["window"], [F.desc("views"), "movie_id"], self.n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.times import week_start
-from playtally.jobs.maintained import MaintainedTable, touched_weeks
+from playtally.jobs.maintained import MaintainedTable, in_weeks, touched_weeks
 from playtally.operators.frames import union_all
 from playtally.operators.spans import merge_spans
 from playtally.plans.cleaning import clean_watch_logs
@@ -19,10 +19,11 @@ from playtally.sources.workspace import materialize
 class DistinctViewings(MaintainedTable):
     """Each viewing once, however far apart its copies arrive. A load is a batch of the log.
 
-    Copies share their timestamp, so a batch is compared only with the stored weeks it touches.
+    Copies share their timestamp, so a batch looks up its own viewings in the weeks it touches.
     """
 
     VIEWINGS = Table("viewings", WATCH_LOGS | {"week": "date"}, partition_by=("week",))
+    LOOKUP = ("user_id", "movie_id", "timestamp")
     tables = (VIEWINGS,)
 
     def merge(self, rows: DataFrame, commit: Commit) -> None:
@@ -31,9 +32,9 @@ class DistinctViewings(MaintainedTable):
         )
         unseen = arrived.distinct()
         if not self.is_new:
-            weeks = touched_weeks(arrived, "week")
-            touched = F.col("week").isin(weeks) | (F.isnull("week") & F.lit(None in weeks))
-            stored = self.store.read(self.VIEWINGS, touched)
+            unseen = materialize(unseen)
+            touched = in_weeks("week", unseen)
+            stored = self.store.read(self.VIEWINGS, touched, unseen.select(*self.LOOKUP))
             same = [unseen[name].eqNullSafe(stored[name]) for name in WATCH_LOGS]
             unseen = unseen.join(stored, same, "anti")
         commit.write(self.VIEWINGS, unseen)
@@ -104,10 +105,8 @@ class ViewingSessions(MaintainedTable):
         gap = F.lit(self.gap)
         reach = F.sequence((F.col("start") - gap).cast("date"), (F.col("end") + gap).cast("date"))
         weeks = touched_weeks(arrived, F.explode(reach))
-        overlaps = [F.lit(week).between(F.col("first_week"), F.col("last_week")) for week in weeks]
-        return (
-            self.store.read(self.SESSIONS, F.array_contains(F.array(F.lit(False), *overlaps), True))
-            .where(~F.col("retired"))
-            .join(arrived.select("user_id").distinct(), "user_id", "semi")
-            .select(*self.SPAN)
-        )
+        first, last = F.unix_date("first_week"), F.unix_date("last_week")
+        overlaps = [F.lit(week).between(first, last) for week in weeks]
+        reachable = F.array_contains(F.array(F.lit(False), *overlaps), True)
+        stored = self.store.read(self.SESSIONS, reachable, among=arrived.select("user_id"))
+        return stored.where(~F.col("retired")).select(*self.SPAN)

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playtally.jobs.incremental import ActiveUsers
+from playtally.jobs.incremental import ActiveUsers, UserProfiles, UserTotals
 from playtally.queries.data import AS_OF
-from playtally.schemas import PROFILE
+from playtally.schemas import PROFILE, Inputs
 from playtally.sources import files
 from playtally.sources.tables import read_inputs, stream_table
 from playtally.streaming import marts
@@ -20,6 +20,7 @@ from tests.helpers import (
     at,
     log,
     run_sql,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -154,3 +155,58 @@ def test_very_late_viewings_are_set_aside(spark, awkward_dir, tmp_path):
     """
     set_aside = trending.set_aside().select("user_id", "timestamp", "received_at")
     assert_rows(set_aside, tuples(run_sql(awkward_dir, late)))
+
+
+LOADED = TABLES | {
+    "user_totals": lambda spark, path, raw: UserTotals(spark, path),
+    "user_profiles": lambda spark, path, raw: UserProfiles(spark, path, raw.users),
+}
+
+
+def rows_of_every_feed(spark, users: int, time: str):
+    """Per user, one row that serves as viewing, assignment, profile, change and running total."""
+    times = ("timestamp", "received_at", "assigned_at", "changed_at", "signup_date")
+    texts = ("movie_id", "device", "experiment", "arm", "name", "country", "age_group")
+    return spark.range(0, users, 1, 2).selectExpr(
+        "concat('U', id) AS user_id",
+        "id AS update_id",
+        "5D AS watch_time",
+        "1L AS watch_count",
+        "false AS deleted",
+        *(f"TIMESTAMP_NTZ '{time}' AS {name}" for name in times),
+        *(f"'M1' AS {name}" for name in texts),
+    )
+
+
+@pytest.mark.parametrize("name", LOADED)
+def test_a_tiny_late_batch_shuffles_its_own_keys_and_not_the_state(
+    spark, awkward_dir, tmp_path, name
+):
+    stored_users = 20_000
+    large = [rows_of_every_feed(spark, stored_users, f"2025-01-07 1{hour}:00") for hour in (1, 2)]
+    raw = Inputs(None, read_inputs(spark, awkward_dir).movies, large[0].select("user_id", *PROFILE))
+    table = LOADED[name](spark, str(tmp_path / "target"), raw)
+    for number, rows in enumerate(large):
+        table.load(rows, f"large-{number}")
+    late = rows_of_every_feed(spark, 3, "2025-01-07 10:40")
+    moved = shuffled_rows(spark, tmp_path / "log", lambda: table.load(late, "late"))
+    assert 0 < moved < stored_users / 50
+
+
+def test_a_restarted_engagement_stream_keeps_its_as_of_time(spark, awkward_dir, tmp_path):
+    _, *dimensions = read_inputs(spark, awkward_dir)
+    table = marts.UserEngagement(spark, str(tmp_path), *dimensions, AS_OF)
+    query = follow(table.gather(stream_table, awkward_dir), table)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress["stateOperators"])
+    assert marts.UserEngagement(spark, str(tmp_path), *dimensions).as_of == AS_OF
+    with pytest.raises(ValueError, match="measures tenure up to 2025-04-01"):
+        marts.UserEngagement(spark, str(tmp_path), *dimensions, at("2026-01-01"))
+
+
+def test_an_assignment_at_the_end_of_the_calendar_is_matched(spark, tmp_path):
+    table = ExperimentViewings(spark, str(tmp_path))
+    rows = rows_of_every_feed(spark, 1, "9999-12-31 10:00")
+    table.load(rows.replace("M1", None, "arm"), "viewing")
+    table.load(rows.replace("M1", None, "movie_id"), "assignment")
+    assert table.read().count() == 1
