@@ -13,6 +13,7 @@ from playtally.jobs.etl import run_etl
 from playtally.jobs.incremental import (
     ActiveUsers,
     ActiveUserSketches,
+    CorrectedWatchSummary,
     DatedWatchSummary,
     UserProfiles,
     UserTotals,
@@ -20,12 +21,12 @@ from playtally.jobs.incremental import (
 from playtally.jobs.ingest import IngestedFeed
 from playtally.jobs.maintained import MaintainedTable
 from playtally.jobs.publish import DATABASE, publish_marts
+from playtally.jobs.warehouse import Warehouse
 from playtally.queries.index import all_queries
 from playtally.schemas import FEEDS
 from playtally.session import build_session
 from playtally.sources.csv_files import MISSING_MARKERS, CsvFormat, export_inputs
 from playtally.sources.store import Store
-from playtally.sources.synthetic import synthetic_inputs
 from playtally.sources.tables import read_inputs, read_table, stream_table
 from playtally.streaming.experiments import ExperimentViewings
 from playtally.streaming.marts import GenreTrends, UserEngagement, start_watch_summary
@@ -47,6 +48,10 @@ MAINTAINED: dict[str, Callable[[SparkSession, Arguments], MaintainedTable]] = {
     "dated_watch_summary": lambda spark, args: DatedWatchSummary(
         spark, args.target, *_dimensions(spark, args)
     ),
+    "corrected_watch_summary": lambda spark, args: CorrectedWatchSummary(
+        spark, args.target, read_inputs(spark, args.data)
+    ),
+    "warehouse": lambda spark, args: _started_warehouse(spark, args),
     "genre_trends": lambda spark, args: GenreTrends(spark, args.target, *_dimensions(spark, args)),
     "user_engagement": lambda spark, args: UserEngagement(
         spark, args.target, *_dimensions(spark, args), args.as_of
@@ -69,23 +74,25 @@ OPTIONS = {
     "--marts": {"required": True, "help": "folder to which the etl command wrote the marts"},
     "--target": {"required": True, "help": "where the result is stored"},
     "--output": {"help": "new folder for the whole result as Parquet; else its top is printed"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "end of every tenure; by default now"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "end of tenure; else as stored, or now"},
     "--database": {"default": DATABASE, "help": "catalog database; by default %(default)s"},
     "--load-id": {"required": True, "help": "name of this delivery; a known one is skipped"},
     "--every": {"help": "run on at this interval, such as '1 minute'; else catch up and stop"},
     "--compact-after": {"type": int, "help": "rewrite the table when it has more loads than this"},
     "--missing": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts that stand for null"},
-    "--time-format": {"help": "Spark datetime pattern, if times are not written the ISO way"},
-    "--users": {"type": int, "default": 1000},
-    "--movies": {"type": int, "default": 200},
-    "--viewings": {"type": int, "default": 10_000},
-    "--seed": {"type": int, "default": 0},
+    "--time-format": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("COLUMN", "PATTERN"),
+        "help": "Spark datetime pattern of a time column; by default worked out from its values",
+    },
 }
 
 
 def etl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the five marts with those of the CSV inputs."""
-    layout = CsvFormat(args.missing, args.time_format)
+    layout = CsvFormat(args.missing, dict(args.time_format))
     return run_etl(spark, args.source, args.target, args.as_of, layout)
 
 
@@ -120,12 +127,6 @@ def export(spark: SparkSession, args: Arguments) -> None:
     export_inputs(read_inputs(spark, args.data), args.target)
 
 
-def sample(spark: SparkSession, args: Arguments) -> None:
-    """Write made-up CSV inputs to try the other commands on."""
-    made_up = synthetic_inputs(spark, args.as_of, args.users, args.movies, args.viewings, args.seed)
-    export_inputs(made_up, args.target)
-
-
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a delivery into a maintained table, exactly once."""
     table = MAINTAINED[args.table](spark, args)
@@ -151,6 +152,13 @@ def stream_summary(spark: SparkSession, args: Arguments) -> None:
     start_watch_summary(raw, args.target, args.every).awaitTermination()
 
 
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase closed accounts from a warehouse, and print the old folders that must still go."""
+    updates = read_table(spark, args.data, "user_updates")
+    for folder in Warehouse(spark, args.target).erase_closed_accounts(updates):
+        print(folder)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the loads of a maintained table as one."""
     MAINTAINED[args.table](spark, args).compact()
@@ -179,10 +187,10 @@ COMMANDS = {
     advice: ("--marts", "--target"),
     publish: ("--marts", "--database"),
     export: ("--data", "--target"),
-    sample: ("--target", "--as-of", "--users", "--movies", "--viewings", "--seed"),
     load: ("table", "--data", "--target", "--load-id", "--as-of"),
     stream: ("table", "--data", "--target", "--every", "--compact-after", "--as-of"),
     stream_summary: ("--data", "--target", "--every"),
+    erase: ("--data", "--target"),
     compact: ("table", "--data", "--target"),
     obsolete: ("--target",),
     query: ("name", "--data", "--output"),
@@ -213,10 +221,15 @@ def _parser() -> argparse.ArgumentParser:
         )
         for option in options:
             command.add_argument(option, **OPTIONS[option])
-        command.set_defaults(run=run, as_of=datetime.now())
+        command.set_defaults(run=run, as_of=None)
     commands.add_parser("list", help="Print the ready-made queries.")
     return parser
 
 
+def _started_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, args.target, args.as_of)
+    return warehouse.start(read_inputs(spark, args.data)) if warehouse.is_new else warehouse
+
+
 def _dimensions(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, args.data, "movies"), read_table(spark, args.data, "users")

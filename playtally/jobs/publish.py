@@ -16,7 +16,10 @@ def publish_marts(spark: SparkSession, marts: str, database: str = DATABASE) ->
     The tables are external: nothing is copied, and a published table moves to the new data without
     ever being absent. Returns the rows and nulls of every column.
     """
-    refresh = Store(spark, marts).latest()
+    store = Store(spark, marts)
+    refresh = store.latest()
+    if len(store.live_commits()) > 1:
+        raise ValueError(f"{marts} holds several loads; compact it before publishing")
     absent = [name for name in MARTS if not files.exists(spark, refresh.folder(name))]
     if absent:
         raise FileNotFoundError(f"{marts} lacks the marts {', '.join(absent)}")

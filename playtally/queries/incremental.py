@@ -1,12 +1,20 @@
-"""Incremental loads: store the log's older rows, merge in the newer ones, and show the change."""
+"""Incremental loads: store a starting state, merge in a delivery, and show the change."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.times import moment
-from playtally.jobs.incremental import ActiveUsers, DatedWatchSummary, UserProfiles, UserTotals
+from playtally.jobs.incremental import (
+    ActiveUsers,
+    CorrectedWatchSummary,
+    DatedWatchSummary,
+    UserProfiles,
+    UserTotals,
+)
 from playtally.jobs.maintained import MaintainedTable
+from playtally.jobs.warehouse import Warehouse
 from playtally.queries import data
+from playtally.schemas import FEEDS, MARTS
 from playtally.sources.tables import read_inputs, read_table
 from playtally.sources.workspace import new_folder
 
@@ -51,6 +59,43 @@ def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.read()
 
 
+def catalogue_correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored watch summary after catalogue corrections, with the rewritten rows marked."""
+    target = new_folder(spark, "corrected-summary")
+    mart = CorrectedWatchSummary(spark, target, read_inputs(spark, data_dir))
+    mart.load(read_table(spark, data_dir, "movie_updates"), "corrections")
+    return mart.read()
+
+
+def load_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored inputs' and marts' sizes before and after the sound delivered files are loaded."""
+    warehouse, names = _warehouse(spark, data_dir), [*FEEDS, *MARTS]
+    before = warehouse.totals(names)
+    warehouse.load(read_table(spark, data_dir, "csv_lines"), "deliveries")
+    return _side_by_side(before, warehouse.totals(names))
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log's, profiles' and marts' sizes before and after closed accounts are erased."""
+    warehouse, names = _warehouse(spark, data_dir), ["watch_logs", "users", *MARTS]
+    before = warehouse.totals(names)
+    warehouse.erase_closed_accounts(read_table(spark, data_dir, "user_updates"))
+    return _side_by_side(before, warehouse.totals(names))
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), data.AS_OF)
+    return warehouse.start(read_inputs(spark, data_dir))
+
+
+def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    return (
+        before.toDF("table_name", "rows_before", "total_before")
+        .join(after.toDF("table_name", "rows_after", "total_after"), "table_name")
+        .select("table_name", "rows_before", "rows_after", "total_before", "total_after")
+    )
+
+
 def _two_loads(table: MaintainedTable, data_dir: str) -> tuple[DataFrame, DataFrame]:
     logs = read_table(table.store.spark, data_dir, "watch_logs")
     is_recent = F.col("received_at") >= moment(data.SECOND_LOAD_FROM)

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect over the raw tables.
 
 They are written for clarity, not for scale, and the tests hold each query against its statement.
-A line ``-- uses: a, b`` names other statements that one builds on.
+A line ``-- uses: a, b`` names other statements that one builds on. A line
+``-- with: movies = a`` makes the statements that it uses read ``a`` in place of a raw table.
 """
 
 import re
@@ -9,6 +10,7 @@ from importlib.resources import files
 
 FOLDER = files(__package__) / "sql"
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+SWAPS = re.compile(r"^-- with: (\w+) = (\w+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -18,8 +20,12 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The named statement, complete with those it uses."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_uses(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return _composed(_with_uses(name), f"SELECT * FROM {name}")
+
+
+def _composed(parts: dict[str, str], body: str) -> str:
+    named = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {named}\n{body}"
 
 
 def _with_uses(name: str) -> dict[str, str]:
@@ -28,4 +34,9 @@ def _with_uses(name: str) -> dict[str, str]:
     for line in USES.findall(text):
         for used in line.split(", "):
             parts |= _with_uses(used)
+    if swaps := dict(SWAPS.findall(text)):
+        stand_ins = {table: f"SELECT * FROM {other}" for table, other in swaps.items()}
+        text, parts = _composed(stand_ins | parts, text), {}
+        for other in swaps.values():
+            parts |= _with_uses(other)
     return parts | {name: text}

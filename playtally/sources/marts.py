@@ -8,7 +8,12 @@ from playtally.concurrency import run_together
 from playtally.schemas import MARTS, Marts
 from playtally.sources.store import Store, Table
 
-TABLES = {name: Table(name, schema) for name, schema in MARTS.items()}
+# The keys by which an incremental load replaces rows. The other marts are small and written whole.
+KEYS = {"watch_summary": ("user_id", "movie_id"), "user_engagement": ("user_id",)}
+TABLES = {
+    name: Table(name, schema, KEYS.get(name, ()), snapshot=name not in KEYS)
+    for name, schema in MARTS.items()
+}
 
 
 def write_marts(marts: Marts, target: str) -> None:
@@ -22,11 +27,15 @@ def write_marts(marts: Marts, target: str) -> None:
 
 
 def read_marts(spark: SparkSession, target: str) -> Marts:
-    """The five marts of the latest refresh. Fails if one is missing."""
-    commit = Store(spark, target).latest()
-    return Marts(*(commit.read(TABLES[name]) for name in Marts._fields))
+    """The five marts as they are now. Fails if one is missing."""
+    store = Store(spark, target)
+    while True:
+        newest = store.latest()
+        marts = Marts(*(store.read(TABLES[name]) for name in Marts._fields))
+        if store.latest() == newest:
+            return marts
 
 
 def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """One mart of the latest refresh."""
-    return Store(spark, target).latest().read(TABLES[name])
+    """One mart as it is now."""
+    return getattr(read_marts(spark, target), name)

@@ -123,6 +123,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         deleted = rng.random() < 0.2
         return update_id, account(), instant(), deleted, *([None] * 4 if deleted else profile())
 
+    def correction(update_id: int) -> tuple:
+        movie = pick([*MOVIE_IDS[:8], "", "gone", "m1"])
+        entry = pick(TEXTS), pick(GENRES), pick(DURATIONS), pick([None, 2020])
+        return update_id, movie, pick(ANCHORS[:2]), *entry
+
     def assignment() -> tuple:
         arm = pick(["control", "control", "variant"])
         return sometimes(account()), pick("abcdef"), sometimes(arm), instant()
@@ -144,6 +149,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ),
         "user_updates": with_copies([change(update_id) for update_id in range(150)]),
         "experiment_assignments": with_copies([assignment() for _ in range(200)]),
+        "movie_updates": with_copies([correction(update_id) for update_id in range(12)]),
         "csv_lines": [
             (file_id, feed, line_no, line)
             for file_id, (feed, *lines) in enumerate(CSV_FILES)

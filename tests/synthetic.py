@@ -1,4 +1,4 @@
-"""Made-up inputs of any size, for trying the jobs out and for load tests."""
+"""Inputs of any size, made up for the tests."""
 
 from collections.abc import Sequence
 from datetime import datetime

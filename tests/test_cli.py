@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playtally.cli import MAINTAINED, main
 from playtally.jobs.incremental import UserTotals
+from playtally.sources.csv_files import export_inputs
 from playtally.sources.marts import read_marts
-from playtally.sources.synthetic import synthetic_inputs
 from tests.helpers import assert_matches_statement, assert_rows, at, tuples
+from tests.synthetic import synthetic_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,7 +21,7 @@ def run(*words) -> None:
 
 def test_from_sample_inputs_to_reports(spark, tmp_path, capsys):
     source, target, report = tmp_path / "csv", tmp_path / "marts", tmp_path / "report.json"
-    run("sample", "--target", source, "--as-of", "2025-01-15", "--viewings", 3000)
+    export_inputs(synthetic_inputs(spark, at("2025-01-15"), n_events=3000), str(source))
     run("etl", "--source", source, "--target", target, "--as-of", "2025-01-15")
     run("report", "--marts", target, "--target", report)
     run("summary", "--marts", target, "--target", tmp_path / "summary")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally import settings
+from playtally.jobs.maintained import in_weeks
 from playtally.plans import marts
 from playtally.plans.cleaning import clean
 from playtally.queries import activity, audience, content, estimates, regional
@@ -14,9 +15,9 @@ from playtally.queries import marts as mart_queries
 from playtally.queries.data import AS_OF
 from playtally.queries.index import all_queries
 from playtally.schemas import Inputs
-from playtally.sources.synthetic import synthetic_inputs
 from playtally.streaming.viewings import DistinctViewings
-from tests.helpers import configured, log, sample_dir
+from tests.helpers import configured, log, sample_dir, write_tables
+from tests.synthetic import synthetic_inputs
 
 ANALYSES = {
     name: query
@@ -112,3 +113,14 @@ def test_a_read_of_some_weeks_prunes_the_others(spark, tmp_path, explain):
     table.load(log(spark, ("U1", "M1", 5, "2025-01-06"), ("U1", "M1", 5, "2025-01-13")), "first")
     week = table.store.read(table.VIEWINGS, F.col("week") == "2025-01-13")
     assert re.search(r"PartitionFilters: .*2025-01-13", explain(week, "formatted"))
+    touched = table.store.read(table.VIEWINGS, in_weeks("week", week))
+    assert re.search(r"PartitionFilters: .*unix_date\(week.*20101", explain(touched, "formatted"))
+
+
+def test_a_small_file_of_long_titles_is_measured_and_not_broadcast(spark, tmp_path, explain):
+    movies = [(f"M{number}", "long " * 20_000, "Drama", "90", 2020) for number in range(200)]
+    data_dir = write_tables(tmp_path, {"movies": movies})
+    assert (tmp_path / "movies.parquet" / "0.parquet").stat().st_size < 100_000
+    with configured(spark, {settings.BROADCAST_BYTES: 10**7}):
+        plan = explain(mart_queries.mart_watch_summary(spark, data_dir))
+    assert "SortMergeJoin [movie_id" in plan
