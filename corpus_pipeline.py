@@ -4,9 +4,12 @@ Every stage is written to the shared folder and read again by the next, so each
 rows and a lost executor never sends the work back to an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm import content_sort, mixing, pieces, queries, simhash, toxicity
+from playtally.session import build_session
 from playtally.sources.workspace import new_folder
 
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder for the tokens, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
