@@ -25,11 +25,17 @@ class Network(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def random(cls, inputs: int, hidden: int, random: np.random.Generator) -> "Network":
-        """Small random weights."""
+    def random(cls, inputs: int, hidden: int, span: int, random: np.random.Generator) -> "Network":
+        """Small random weights, for inputs whose last one marks the words.
+
+        The update gates start with memories from one word up to ``span`` (Tallec and Ollivier,
+        2018), so that the network can weigh words that lie far apart together from the outset.
+        """
         shapes = (2, 3 * hidden, inputs), (2, 3 * hidden, hidden), (2, 2, hidden)
         weights = (random.normal(0, shape[-1] ** -0.5, shape).astype("f4") for shape in shapes)
-        return cls(*weights, np.zeros(1, "f4"))
+        net = cls(*weights, np.zeros(1, "f4"))
+        net.entering[:, :hidden, -1] = -np.linspace(0, np.log(span), hidden)
+        return net
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

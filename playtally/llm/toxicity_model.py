@@ -33,7 +33,7 @@ class Training:
     window_words: int = 128
     stride_words: int = 112
     hidden: int = 12
-    steps: int = 280
+    steps: int = 200
     documents_per_step: int = 32
     network_rate: float = 0.03
     embedding_rate: float = 1.0
@@ -62,7 +62,7 @@ class ToxicityModel:
         """
         random = np.random.default_rng(training.seed)
         embeddings = np.zeros((2, EMBEDDING_ROWS, EMBEDDING_WIDTH), "f4")
-        network = Network.random(INPUT_WIDTH, training.hidden, random)
+        network = Network.random(INPUT_WIDTH, training.hidden, training.window_words, random)
         model = cls(training, Lexicon(*embeddings, np.zeros(2**BUCKET_BITS, "f4")), network)
         words = Words.of(texts)
         has_words = np.diff(words.offsets) > 0
