@@ -2,6 +2,7 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Every operator reads whole texts and
 says in its docstring what becomes of nulls, empty texts, repeated rows and further columns.
+Those that find duplicates compare raw bytes; the others read bytes that are not UTF-8 as U+FFFD.
 """
 
 import sys

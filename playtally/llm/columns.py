@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def readable_text(name: str = "text") -> Column:
+    """Like ``text_or_empty``, with U+FFFD for bytes that are not UTF-8 and would stop a task."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The frame's columns without those that Spark would confuse with ``names``."""
     taken = {name.lower() for name in names}

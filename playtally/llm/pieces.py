@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import with_computed
-from playtally.llm.columns import text_or_empty
+from playtally.llm.columns import readable_text
 from playtally.llm.piece_model import WORD_MARK, PieceModel
 from playtally.llm.viterbi import Segmenter
 from playtally.sources import files
@@ -38,7 +38,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     through. Other columns are kept, unless they bear a result's name.
     """
     fields = "token_ids array<int>, n_tokens int, lossless boolean"
-    return with_computed(docs, text_or_empty(), Codec(model).encode_checked, fields)
+    return with_computed(docs, readable_text(), Codec(model).encode_checked, fields)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

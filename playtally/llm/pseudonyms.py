@@ -74,7 +74,8 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
-    return with_computed(docs, F.col("text").cast("string"), partial(_rewrite_all, cipher), FIELDS)
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return with_computed(docs, text, partial(_rewrite_all, cipher), FIELDS)
 
 
 def _rewrite_all(cipher: Feistel, texts: pa.Array) -> tuple:

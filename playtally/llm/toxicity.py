@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import with_computed
-from playtally.llm.columns import bounded_sample, packed, text_or_empty
+from playtally.llm.columns import bounded_sample, packed, readable_text
 from playtally.llm.toxicity_model import ToxicityModel, Training
 from playtally.operators.frames import union_all
 from playtally.sources.workspace import materialize
@@ -40,7 +40,7 @@ def train_toxicity(
         for label, quota in enumerate(quotas)
     )
     examples = materialize(
-        docs.select("doc_id", text_or_empty().alias("text"))
+        docs.select("doc_id", readable_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .where(F.octet_length("text") <= max_bytes)
         .groupBy("text")
@@ -63,10 +63,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scores 0. Each row stands alone, so repeated rows and null ids pass through. Other columns are
     kept, unless they bear a result's name, and never affect the score.
     """
-    return with_computed(docs, text_or_empty(), model.score, FIELDS)
+    return with_computed(docs, readable_text(), model.score, FIELDS)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns unchanged."""
-    scored = with_computed(packed(docs), text_or_empty("row.text"), model.score, FIELDS)
+    scored = with_computed(packed(docs), readable_text("row.text"), model.score, FIELDS)
     return scored.where(F.col("score") < threshold).select("row.*")

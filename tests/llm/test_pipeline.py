@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtally.llm import pieces, queries, toxicity
+from playtally.llm.pseudonyms import pseudonymise
 from playtally.llm.simhash import fingerprint
 from playtally.llm.toxicity_model import Training
 from tests.helpers import assert_rows, sample_dir, tuples
@@ -72,5 +73,21 @@ def test_every_stage_takes_odd_rows(spark, odd_docs, tmp_path):
     assert encoded.where("lossless").count() == 13
 
 
+def test_every_stage_takes_broken_bytes_and_columns_of_any_type(spark, no_docs, tmp_path):
+    # The text is deliberately corrupted for the test: byte FF is never part of UTF-8.
+    docs = spark.range(1).selectExpr(
+        "7 AS doc_id",
+        "CAST(X'6162FF2063' AS STRING) AS text",
+        "'web' AS source",
+        "TIMESTAMP '2025-11-02 01:30:00' AS crawled",
+        "map('k', array(1.5)) AS extras",
+        "named_struct('row', NULL) AS nested",
+    )
+    data_dir, others = data_folder(no_docs, [], tmp_path), docs.drop("text").collect()
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, data_dir).select(docs.drop("text").columns).collect() == others
+    assert pseudonymise(docs, b"key").first()["text"] == "ab\ufffd c"
+
+
 def test_an_empty_corpus_gives_no_rows(spark, no_docs, tmp_path):
     assert tuples(corpus_pipeline.run(spark, data_folder(no_docs, [], tmp_path))) == []
