@@ -36,7 +36,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) ->
     end excluded. The secret itself is not repeated: ``value_sha256`` links its occurrences. Odd
     rows are treated as in ``find_candidates``.
     """
-    judged = judge_candidates(find_candidates(docs), model)
+    # Storing the few candidates lets one Python worker per task serve both steps in turn.
+    judged = judge_candidates(materialize(find_candidates(docs)), model)
     digest = F.sha2("value", 256).alias("value_sha256")
     return judged.where(F.col("probability") >= threshold).select(
         "doc_id", "path", "kind", "start", "end", digest, "probability"
