@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import Batches, slices, split_words, with_computed
-from playtally.llm.columns import bounded_sample, text_or_empty
+from playtally.llm.columns import bounded_sample, readable_text
 from playtally.llm.secret_features import DICTIONARY_LENGTHS, list_candidates, measure
 from playtally.sources.workspace import materialize
 
@@ -53,7 +53,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     listed = with_computed(
         docs.select("doc_id", "path", "text"),
-        text_or_empty(),
+        readable_text(),
         lambda texts: [list_candidates(texts)],
         f"candidates array<struct<{CANDIDATE}>>",
     )
@@ -98,7 +98,7 @@ def train_secret_model(
 
 def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
     """The ``size`` most frequent words of 3 to 12 letters, counted over all whole texts."""
-    counts = docs.select(text_or_empty()).mapInArrow(_count_words, "word string, count long")
+    counts = docs.select(readable_text()).mapInArrow(_count_words, "word string, count long")
     return frozenset(_commonest(counts.groupBy("word").agg(F.sum("count").alias("count")), size))
 
 
@@ -125,11 +125,11 @@ def _context() -> Column:
     """A candidate's kind, the words of its path and its neighbours, each marked as such."""
 
     def words(name: str) -> Column:
-        found = F.regexp_extract_all(F.lower(text_or_empty(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
+        found = F.regexp_extract_all(F.lower(readable_text(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
 
     return F.concat(
-        F.array(F.concat(F.lit("kind:"), text_or_empty("kind"))),
+        F.array(F.concat(F.lit("kind:"), readable_text("kind"))),
         words("path"),
         F.slice(F.reverse(words("before")), 1, NEIGHBOURS),
         F.slice(words("after"), 1, NEIGHBOURS),
@@ -149,6 +149,6 @@ def _with_features(
         ]
         return [features]
 
-    evidence = F.struct(text_or_empty("value"), _context())
+    evidence = F.struct(readable_text("value"), _context())
     described = with_computed(candidates, evidence, describe, "features array<double>")
     return described.withColumn("features", array_to_vector("features"))
