@@ -12,7 +12,7 @@ from playtally.plans.cleaning import clean
 from playtally.plans.marts import build_marts
 from playtally.plans.quality import row_counts
 from playtally.schemas import FEEDS, Inputs, Marts, ddl
-from playtally.sources.csv_files import DELIVERED, CsvFormat, read_csv_inputs
+from playtally.sources.csv_files import DELIVERED, CsvFormat, input_path, read_csv
 from playtally.sources.marts import read_marts, write_marts
 from playtally.sources.workspace import materialize, scratch_folder
 
@@ -29,9 +29,9 @@ def run_etl(
     Tenure is measured up to ``as_of``, by default now. Returns the rows of each input and of each
     mart as found in storage. Faulty input stops the job before the stored marts are touched.
     """
-    delivered = read_csv_inputs(spark, source, layout)
     with scratch_folder(spark) as staging:
-        raw = _parse_once(delivered, staging)
+        loads = (partial(_parse_once, spark, source, name, layout, staging) for name in FEEDS)
+        raw = Inputs(*run_together(spark, loads))
         marts = refresh_marts(raw, target, as_of or datetime.now())
         counts = union_all(
             row_counts(tables._asdict()).select(F.lit(stage).alias("stage"), "*")
@@ -46,13 +46,10 @@ def refresh_marts(raw: Inputs, target: str, as_of: datetime) -> Marts:
     return read_marts(raw.watch_logs.sparkSession, target)
 
 
-def _parse_once(delivered: Inputs, folder: str) -> Inputs:
-    """Stage the typed inputs as Parquet: every value is checked, and later scans skip columns."""
-    spark = delivered.watch_logs.sparkSession
-    tables = delivered._asdict()
-    run_together(
-        spark, (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
-    )
-    return Inputs(
-        *(spark.read.schema(ddl(FEEDS[name])).parquet(f"{folder}/{name}") for name in tables)
-    )
+def _parse_once(
+    spark: SparkSession, source: str, name: str, layout: CsvFormat, staging: str
+) -> DataFrame:
+    """Stage a typed input as Parquet: every value is checked, and later scans skip columns."""
+    delivered = read_csv(spark, input_path(spark, source, name), FEEDS[name], layout)
+    delivered.rows.write.parquet(f"{staging}/{name}")
+    return spark.read.schema(ddl(FEEDS[name])).parquet(f"{staging}/{name}")

@@ -44,3 +44,10 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     hot = [entry["item"] for entry in frequent[key] if entry["count"] > limit] if frequent else []
     logger.info("%d values of %s have more than %d rows", len(hot), key, limit)
     return hot
+
+
+def hot_among(counts: DataFrame) -> list:
+    """The same as :func:`hot_keys`, from rows of a key and its exact count."""
+    counts = counts.toDF("key", "rows")
+    hot = counts.where(F.col("rows") > settings.hot_key_rows(counts.sparkSession))
+    return [row.key for row in hot.orderBy(F.desc("rows"), "key").take(MOST_HOT_KEYS)]

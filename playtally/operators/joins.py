@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 # What a field takes in a broadcast row, apart from the characters of its text.
 FIELD_BYTES = 16
+SIZE_METRIC = "lookup_bytes"
 # Several salts to each shuffle partition even out the luck of the hash.
 SALTS_PER_PARTITION = 4
 
@@ -28,9 +29,13 @@ class Weighed(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Weighed":
-        """Store and measure the rows. Neither file sizes nor Spark's estimates are trusted."""
-        stored = materialize(rows)
-        return cls(stored, fits_broadcast(stored))
+        """Measure the rows while storing them. File sizes and estimates are not trusted."""
+        observed = rows.observe(SIZE_METRIC, sum_or_zero(_row_bytes(rows)))
+        stored = materialize(observed)
+        # Read from the query itself: a listener's event can be dropped on a busy cluster.
+        metric = observed._jdf.queryExecution().observedMetrics().get(SIZE_METRIC)
+        size = metric.get().getLong(0) if metric.isDefined() else measured_bytes(stored)
+        return cls(stored, _within_limit(stored, size))
 
     @property
     def lookup(self) -> DataFrame:
@@ -59,7 +64,11 @@ def restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured in one pass, stay within the broadcast limit."""
-    size, limit = measured_bytes(rows), settings.broadcast_bytes(rows.sparkSession)
+    return _within_limit(rows, measured_bytes(rows))
+
+
+def _within_limit(rows: DataFrame, size: int) -> bool:
+    limit = settings.broadcast_bytes(rows.sparkSession)
     logger.info("lookup of %s takes %d bytes; the broadcast limit is %d", rows.columns, size, limit)
     return size <= limit
 
@@ -122,13 +131,12 @@ def sparse_left_join(facts: DataFrame, dimension: Weighed, key: str) -> DataFram
     return shuffled(candidates).unionByName(others, allowMissingColumns=True)
 
 
-def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+def left_join_many(one: DataFrame, many: DataFrame, key: str, hot: list) -> DataFrame:
     """Left-join rows that have a unique, non-null key to a table that may repeat a key endlessly.
 
-    Adaptive execution cannot split the right side of a left join. The rows of its hot keys
+    Adaptive execution cannot split the right side of a left join. The rows of its ``hot`` keys
     therefore stay where they are, and the few matching left rows, one per hot key, go to them.
     """
-    hot = hot_keys(many, key)
     if not hot:
         return one.join(many, key, "left")
     one = materialize(one)

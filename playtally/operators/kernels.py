@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +45,19 @@ def sum_tile_rows(batches: Batches, width: int, least: int) -> Batches:
 
     The batches are those of :func:`multiply_tiles`, sorted by ``first`` and ``column_block``.
     """
-    for (first, column_block), parts in _grouped(batches, "first", "column_block"):
-        row = np.zeros(width, np.int64)
-        for part in parts:
-            counts = part["counts"].flatten().to_numpy().astype(np.int64)
-            np.add.at(row, part["slots"].flatten().to_numpy(), counts)
-        slots = np.flatnonzero(row >= least)
-        cells = [np.full(len(slots), first), slots + column_block * width, row[slots]]
+
+    def survivors() -> Iterator[tuple]:
+        for (first, column_block), parts in _grouped(batches, "first", "column_block"):
+            row = np.zeros(width, np.int64)
+            for part in parts:
+                counts = part["counts"].flatten().to_numpy().astype(np.int64)
+                np.add.at(row, part["slots"].flatten().to_numpy(), counts)
+            slots = np.flatnonzero(row >= least)
+            yield np.full(len(slots), first), slots + column_block * width, row[slots]
+
+    rows = survivors()
+    while some := list(islice(rows, CELLS_PER_STEP // (width + 1) + 1)):
+        cells = [np.concatenate(column) for column in zip(*some)]
         yield pa.record_batch(cells, names=["first", "second", "shared"])
 
 

@@ -22,6 +22,7 @@ from playtally.functions.times import (
     week_start,
 )
 from playtally.functions.viewing import ENGAGEMENT_LEVELS, completion, engagement_level
+from playtally.operators.frequent import hot_among
 from playtally.operators.joins import (
     Weighed,
     left_join_many,
@@ -134,8 +135,10 @@ def user_engagement(
     inputs: Inputs, as_of: datetime, levels: Mapping[str, float] = ENGAGEMENT_LEVELS
 ) -> DataFrame:
     """Each viewer's totals, profile, tenure, minutes per day and engagement level."""
-    totals = user_totals(inputs.watch_logs, inputs.movies)
-    return with_engagement(totals, inputs.users, as_of, levels).select(*MARTS["user_engagement"])
+    logs, movies, users = inputs
+    steps = partial(user_totals, logs, movies), partial(Weighed.of, repeated_profiles(users))
+    totals, repeated = run_together(logs.sparkSession, steps)
+    return with_engagement(totals, users, as_of, levels, repeated).select(*MARTS["user_engagement"])
 
 
 def user_totals(viewings: DataFrame, movies: DataFrame, *movie_columns: str) -> DataFrame:
@@ -174,7 +177,7 @@ def with_engagement(
     )
     daily_rate = ratio(F.col("watch_time"), F.col("days_since_signup"))
     return (
-        left_join_many(weighted, users, "user_id")
+        left_join_many(weighted, users, "user_id", hot_among(repeated.rows))
         .withColumn("days_since_signup", elapsed_days(F.col("signup_date"), moment(as_of)))
         .withColumn("avg_daily_watch", F.coalesce(daily_rate, F.lit(0.0)))
         .withColumn("engagement_level", engagement_level(F.col("avg_daily_watch"), levels))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally import settings
 from playtally.operators import kernels, voting
-from playtally.operators.frequent import hot_keys
+from playtally.operators.frequent import hot_among, hot_keys
 from playtally.operators.graphs import connected_components, pagerank
 from playtally.operators.joins import (
     Weighed,
@@ -193,8 +193,9 @@ def test_hot_keys_are_found_and_joined_like_any_other(spark):
     keys = ["hot"] * 50 + ["unwanted"] * 30 + [None] * 30 + ["cold"] * 2
     many = frame(spark, enumerate(keys), {"n": "int", "key": "string"})
     one = frame(spark, [("hot", 1), ("cold", 2), ("alone", 3)], {"key": "string", "m": "int"})
-    assert hot_keys(many, "key") == ["hot", "unwanted"]
-    assert_rows(left_join_many(one, many, "key"), tuples(one.join(many, "key", "left")))
+    hot = hot_keys(many, "key")
+    assert hot == hot_among(many.dropna().groupBy("key").count()) == ["hot", "unwanted"]
+    assert_rows(left_join_many(one, many, "key", hot), tuples(one.join(many, "key", "left")))
 
 
 def test_long_texts_count_against_the_broadcast_limit(spark):
