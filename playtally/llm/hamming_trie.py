@@ -44,11 +44,14 @@ def spanning_links(fingerprints: DataFrame, budget: int, pair_rows: int) -> Data
         F.when(F.col("swapped"), turned).otherwise(plain).alias("code"),
         F.lit(0).cast("long").alias("differing"),
     )
-    fitting = []
+    fitting, total, pair_rows = [], fingerprints.count(), max(pair_rows, 2)
     for depth in range(LEVELS_PER_STEP, BITS + 1, LEVELS_PER_STEP):
         members = _descend(members, depth, budget // 2 if depth <= HALF else budget)
+        if 2 * total >> depth > pair_rows:
+            # Even an average pair is too large here, so all go on without being counted.
+            continue
         sizes = members.groupBy(PAIR).count()
-        crowded = weighed_lookup(sizes.where(F.col("count") > max(pair_rows, 2)).select(PAIR))
+        crowded = weighed_lookup(sizes.where(F.col("count") > pair_rows).select(PAIR))
         if crowded.isEmpty():
             fitting.append(members)
             break

@@ -160,7 +160,10 @@ class MultiIndex:
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
     def _in_cells(self, rows: DataFrame, radii: list[int]) -> DataFrame:
-        """Each row once per cell that lies, in each table, within that table's radius of it."""
+        """Each row once per cell that lies, in each table, within that table's radius of it.
+
+        The steps from a cell to those in reach are broadcast; there is at most one per cell.
+        """
         flips = np.arange(2**self.cell_bits)
         reach = [
             (table, int(flip))

@@ -54,7 +54,9 @@ def test_fingerprints_follow_their_definition(row):
     assert fingerprint((text or "").encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("budget", "pair_rows"), [(0, 1000), (3, 1000), (4, 1000), (3, 12)])
+@pytest.mark.parametrize(
+    ("budget", "pair_rows"), [(0, 1000), (3, 1000), (4, 1000), (3, 12), (1, 5)]
+)
 def test_the_trie_connects_what_all_pairs_would(spark, budget, pair_rows):
     values = clustered_fingerprints()
     rows = table(spark, [(value,) for value in values], "fingerprint long")
