@@ -26,6 +26,8 @@ from playtally.sources.workspace import materialize
 BLOCK_ITEMS = 4096
 # As many as have a bit in one integer.
 MOST_GIANTS = 31
+GIANT_ITEMS = 500
+ITEMS_PER_SHARE = 16
 TILE_ROWS = "first long, column_block long, slots array<int>, counts array<int>"
 CELLS = "first long, second long, shared long"
 
@@ -136,19 +138,30 @@ def frequent_triples(holdings: DataFrame, pairs: DataFrame, min_shared: int) ->
     onward = weighed_lookup(
         pairs.groupBy("item").agg(F.collect_list(F.when(rarer, F.col("partner"))).alias("onward"))
     )
-    paths = (
+    baskets = (
         holdings.join(onward, "item", "semi")
         .groupBy("member")
-        .agg(F.collect_set("item").alias("open"))
+        .agg(F.sort_array(F.collect_set("item")).alias("open"))
     )
+    # A giant's paths are shared among tasks, each of which begins with some of its items.
+    is_giant = F.size("open") > GIANT_ITEMS
+    shares = F.sequence(F.lit(1), F.size("open"), F.lit(ITEMS_PER_SHARE))
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_out = (
+        baskets.where(is_giant)
+        .withColumn("share", F.explode(shares))
+        .repartition(tasks, "member", "share")
+        .select("open", F.slice("open", "share", ITEMS_PER_SHARE).alias("next"))
+    )
+    paths = baskets.where(~is_giant).select("open", F.col("open").alias("next")).union(shared_out)
     chosen: list[str] = []
     for step in ("first", "second"):
         paths = (
             paths.where(F.size("open") > 1)
-            .withColumn("item", F.explode("open"))
+            .withColumn("item", F.explode("next"))
             .join(onward, "item")
             .withColumn("open", F.array_intersect("open", "onward"))
-            .select(*chosen, F.col("item").alias(step), "open")
+            .select(*chosen, F.col("item").alias(step), "open", F.col("open").alias("next"))
         )
         chosen.append(step)
     return (

@@ -70,7 +70,9 @@ def test_overlaps_are_exact(spark, memberships, monkeypatch, block_items, hot_ro
         assert_rows(item_overlaps(rows, 3, block_items), expected)
 
 
-def test_frequent_triples_are_exact(spark, memberships):
+@pytest.mark.parametrize("giant_items", [500, 10])
+def test_frequent_triples_are_exact(spark, memberships, monkeypatch, giant_items):
+    monkeypatch.setattr("playtally.operators.overlaps.GIANT_ITEMS", giant_items)
     shared = Counter(items for basket in baskets(memberships) for items in combinations(basket, 3))
     expected = [(list(items), n) for items, n in shared.items() if n >= 4]
 
