@@ -19,7 +19,7 @@ from playtally.operators.frames import union_all
 from playtally.operators.joins import restricted, weighed_lookup
 from playtally.plans import marts
 from playtally.plans.catalogue import changed_titles
-from playtally.plans.cleaning import clean, clean_watch_logs
+from playtally.plans.cleaning import clean, clean_movies
 from playtally.plans.profiles import latest_changes
 from playtally.schemas import FEEDS, Inputs
 from playtally.sources.csv_lines import parse_feed, validate_files
@@ -93,22 +93,24 @@ class Warehouse(MaintainedTable):
             return commit.read(TABLES[feed])
 
         added = Inputs(*run_together(self.store.spark, (partial(append, feed) for feed in FEEDS)))
-        stored = self._inputs()
-        before, after = clean(stored), clean(Inputs(*map(union_all, zip(stored, added))))
-        before, after = (side._replace(movies=materialize(side.movies)) for side in (before, after))
-
+        stored, new = clean(self._inputs()), clean(added)
+        stored = stored._replace(movies=materialize(stored.movies))
+        catalogue = materialize(clean_movies(self.table("movies").union(added.movies)))
         touched = (
-            clean_watch_logs(added.watch_logs),
-            restricted(before.watch_logs, changed_titles(before.movies, after.movies)),
-            restricted(before.watch_logs, added.users.select("user_id")),
+            new.watch_logs,
+            restricted(stored.watch_logs, changed_titles(stored.movies, catalogue)),
+            restricted(stored.watch_logs, new.users.select("user_id")),
         )
         pairs = materialize(union_all(touched).select("user_id", "movie_id").distinct())
+
+        # From here on, only the rows of the touched users are read.
         users = weighed_lookup(pairs.select("user_id").distinct())
-        before, after = _of_users(before, users), _of_users(after, users)
+        before = Inputs(*map(materialize, _of_users(stored, users)))
+        logs, profiles = before.watch_logs.union(new.watch_logs), before.users.union(new.users)
+        after = Inputs(logs, catalogue, profiles)
+        viewings = restricted(logs, pairs)
         rewritten = {
-            "watch_summary": marts.watch_summary(
-                after._replace(watch_logs=restricted(after.watch_logs, pairs))
-            ),
+            "watch_summary": marts.watch_summary(after._replace(watch_logs=viewings)),
             "user_engagement": marts.user_engagement(after, self.as_of),
         }
         self._write(commit, rewritten | self._corrected_aggregates({-1: before, 1: after}))

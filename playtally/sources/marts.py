@@ -27,7 +27,7 @@ def write_marts(marts: Marts, target: str) -> None:
 
 
 def read_marts(spark: SparkSession, target: str) -> Marts:
-    """The five marts as they are now. Fails if one is missing."""
+    """The five marts of one and the same commit, the newest. Fails if one is missing."""
     store = Store(spark, target)
     while True:
         newest = store.latest()

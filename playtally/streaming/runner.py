@@ -27,8 +27,6 @@ def follow(
     of the stream is kept in RocksDB, off the heap, unless the session names a provider.
     """
     table.compact_after = compact_after or table.compact_after
-    if stream.sparkSession.conf.get(STATE_PROVIDER, None) is None:
-        stream.sparkSession.conf.set(STATE_PROVIDER, ON_DISK_STATE)
 
     def load(batch: DataFrame, number: int) -> None:
         if not table.load(batch, f"batch-{number}"):
@@ -36,4 +34,12 @@ def follow(
             batch.write.format("noop").mode("append").save()
 
     writer = table.from_stream(stream).writeStream.outputMode("update").foreachBatch(load)
-    return start(writer, table.store.path, every)
+    options = stream.sparkSession.conf
+    if options.get(STATE_PROVIDER, None):
+        return start(writer, table.store.path, every)
+    # A query keeps the settings with which it was started.
+    options.set(STATE_PROVIDER, ON_DISK_STATE)
+    try:
+        return start(writer, table.store.path, every)
+    finally:
+        options.unset(STATE_PROVIDER)

@@ -82,3 +82,15 @@ def test_every_maintained_table_can_follow_a_stream(awkward_dir, tmp_path, table
 def test_the_watch_summary_can_be_streamed(awkward_dir, tmp_path):
     run("stream-summary", "--data", awkward_dir, "--target", tmp_path)
     assert list(tmp_path.glob("watch_summary/*.parquet"))
+
+
+def test_a_warehouse_is_loaded_erased_and_reported_on(awkward_dir, tmp_path, capsys):
+    place = ("--data", awkward_dir, "--target", tmp_path / "warehouse")
+    run("load", "warehouse", *place, "--load-id", "monday")
+    with pytest.raises(ValueError, match="compact it before publishing"):
+        run("publish", "--marts", tmp_path / "warehouse")
+    capsys.readouterr()
+    run("erase", *place)
+    assert f"{tmp_path}/warehouse/users/commit=00000001" in capsys.readouterr().out
+    run("report", "--marts", tmp_path / "warehouse", "--target", tmp_path / "report.json")
+    assert json.loads((tmp_path / "report.json").read_text())["content_stats"]["top_content"]

@@ -7,7 +7,7 @@ import pytest
 from playtally.sources import files
 from playtally.sources.store import Store, Table
 from playtally.sources.workspace import materialize, new_folder, scratch_folder, shared_folder
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, sample_dir
 
 SCHEMA = {"id": "string", "value": "int"}
 PLAIN = Table("plain", SCHEMA)
@@ -88,3 +88,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(shared)
     assert new_folder(spark, "job") != new_folder(spark, "job")
     assert materialize(spark.range(3)).count() == 3
+
+
+def test_a_stop_while_writing_leaves_the_earlier_report(spark, tmp_path, monkeypatch):
+    report, write_text = tmp_path / "the report.json", files.write_text
+
+    def write_half(spark, path, text):
+        write_text(spark, path, text[:3])
+        raise OSError("power cut")
+
+    files.replace_text(spark, str(report), "earlier")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_text", write_half)
+        files.replace_text(spark, str(report), "later")
+    assert report.read_text() == "earlier"
+    files.replace_text(spark, str(report), "later")
+    assert files.read_bytes(spark, str(report)) == b"later"
+
+
+def test_an_unset_sample_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TEST_DATA_DIR", raising=False)
+    with pytest.raises(RuntimeError, match="set TEST_DATA_DIR"):
+        sample_dir("sf0.001")
