@@ -14,7 +14,7 @@ from playtally.llm.columns import columns_except
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 8 * 1024**2
+SLICE_BYTES = 4 * 1024**2
 
 
 def with_computed(
