@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import text_or_empty
+from playtally.operators.frames import union_all
 from playtally.operators.joins import salted_join, weighed_lookup
 from playtally.sources.workspace import materialize
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# The item that marks a blocked example. Tokens hold a colon, so none can equal it.
+# The item that marks a blocked example. Traits are named in hexadecimal, so none can equal it.
 BLOCKED = "blocked"
 MINED_RULES = "items array<string>, key string, support double, confidence double"
 
@@ -73,9 +74,9 @@ def mine_rules(
     ``min_support`` share of all examples and a ``min_confidence`` share of those it matches. A rule
     that only narrows another is pruned. ``key`` is the rarest item, under which it is indexed.
 
-    FP-growth lists every subset of a frequent basket, so an example proposes combinations of its
-    ``basket_tokens`` most telling tokens only. Support and confidence are then counted on all
-    tokens of all examples. Rows without a label are left out, and repeated rows count again.
+    Every such rule is found, however long the URLs. ``basket_tokens`` bounds the baskets that
+    FP-growth is given and never changes the result. Rows without a label are left out, and
+    repeated rows count again.
     """
     examples = materialize(
         labelled.where(F.col("blocked").isNotNull()).select(
@@ -88,21 +89,27 @@ def mine_rules(
     needed = max(min_examples, ceil(min_support * total), 1)
     counts = F.count("*").alias("matched"), F.count_if("blocked").alias("hits")
     postings = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    frequent = weighed_lookup(postings.groupBy("token").agg(*counts).where(F.col("hits") >= needed))
+    # Tokens that occur in just the same examples form one trait, which is mined once for them all.
+    # Its name begins with its count, so the rarest trait of a sorted set comes first.
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (1, 2))
+    trait = F.format_string("%012x%016x%016x", F.count("*"), *digests).alias("trait")
+    frequent = weighed_lookup(
+        postings.groupBy("token").agg(*counts, trait).where(F.col("hits") >= needed)
+    )
     if frequent.isEmpty():
         return labelled.sparkSession.createDataFrame([], MINED_RULES)
 
-    baskets = materialize(_baskets(postings.join(frequent, "token"), basket_tokens))
-    proposed = (
-        _confident_itemsets(baskets, needed, min_confidence, max_items)
-        .withColumn("token", F.explode("items"))
-        .join(frequent, "token")
-        .groupBy("items")
-        .agg(F.min(F.struct("matched", "token"))["token"].alias("key"))
-    )
     shares = {"support": F.col("hits") / total, "confidence": F.col("hits") / F.col("matched")}
+    sure = F.when(shares["confidence"] >= min_confidence, F.col("trait"))
+    condensed = materialize(
+        postings.join(frequent, "token")
+        .groupBy("example", "blocked")
+        .agg(F.collect_set("trait").alias("tokens"), F.collect_set(sure).alias("sure"))
+    )
+    baskets = materialize(_baskets(condensed, max(basket_tokens, max_items), max_items))
+    proposed = _confident_itemsets(baskets, needed, min_confidence, max_items)
     rules = materialize(
-        _matches(examples, proposed)
+        _matches(condensed, proposed.withColumn("key", F.array_min("items")))
         .groupBy("items", "key")
         .agg(*counts)
         .withColumns(shares)
@@ -112,7 +119,8 @@ def mine_rules(
     narrower = _matches(rules.select(F.col("items").alias("tokens")), rules).where(
         F.size("tokens") > F.size("items")
     )
-    return materialize(rules.join(narrower.select("tokens").toDF("items"), "items", "left_anti"))
+    widest = rules.join(narrower.select("tokens").toDF("items"), "items", "left_anti")
+    return materialize(_in_tokens(widest, frequent, max_items))
 
 
 def url_tokens(url: Column) -> Column:
@@ -142,12 +150,40 @@ def _longest_fit(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*map(if_fitting, longest_first), no_rule)
 
 
-def _baskets(postings: DataFrame, size: int) -> DataFrame:
-    """Each example's tokens with the highest share of blocked URLs, and its label as an item."""
-    telling = F.struct((F.col("hits") / F.col("matched")).alias("share"), "token")
-    tokens = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, size)["token"]
-    items = F.when(F.col("blocked"), F.array_append(tokens, BLOCKED)).otherwise(tokens)
-    return postings.groupBy("example", "blocked").agg(items.alias("items")).select("items")
+def _baskets(examples: DataFrame, size: int, max_items: int) -> DataFrame:
+    """Baskets of at most ``size`` traits and the label, in which no rule looks weaker than it is.
+
+    FP-growth lists every subset of a frequent basket, so a long example cannot enter whole. A
+    blocked one enters as its combinations of ``max_items``, which can only raise a rule's hits. An
+    allowed one enters with its commonest traits, which can only lower the misses. A ``sure`` trait
+    is a rule by itself, and goes alone because any combination would only narrow it.
+    """
+    alone = examples.select("blocked", F.explode(F.transform("sure", lambda one: F.array(one))))
+    commonest_first = F.sort_array(F.array_except("tokens", "sure"), asc=False)
+    unsure = examples.select("blocked", commonest_first.alias("rest"))
+    is_split = F.col("blocked") & (F.size("rest") > size)
+    whole = unsure.where(~is_split).select("blocked", F.slice("rest", 1, size))
+    split = unsure.where(is_split).withColumn("items", F.array().cast("array<string>"))
+    for _ in range(max_items):
+        split = split.select("*", F.posexplode("rest").alias("place", "next")).select(
+            "blocked",
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            F.array_append("items", F.col("next")).alias("items"),
+        )
+    parts = (part.toDF("blocked", "items") for part in (alone, whole, split.drop("rest")))
+    items = F.when(F.col("blocked"), F.array_append("items", BLOCKED)).otherwise(F.col("items"))
+    return union_all(parts).select(items.alias("items"))
+
+
+def _in_tokens(rules: DataFrame, frequent: DataFrame, max_items: int) -> DataFrame:
+    """Each rule over traits, once for every way to spell it with one token of each."""
+    names = [f"token_{place}" for place in range(max_items)]
+    for place, name in enumerate(names):
+        spellings = frequent.select("trait", F.struct("matched", "token").alias(name))
+        rules = rules.withColumn("trait", F.get("items", place)).join(spellings, "trait", "left")
+    chosen = F.array_compact(F.array(*names))
+    items, key = F.array_sort(chosen["token"]), F.array_min(chosen)["token"]
+    return rules.select(items.alias("items"), key.alias("key"), "support", "confidence")
 
 
 def _confident_itemsets(

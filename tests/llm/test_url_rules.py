@@ -32,16 +32,49 @@ def mined(spark):
     return mine_rules(with_clashing_columns(table(spark, examples, LABELLED)), min_support=0.01)
 
 
-def test_mined_rules_are_the_minimal_ones_that_brute_force_finds(mined):
-    examples, rules = labelled_urls(0, 400), {}
+def minimal_rules(examples: list[tuple[str, bool, set[str]]], needed: int) -> list[tuple]:
+    """Items, support and confidence of every rule that narrows no other, by trying them all."""
+    rules = {}
     for size in (1, 2, 3):
         for items in combinations(sorted(set().union(*(row[2] for row in examples))), size):
             labels = [blocked for _, blocked, tokens in examples if tokens.issuperset(items)]
-            is_strong = sum(labels) >= max(4, 0.9 * len(labels))
+            is_strong = sum(labels) >= needed and sum(labels) / len(labels) >= 0.9
             if is_strong and not any(set(rule) < set(items) for rule in rules):
-                rules[items] = sum(labels) / 400, sum(labels) / len(labels)
-    assert set(rules) == {("host:casino",), ("host:free", "path:pills")}
-    assert_rows(mined.drop("key"), [(list(items), *shares) for items, shares in rules.items()])
+                rules[items] = sum(labels) / len(examples), sum(labels) / len(labels)
+    return [(list(items), *shares) for items, shares in rules.items()]
+
+
+def with_path(words: list[str], blocked: bool) -> tuple[str, bool, set[str]]:
+    return f"file:///{'/'.join(words)}", blocked, {f"path:{word}" for word in words}
+
+
+def test_mined_rules_are_the_minimal_ones_that_brute_force_finds(mined):
+    rules = minimal_rules(labelled_urls(0, 400), 4)
+    assert [rule[0] for rule in rules] == [["host:casino"], ["host:free", "path:pills"]]
+    assert_rows(mined.drop("key"), rules)
+
+
+@pytest.mark.parametrize("basket_tokens", [3, 12])
+def test_no_rule_is_lost_in_urls_longer_than_a_basket(spark, basket_tokens):
+    draw, words, examples = random.Random(2), [f"w{number}" for number in range(24)], []
+    for _ in range(60):
+        path = draw.sample(words, draw.randint(2, 18))
+        blocked = {"w1", "w2", "w3"} <= set(path) or draw.random() < 0.3
+        examples.append(with_path(path + ["twin"] * ("w1" in path), blocked))
+    expected = minimal_rules(examples, 3)
+    assert ["path:twin", "path:w2", "path:w3"] in [rule[0] for rule in expected]
+    labelled = table(spark, [row[:2] for row in examples], LABELLED)
+    assert_rows(mine_rules(labelled, basket_tokens=basket_tokens).drop("key"), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_two_harmless_words_make_a_rule_among_many_more_telling_ones(spark):
+    filler = [f"w{number}" for number in range(500)]
+    examples = [with_path([*filler, "free", "pills"], True)] * 5
+    examples += [with_path([*filler, word], False) for word in ("free", "pills")]
+    examples += [with_path(["free"], False), with_path(["pills"], False)] * 20
+    rules = mine_rules(table(spark, [row[:2] for row in examples], LABELLED))
+    assert_rows(rules.select("items", "confidence"), [(["path:free", "path:pills"], 1.0)])
 
 
 @pytest.mark.usefixtures("as_if_large")
