@@ -2,7 +2,8 @@
 
 ``source_sizes`` measures the sources, ``named_weights`` or ``cycled_weights`` weighs them,
 ``repetition_rates`` turns weights into rates, and ``mix`` emits the documents. Only the table of
-sources is ever shuffled, so one huge source costs nothing extra. A null source is a source.
+sources is ever shuffled, so one huge source costs nothing extra, and no task holds all of it, so
+every host of a crawl may be a source of its own. A null source is a source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import sum_if
 from playtally.llm.columns import packed, text_or_empty, uniform
 from playtally.operators.joins import weighed_lookup
 from playtally.sources.workspace import materialize
@@ -36,8 +38,24 @@ def named_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> Da
 def cycled_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """The sources, ordered by code point with null last, taking each ``weight`` in turn."""
     _check_weights(weights)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(map(float, weights)))[place % len(weights)])
+    weight = F.lit(list(map(float, weights)))[F.col("place") % len(weights)]
+    numbered = _numbered(sources, F.asc_nulls_last("row.source"))
+    return numbered.withColumn("row", F.col("row").withField("weight", weight)).select("row.*")
+
+
+def _numbered(rows: DataFrame, order: Column) -> DataFrame:
+    """Each packed ``row`` with its ``place`` in the order, from 0.
+
+    Every range of the sort numbers its own rows. Only the ranges' sizes meet in one task and are
+    broadcast, and there is at most one for each shuffle partition.
+    """
+    ranges = materialize(
+        packed(rows).repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    )
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranges.groupBy("range").count().select("range", before.alias("offset"))
+    place = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranges.join(F.broadcast(offsets), "range").select("row", place.alias("place"))
 
 
 def _check_weights(weights: Sequence[float]) -> None:
@@ -52,26 +70,37 @@ def repetition_rates(sources: DataFrame, share: float = 1.0, max_rate: float = 3
     source's size; the excess goes to the others by weight, for as long as any has room. A source
     without size or weight has rate 0.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    # Sources fill up in this order. Supposing that all before one are full gives a target per unit
-    # of weight that is never too high, and is right for the first source that is not full.
-    order = Window.orderBy(F.asc_nulls_last(F.try_divide(size, weight)), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = F.try_divide(
-        share * F.sum(size).over(everywhere) - max_rate * F.zeroifnull(F.sum(size).over(before)),
-        F.sum(weight).over(everywhere) - F.zeroifnull(F.sum(weight).over(before)),
-    )
-    offered = weight * F.zeroifnull(F.max("level").over(everywhere))
+    sources, size = materialize(sources), F.col("source_size")
+    offered = F.col("weight") * _level(sources, float(share), float(max_rate))
     is_full = (size > 0) & (F.col("target") >= max_rate * size)
     rate = F.when(is_full, float(max_rate)).otherwise(F.zeroifnull(F.try_divide("target", size)))
-    return (
-        sources.withColumn("level", F.when(weight > 0, level))
-        .withColumn("target", F.least(offered, float(max_rate) * size))
-        .select("source", "source_size", "weight", "target", rate.alias("rate"))
+    target = F.when(F.col("weight") > 0, F.least(offered, float(max_rate) * size)).otherwise(0.0)
+    return sources.withColumn("target", target).select(
+        "source", "source_size", "weight", "target", rate.alias("rate")
     )
 
 
+def _level(sources: DataFrame, share: float, max_rate: float) -> float:
+    """The target per unit of weight of the sources that have room; infinite if none has.
+
+    Each pass is one sum over the sources, which deals out anew what the full ones cannot take.
+    The level only rises, and it is final once a pass fills no further source.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    level, open_before = 0.0, None
+    while True:
+        has_room = (weight > 0) & (weight * level < max_rate * size)
+        taken = max_rate * sum_if((weight > 0) & ~has_room, size)
+        still_open, open_weight, spare = sources.agg(
+            F.count_if(has_room), sum_if(has_room, weight), share * F.sum(size) - taken
+        ).first()
+        if not still_open:
+            return float("inf")
+        if still_open == open_before:
+            return level
+        level, open_before = max(level, spare / open_weight), still_open
+
+
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Each row floor(rate) times, and once more with a chance of its source's fractional rate.
 

@@ -50,6 +50,17 @@ def test_targets_equal_those_of_repeated_resharing(spark, seed):
     assert_rows(targets, reshared(sizes, weights, 3.0).items())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_sources_are_weighed_in_turn_across_tasks(spark):
+    draw = random.Random(5)
+    names = [*sorted(f"{draw.choice('aZé😀')}{number}" for number in range(5000)), None]
+    sizes = {name: int(10 ** draw.uniform(0, 6)) for name in names}
+    weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}
+    sources = table(spark, sizes.items(), "source string, source_size long").repartition(7)
+    rates = mixing.repetition_rates(mixing.cycled_weights(sources, (5, 2, 1)))
+    assert_rows(rates.select("source", "target"), reshared(sizes, weights, 3.0).items())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_are_the_whole_rate_plus_a_repeatable_draw(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "IF(id < 6000, 'hot', NULL) AS source")
