@@ -6,6 +6,7 @@ different values different ones, with no lookup table and no shuffle.
 """
 
 import re
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -20,25 +21,51 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-MONTH_NAME = "|".join(MONTHS)
-# How dates are read, and how each form is written again.
+MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(MONTHS, start=1)}
+FULL_MONTH, SHORT_MONTH = (
+    "|".join([*names, *map(str.upper, names)]) for names in (MONTHS, MONTH_NUMBERS)
+)
+# How dates are read, and how each form is written again. The first valid reading counts.
 DATE_FORMS = {
     r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)": "{year}-{month:02}-{day:02}",
     r"(?P<year>\d{4})/(?P<month>\d\d)/(?P<day>\d\d)": "{year}/{month:02}/{day:02}",
     r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})": "{month:02}/{day:02}/{year}",
+    r"(?P<day>\d\d)/(?P<month>\d\d?)/(?P<year>\d{4})": "{day:02}/{month:02}/{year}",
+    r"(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})": "{month:02}-{day:02}-{year}",
+    r"(?P<day>\d\d)-(?P<month>\d\d)-(?P<year>\d{4})": "{day:02}-{month:02}-{year}",
     r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})": "{day:02}.{month:02}.{year}",
-    rf"(?P<month>{MONTH_NAME}) (?P<day>\d\d?), (?P<year>\d{{4}})": "{name} {day}, {year}",
-    rf"(?P<day>\d\d?) (?P<month>{MONTH_NAME}) (?P<year>\d{{4}})": "{day} {name} {year}",
+    rf"(?P<month>{FULL_MONTH}) (?P<day>\d\d?), (?P<year>\d{{4}})": "{name} {day}, {year}",
+    rf"(?P<month>{SHORT_MONTH}) (?P<day>\d\d?), (?P<year>\d{{4}})": "{name:.3} {day}, {year}",
+    rf"(?P<day>\d\d?) (?P<month>{FULL_MONTH}) (?P<year>\d{{4}})": "{day} {name} {year}",
+    rf"(?P<day>\d\d?) (?P<month>{SHORT_MONTH}) (?P<year>\d{{4}})": "{day} {name:.3} {year}",
+}
+SHORTEST_IBAN = 15
+# The countries whose IBANs end in a full group of four, by length. Only that length tells the last
+# group from a word after it, such as EUR or BIC.
+IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
 }
+FULL_GROUPS = "|".join(
+    rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+ANY_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 # The parts of a US social security number that are ever issued.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 SHAPES = {
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)",
+    "iban": f"{FULL_GROUPS}|{ANY_IBAN}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14}",
+    "phone": (
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"|\+\d(?:[ ()-]{0,2}\d){7,14}"
+    ),
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": re.sub(r"\?P<\w+>", "?:", "|".join(DATE_FORMS)),
 }
@@ -134,7 +161,7 @@ def _iban_check(country: str, account: str) -> str:
 def _iban(value: str, cipher: Feistel) -> str | None:
     bare = _bare(value)
     country, check, account = bare[:2], bare[2:4], bare[4:]
-    if _iban_check(country, account) != check:
+    if len(bare) < SHORTEST_IBAN or _iban_check(country, account) != check:
         return None
     account = cipher.symbols(account, f"iban/{country}")
     return _shaped_like(value, country + _iban_check(country, account) + account)
@@ -165,16 +192,28 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    parts = next(filter(None, (re.fullmatch(form, value) for form in DATE_FORMS)))
-    month = MONTHS.index(parts["month"]) + 1 if parts["month"] in MONTHS else int(parts["month"])
-    try:
-        day = DAYS.index(date(int(parts["year"]), month, int(parts["day"])).toordinal())
-    except ValueError:
+    """An image that would be read in another form, as 03/04 is month first, is permuted again."""
+    if not (reading := _read_date(value)):
         return None
-    image = date.fromordinal(DAYS[cipher.number(day, len(DAYS), "date")])
-    return DATE_FORMS[parts.re.pattern].format(
-        year=image.year, month=image.month, day=image.day, name=MONTHS[image.month - 1]
-    )
+    form, day = reading
+    while True:
+        day = cipher.number(day, len(DAYS), "date")
+        image = date.fromordinal(DAYS[day])
+        name = MONTHS[image.month - 1]
+        written = form.format(year=image.year, month=image.month, day=image.day, name=name)
+        if _read_date(written) == (form, day):
+            return written.upper() if value.isupper() else written
+
+
+def _read_date(value: str) -> tuple[str, int] | None:
+    """The first form in which the value is one of ``DAYS``, and its place among them."""
+    for pattern, form in DATE_FORMS.items():
+        if parts := re.fullmatch(pattern, value):
+            month = MONTH_NUMBERS.get(parts["month"][:3].title()) or int(parts["month"])
+            with suppress(ValueError):
+                day = date(int(parts["year"]), month, int(parts["day"]))
+                return form, DAYS.index(day.toordinal())
+    return None
 
 
 def _email(value: str, cipher: Feistel) -> str | None:

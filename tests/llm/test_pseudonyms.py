@@ -1,6 +1,7 @@
 """Keyed pseudonyms. All numbers, addresses and keys here are made up for the tests."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -18,13 +19,17 @@ VALID = [
     ("card", "3782 822463 10005"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("iban", "GB82WEST12345698765432"),
+    ("iban", "NO93 8601 1117 947"),
     ("ssn", "078-05-1120"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202.555.0143"),
+    ("phone", "(202) 555 0143"),
     ("phone", "+44 20 7946 0958"),
     ("ipv4", "192.0.2.45"),
     ("date", "2000-02-29"),
     ("date", "12/31/1999"),
+    ("date", "25/12/1980"),
+    ("date", "05-03-1980"),
     ("date", "31.12.2099"),
     ("email", "Jo.Doe+7@example.com"),
 ]
@@ -67,6 +72,8 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
         "192.0.2.256",
         "1.2.3.4.5",
         "2001-02-29",
+        "13/13/1980",
+        "31 Apr 1980",
         "Version 2.0, 15 @ 3.50",
     ],
 )
@@ -84,6 +91,24 @@ def test_a_value_stays_linked_across_its_spellings():
     assert image("2021-03-05T10:00") == f"{year}-{month}-{day}T10:00"
 
 
+@pytest.mark.parametrize("word", ["EUR", "BIC X", "BANK", "2024", "A"])
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"])
+def test_a_word_after_an_iban_is_not_taken_for_its_last_group(iban, word):
+    assert image(iban) != iban
+    assert image(f"{iban} {word}") == f"{image(iban)} {word}"
+
+
+@pytest.mark.parametrize("form", ["%d/%m/%Y", "%m-%d-%Y", "%d-%m-%Y", "{} %b %Y", "%b {}, %Y"])
+@pytest.mark.parametrize("case", [str, str.upper])
+def test_every_day_of_a_year_is_hidden_and_restored(form, case):
+    days = [date(1980, 1, 1) + timedelta(number) for number in range(366)]
+    text = "; ".join(case(day.strftime(form).format(day.day)) for day in days)
+    hidden, places = rewrite(text, FORWARDS)
+    assert len(places) == len(set(hidden.split("; "))) == 366
+    assert hidden.count("1980") < 10 and hidden == case(hidden)
+    assert rewrite(hidden, BACKWARDS)[0] == text
+
+
 def test_neighbouring_values_are_each_found_and_placed():
     text = "5 May 2020 +1 (202) 555-0143 4111111111111111 192.0.2.45 jo.7@example.com!!"
     hidden, places = rewrite(text, FORWARDS)
