@@ -6,14 +6,14 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import with_computed
 from playtally.llm.columns import packed, text_or_empty
 from playtally.llm.hamming_trie import BITS, spanning_links
 from playtally.operators.graphs import connected_components
-from playtally.operators.joins import salted_join
+from playtally.operators.joins import Weighed, restricted, salted_join, sparse_left_join
 from playtally.sources.workspace import materialize
 
 SEED = 42
@@ -42,20 +42,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is the one with the smallest id; hashes of the rows decide between equal or null ids.
+    It is the one with the smallest id; hashes of the rows decide between equal or null ids. The
+    verdicts go to the texts: while they fit a broadcast, only a repeated row's text is shuffled.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, pair_rows)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
-    identity = F.struct("row.doc_id", F.xxhash64(text_or_empty("row.text")).alias("checksum"))
-    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        packed(docs)
-        .withColumn("identity", identity)
+    leads = F.col("identity") == F.col("leader")
+    contested = Weighed.of(
+        _grouped(docs, shingle_words, max_distance, pair_rows)
+        .groupBy(F.col("identity").cast("string").alias("name"))
+        .agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
+        .where(~F.col("leads") | (F.col("rows") > 1))
+        .drop("rows")
+    )
+    name = _identity(F.col("row.doc_id"), text_or_empty("row.text")).cast("string")
+    named = packed(docs).withColumn("name", name)
+    single = sparse_left_join(named, contested, "name").where(F.isnull("leads"))
+    repeats = Window.partitionBy("name").orderBy(F.xxhash64(F.col("row").cast("string")))
+    repeated = (
+        restricted(named, contested.rows.where("leads").select("name"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
-        .join(leaders, "identity", "left_semi")
-        .select("row.*")
     )
+    return single.select("row").union(repeated.select("row")).select("row.*")
+
+
+def _identity(doc_id: Column, text: Column) -> Column:
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("checksum"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, pair_rows: int) -> DataFrame:
@@ -66,7 +77,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, pair_rows:
     hashed = with_computed(
         texts, F.col("text").cast("binary"), partial(_hash_all, shingle_words), "fingerprint long"
     )
-    identity = F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("identity")
+    identity = _identity(F.col("doc_id"), F.col("text")).alias("identity")
     rows = materialize(hashed.select("doc_id", "fingerprint", identity))
 
     claim = F.struct(F.isnull("doc_id").alias("unnamed"), "identity")

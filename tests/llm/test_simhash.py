@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from playtally import settings
 from playtally.llm import queries
 from playtally.llm.hamming_trie import spanning_links
 from playtally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -96,3 +97,14 @@ def test_odd_rows_are_grouped(odd_docs, no_docs):
 def test_one_row_of_each_group_stays_with_its_columns(odd_docs):
     staying = [ODD_ROWS[place] for place in (0, 3, 5, 6, 7, 10, 11, 12)]
     assert_rows(drop_near_duplicates(odd_docs), [(*row, *CLASHING) for row in staying])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_bytes", [0, 512, 2**20])
+def test_the_same_rows_stay_however_the_verdicts_travel(spark, broadcast_bytes):
+    singles = [(number, prose(number, 50)) for number in range(100, 130)]
+    copies = [(number, prose(1, 50)) for number in range(40)]
+    rows = singles + copies + [copies[0], copies[7], (None, prose(2, 50))] * 30
+    with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        kept = drop_near_duplicates(table(spark, rows, "doc_id long, text string"))
+        assert_rows(kept, [*singles, copies[0], (None, prose(2, 50))])
