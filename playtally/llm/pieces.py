@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of documents.
 
-Each task cuts its texts into marked words, segments every distinct word of a slice once, in one
-walk over their trie, and gathers the ids back into the documents. Nothing is shuffled, and only
-the vocabulary is sent to the executors.
+Each task cuts its texts into marked words, a slice at a time. It segments the distinct words that
+it has not met yet in one walk over their trie, and gathers the ids back into the documents. Nothing
+is shuffled, and only the vocabulary is sent to the executors.
 """
 
 from functools import cached_property
@@ -21,6 +21,9 @@ from playtally.llm.piece_model import WORD_MARK, PieceModel
 from playtally.llm.viterbi import Segmenter
 from playtally.sources import files
 
+# A task forgets the words that it has segmented once they and their ids take this much.
+REMEMBERED_BYTES = 24 * 1024**2
+
 
 def load_model(spark: SparkSession, path: str) -> PieceModel:
     """The unigram or BPE model in a ``.model`` file, on any storage that Spark can reach."""
@@ -56,8 +59,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 class Codec:
     """Encodes and decodes Arrow arrays. Its tables are built in the task, at first use."""
 
-    def __init__(self, model: PieceModel):
-        self._model = model
+    def __init__(self, model: PieceModel, remembered_bytes: int = REMEMBERED_BYTES):
+        self._model, self._remembered_bytes = model, remembered_bytes
+        self._forget()
 
     def encode_checked(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         """The ids of each text, their number, and whether they decode to the text."""
@@ -68,11 +72,7 @@ class Codec:
         """The ids of each text."""
         words, first_words = self._marked_words(texts)
         coded = words.dictionary_encode()
-        order = pc.sort_indices(coded.dictionary)
-        in_order = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
-        ids, offsets = self._segmenter.segment(in_order)
-        segmented = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-        by_word = segmented.take(pc.sort_indices(order)).take(coded.indices)
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         by_text = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
         return by_text if self._model.byte_ids else self._fold_unknown_runs(by_text)
 
@@ -89,6 +89,23 @@ class Codec:
         )
         return pa.array(texts, pa.string())
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        if self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
+            self._forget()
+        met = pc.is_in(self._words, distinct)
+        old, old_ids = self._words.filter(met), self._ids.filter(met)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, old))).sort()
+        ids, offsets = self._segmenter.segment(new.to_numpy(zero_copy_only=False))
+        new_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        places = pc.index_in(distinct, pa.concat_arrays([old, new]))
+        return pa.concat_arrays([old_ids, new_ids]).take(places)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the place of each text's first word among them.
 

@@ -58,6 +58,13 @@ def test_unusual_texts_get_the_librarys_ids_and_come_back(model):
     assert all(lossless.to_pylist())
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 20_000, pieces.REMEMBERED_BYTES])
+def test_ids_do_not_depend_on_the_words_that_a_task_remembers(model, remembered_bytes):
+    codec, texts = pieces.Codec(model, remembered_bytes), random_texts([*"aeinst.é🙂  "], 1000)
+    for part in [texts[at : at + 100] for at in range(0, 1000, 50)] + [[""], texts[-10:]]:
+        assert codec.encode(pa.array(part)).to_pylist() == library(model).encode(part)
+
+
 def test_the_word_mark_reads_as_a_space_and_is_reported_as_a_loss(model):
     ids, _, lossless = pieces.Codec(model).encode_checked(pa.array(["a▁b", "a b"]))
     assert ids[0] == ids[1]
