@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.viewing import or_unknown
 from playtally.operators.joins import weighed_lookup
-from playtally.plans.dimensions import listing_counts, profile_counts
+from playtally.operators.partitions import KeyLayout
+from playtally.plans.dimensions import listing_counts
 from playtally.schemas import Inputs
 
 
@@ -14,17 +15,24 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
 
     A null stands for all values. The viewings and the profiles are each rolled up per user before
     they meet. A user then occurs once per cell, so viewers are a plain count and the sixteen
-    subsets never pass through a shuffle.
+    subsets never pass through a shuffle. A longer log takes more tasks, not larger ones.
     """
+    by_user = KeyLayout.of("user_id", inputs.watch_logs, inputs.users)
+    catalogue = weighed_lookup(listing_counts(inputs.movies, "genre"))
+    viewings = inputs.watch_logs.join(catalogue, "movie_id").select(
+        "user_id",
+        "genre",
+        or_unknown("device").alias("device"),
+        F.col("listings").alias("views"),
+        (F.col("watch_time") * F.col("listings")).alias("minutes"),
+    )
     usage = (
-        inputs.watch_logs.join(weighed_lookup(listing_counts(inputs.movies, "genre")), "movie_id")
-        .groupBy("user_id", "genre", or_unknown("device").alias("device"))
-        .agg(
-            F.sum("listings").alias("views"),
-            F.sum(F.col("watch_time") * F.col("listings")).alias("minutes"),
-        )
+        by_user.gather(viewings, ["views", "minutes"])
+        .groupBy("user_id", "genre", "device")
+        .agg(F.sum("views").alias("views"), F.sum("minutes").alias("minutes"))
     )
-    profiles = profile_counts(inputs.users, "country", "age_group")
+    listed = inputs.users.select("user_id", "country", "age_group", F.lit(1).alias("profiles"))
+    profiles = by_user.gather(listed, ["profiles"])
     return (
         _roll_up(usage, ["genre", "device"], ["views", "minutes"])
         .join(_roll_up(profiles, ["country", "age_group"], ["profiles"]), "user_id")
@@ -38,8 +46,8 @@ def viewing_cube(inputs: Inputs) -> DataFrame:
 
 
 def _roll_up(totals: DataFrame, columns: list[str], measures: list[str]) -> DataFrame:
-    """Each user's few totals summed for every subset of the columns, partitioned for the join."""
-    cells = totals.repartition("user_id")
+    """Each user's few totals summed for every subset of the columns, in the task that has them."""
+    cells = totals
     for column in columns:
         cells = cells.withColumn(column, F.explode(F.array(column, F.lit(None))))
     return cells.groupBy("user_id", *columns).agg(*(F.sum(name).alias(name) for name in measures))

@@ -123,6 +123,12 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
 
 def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """The rows that an action writes to shuffles, from an event log kept in a new folder."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of an action, from an event log kept in a new folder."""
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     options = context.getConf()
@@ -141,8 +147,7 @@ def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def _order(row: tuple) -> tuple:
