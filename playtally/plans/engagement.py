@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import day_index, day_name, moment, week_start
 from playtally.functions.viewing import engagement_level
 from playtally.operators.joins import weighed_lookup
+from playtally.operators.partitions import KeyLayout
 from playtally.operators.ranking import leader, percent, rank_by, share, total
 from playtally.plans.cleaning import dated
 from playtally.plans.dimensions import listing_counts
@@ -80,15 +81,27 @@ def level_transitions(viewings: DataFrame) -> DataFrame:
 def viewing_habits(viewings: DataFrame) -> DataFrame:
     """Each viewer's prime hour and weekday, main device, active days and longest daily streak.
 
-    One scan counts every user's viewings by date, by hour and by device. What is then ordered per
-    user is limited by the calendar and the devices, not by the number of viewings.
+    Every user's viewings are counted by date, by hour and by device. What is then ordered per user
+    is limited by the calendar and the devices, not by the number of viewings. A longer log takes
+    more tasks, not larger ones.
     """
-    facets = ["date", "hour", "device"]
+    facets = {
+        "date": F.col("timestamp").cast("date"),
+        "hour": F.hour("timestamp"),
+        "device": F.col("device"),
+    }
+    timed = dated(viewings).withColumns(facets).select("user_id", *facets, F.lit(1).alias("views"))
+
+    def only(facet: str) -> Column:
+        return F.struct(*(F.when(F.lit(name == facet), F.col(name)).alias(name) for name in facets))
+
+    # Unlike grouping sets, a generator keeps the partitioning by user.
     counts = (
-        dated(viewings)
-        .withColumns({"date": F.col("timestamp").cast("date"), "hour": F.hour("timestamp")})
-        .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
-        .agg(F.count("*").alias("views"))
+        KeyLayout.of("user_id", timed)
+        .gather(timed, ["views"])
+        .select("user_id", "views", F.inline(F.array(*map(only, facets))))
+        .groupBy("user_id", *facets)
+        .agg(F.sum("views").alias("views"))
     )
 
     by_date = Window.partitionBy("user_id").orderBy("date")

@@ -27,7 +27,7 @@ def busy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("busy"), tables)
 
 
-@pytest.mark.parametrize("name", ["viewing_cube"])
+@pytest.mark.parametrize("name", ["viewing_cube", "user_viewing_habits"])
 def test_no_task_gets_much_more_than_its_share_of_rows(spark, busy_dir, tmp_path, name):
     def run() -> None:
         assert_matches_statement(all_queries()[name](spark, busy_dir), name, busy_dir)
