@@ -1,11 +1,12 @@
 """The inputs and all five marts in one store, kept equal to a rebuild without making one.
 
-Every user counts in the aggregate marts independently of all others. A change to some users is
-therefore applied by taking away what they contributed before and adding what they contribute now.
+Every viewing counts in the genre trends, and every week of a user in the active users,
+independently of all others. A change to some of them is therefore applied by taking away what they
+contributed before and adding what they contribute now.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -16,7 +17,7 @@ from playtally.concurrency import run_together
 from playtally.functions.numbers import sum_or_zero
 from playtally.jobs.maintained import AS_OF, MaintainedTable, as_of_row, settled_as_of
 from playtally.operators.frames import union_all
-from playtally.operators.joins import restricted, weighed_lookup
+from playtally.operators.joins import Weighed, restricted, sieve, weighed_lookup
 from playtally.plans import marts
 from playtally.plans.catalogue import changed_titles
 from playtally.plans.cleaning import clean, clean_movies
@@ -45,6 +46,7 @@ MEASURES = {
     "daily_active_users": "daily_active_users",
     "weekly_active_users": "weekly_active_users",
 }
+AGGREGATES = "genre_trends", "daily_active_users", "weekly_active_users"
 
 
 class Warehouse(MaintainedTable):
@@ -94,26 +96,12 @@ class Warehouse(MaintainedTable):
 
         added = Inputs(*run_together(self.store.spark, (partial(append, feed) for feed in FEEDS)))
         stored, new = clean(self._inputs()), clean(added)
-        stored = stored._replace(movies=materialize(stored.movies))
-        catalogue = materialize(clean_movies(self.table("movies").union(added.movies)))
-        touched = (
-            new.watch_logs,
-            restricted(stored.watch_logs, changed_titles(stored.movies, catalogue)),
-            restricted(stored.watch_logs, new.users.select("user_id")),
+        steps = (
+            partial(self._rewritten_rows, stored, new, self.table("movies").union(added.movies)),
+            partial(marts.active_user_gains, stored.watch_logs, new.watch_logs),
         )
-        pairs = materialize(union_all(touched).select("user_id", "movie_id").distinct())
-
-        # From here on, only the rows of the touched users are read.
-        users = weighed_lookup(pairs.select("user_id").distinct())
-        before = Inputs(*map(materialize, _of_users(stored, users)))
-        logs, profiles = before.watch_logs.union(new.watch_logs), before.users.union(new.users)
-        after = Inputs(logs, catalogue, profiles)
-        viewings = restricted(logs, pairs)
-        rewritten = {
-            "watch_summary": marts.watch_summary(after._replace(watch_logs=viewings)),
-            "user_engagement": marts.user_engagement(after, self.as_of),
-        }
-        self._write(commit, rewritten | self._corrected_aggregates({-1: before, 1: after}))
+        (rewritten, genres), active_users = run_together(self.store.spark, steps)
+        self._write(commit, rewritten | self._corrected_aggregates([genres, *active_users]))
 
     def erase_closed_accounts(self, updates: DataFrame) -> list[str]:
         """Remove every row of the accounts whose last change closed them, and correct the counts.
@@ -128,7 +116,8 @@ class Warehouse(MaintainedTable):
         personal = "watch_logs", "users", "watch_summary", "user_engagement"
         remaining = {name: self.table(name).join(closed, "user_id", "anti") for name in personal}
         unchanged = {name: self.table(name) for name in ("movies", FILES.name)}
-        corrected = self._corrected_aggregates({-1: _of_users(clean(self._inputs()), closed)})
+        erased = _contribution(_of_users(clean(self._inputs()), closed))
+        corrected = self._corrected_aggregates(map(_negated, erased))
         with self.store.commit("(erasure)", replace=True) as commit:
             self._write(commit, remaining | unchanged | corrected)
         self.store.discard_own_versions()
@@ -139,18 +128,56 @@ class Warehouse(MaintainedTable):
     def _inputs(self) -> Inputs:
         return Inputs(*map(self.table, Inputs._fields))
 
-    def _corrected_aggregates(self, parts: Mapping[int, Inputs]) -> dict[str, DataFrame]:
-        """The three aggregate marts, with the counts of some users added or, at -1, taken away."""
-        changes = {sign: _contribution(inputs) for sign, inputs in parts.items()}
+    def _rewritten_rows(
+        self, stored: Inputs, new: Inputs, raw_movies: DataFrame
+    ) -> tuple[dict[str, DataFrame], DataFrame]:
+        """The rows that a delivery replaces in the two keyed marts, and its change to the genres.
+
+        A large delivery reaches most users, but few of their viewings. Only the viewings of the
+        touched pairs of user and title are therefore set aside; the rest are merely summed up.
+        """
+        spark, logs = self.store.spark, stored.watch_logs.union(new.watch_logs)
+
+        # Titles that nobody played count in the medians, but need not weigh on the joins.
+        played = weighed_lookup(logs.select("movie_id").distinct())
+        versions = stored.movies, clean_movies(raw_movies)
+        shown = (movies.join(played, "movie_id", "semi") for movies in versions)
+        earlier, catalogue = run_together(spark, (partial(materialize, rows) for rows in shown))
+
+        key = ["user_id", "movie_id"]
+        profiled = new.users.select("user_id")
+        touched = (
+            new.watch_logs,
+            restricted(stored.watch_logs, changed_titles(earlier, catalogue)),
+            restricted(sieve(stored.watch_logs, profiled)[0], profiled),
+        )
+        pairs = Weighed.of(union_all(touched).select(key).distinct())
+        users = weighed_lookup(pairs.rows.select("user_id").distinct())
+        affected = (
+            sieve(stored.watch_logs, pairs.rows)[0].join(pairs.lookup, key, "semi"),
+            stored.users.join(users, "user_id", "semi"),
+        )
+        viewings, profiles = run_together(spark, (partial(materialize, rows) for rows in affected))
+
+        after = Inputs(viewings.union(new.watch_logs), catalogue, profiles.union(new.users))
+        whole = after._replace(watch_logs=logs)
+        steps = (
+            partial(marts.watch_summary, after),
+            partial(marts.user_engagement, whole, self.as_of, among=users),
+            partial(marts.genre_counts, Inputs(viewings, earlier, profiles), "country"),
+            partial(marts.genre_counts, after, "country"),
+        )
+        summary, engagement, genres_before, genres_after = run_together(spark, steps)
+        rewritten = {"watch_summary": summary, "user_engagement": engagement}
+        return rewritten, genres_after.union(_negated(genres_before))
+
+    def _corrected_aggregates(self, changes: Iterable[DataFrame]) -> dict[str, DataFrame]:
+        """The :data:`AGGREGATES`, each with its change added: rows of its keys and its measure."""
         corrected = {}
-        for name, shape in changes[-1].items():
-            *keys, measure = shape.columns
-            signed = (
-                counts[name].withColumn(measure, sign * F.col(measure))
-                for sign, counts in changes.items()
-            )
+        for name, change in zip(AGGREGATES, changes, strict=True):
+            *keys, measure = change.columns
             corrected[name] = (
-                union_all([self.table(name), *signed])
+                union_all([self.table(name), change])
                 .groupBy(keys)
                 .agg(F.sum(measure).alias(measure))
                 .where(F.col(measure) > 0)
@@ -171,8 +198,11 @@ def _of_users(inputs: Inputs, users: DataFrame) -> Inputs:
     )
 
 
-def _contribution(inputs: Inputs) -> dict[str, DataFrame]:
-    """What cleaned inputs count for in each aggregate mart: its keys, then its measure."""
-    daily, weekly = marts.active_user_marts(inputs.watch_logs)
-    genres = marts.genre_counts(inputs, "country")
-    return {"genre_trends": genres, "daily_active_users": daily, "weekly_active_users": weekly}
+def _contribution(inputs: Inputs) -> tuple[DataFrame, ...]:
+    """What cleaned inputs count for in each of the :data:`AGGREGATES`."""
+    return marts.genre_counts(inputs, "country"), *marts.active_user_marts(inputs.watch_logs)
+
+
+def _negated(counts: DataFrame) -> DataFrame:
+    measure = counts.columns[-1]
+    return counts.withColumn(measure, -F.col(measure))

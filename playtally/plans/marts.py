@@ -27,6 +27,7 @@ from playtally.operators.joins import (
     Weighed,
     left_join_many,
     salted_join,
+    sieve,
     sparse_left_join,
     weighed_lookup,
 )
@@ -132,12 +133,21 @@ def with_completion(viewings: DataFrame) -> DataFrame:
 
 
 def user_engagement(
-    inputs: Inputs, as_of: datetime, levels: Mapping[str, float] = ENGAGEMENT_LEVELS
+    inputs: Inputs,
+    as_of: datetime,
+    levels: Mapping[str, float] = ENGAGEMENT_LEVELS,
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """Each viewer's totals, profile, tenure, minutes per day and engagement level."""
+    """Each viewer's totals, profile, tenure, minutes per day and engagement level.
+
+    ``among`` is a lookup of the only user ids wanted. It is joined to the totals, so that no
+    viewing is shuffled for it; Spark moves the join down to the scan if it is a broadcast.
+    """
     logs, movies, users = inputs
     steps = partial(user_totals, logs, movies), partial(Weighed.of, repeated_profiles(users))
     totals, repeated = run_together(logs.sparkSession, steps)
+    if among is not None:
+        totals = totals.join(among, "user_id", "semi")
     return with_engagement(totals, users, as_of, levels, repeated).select(*MARTS["user_engagement"])
 
 
@@ -245,6 +255,26 @@ def active_user_marts(viewings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return daily_active_users(patterns), weekly_active_users(patterns)
 
 
+def active_user_gains(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``new`` viewings add to the :func:`active_user_marts` of the ``stored`` ones.
+
+    Only a user's stored viewings in the week of a new one matter, and little more is shuffled.
+    """
+    key = ["user_id", "week_start"]
+    weeks = materialize(user_weeks(new))
+    placed = dated(stored).withColumn("week_start", week_start(F.col("timestamp")))
+    nearby, _ = sieve(placed, weeks.select(key))
+    moves = materialize(
+        weeks.join(user_weeks(nearby).withColumnRenamed("days", "known"), key, "left")
+        .groupBy("week_start", "days", "known")
+        .agg(F.count("*").alias("users"))
+    )
+    now = moves.withColumn("days", F.col("days").bitwiseOR(F.zeroifnull("known")))
+    undone = moves.withColumns({"days": F.col("known"), "users": -F.col("users")})
+    patterns = now.union(undone.dropna(subset="days"))
+    return daily_active_users(patterns), weekly_active_users(patterns)
+
+
 def daily_active_users(patterns: DataFrame) -> DataFrame:
     """From :func:`week_patterns`: distinct viewers per date. Days without viewings have no row."""
     return (

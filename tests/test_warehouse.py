@@ -1,11 +1,13 @@
 """Deliveries, erasures and catalogue corrections leave stored marts equal to a rebuild."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playtally import settings
 from playtally.jobs.incremental import CorrectedWatchSummary
 from playtally.jobs.warehouse import TABLES, Warehouse
 from playtally.plans.cleaning import clean
@@ -14,7 +16,16 @@ from playtally.queries.data import AS_OF
 from playtally.schemas import CSV_LINES, FEEDS, MOVIE_UPDATES, MOVIES, USER_UPDATES, USERS, Inputs
 from playtally.sources.marts import read_marts
 from playtally.sources.tables import read_inputs, read_table
-from tests.helpers import assert_matches_statement, assert_rows, at, frame, log, tuples
+from tests.helpers import (
+    assert_matches_statement,
+    assert_rows,
+    at,
+    configured,
+    frame,
+    log,
+    shuffled_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -78,6 +89,29 @@ def test_files_are_loaded_whole_and_once_and_only_touched_rows_are_rewritten(spa
     assert_equals_a_rebuild(warehouse)
 
 
+def test_a_delivery_that_reaches_every_user_does_not_shuffle_their_histories(spark, tmp_path):
+    ids, weeks = [f"U{n}" for n in range(1000)], range(100)
+    days = [(AS_OF - timedelta(weeks=n + 1)).date() for n in weeks]
+    logs = log(spark, *((user, f"M{n}", 30, str(days[n])) for user in ids for n in weeks))
+    movies = [(f"M{n}", "A", "Drama", "60" if n else None, 0) for n in weeks]
+    users = [(user, None, at("2022-01-01"), "UK", None) for user in ids]
+    raw = Inputs(logs, frame(spark, movies, MOVIES), frame(spark, users, USERS))
+    again = (f"{user},M1,10,TV,{days[0] + timedelta(n % 8)}" for n, user in enumerate(ids))
+    unplayed = (f"N{n},B,Drama,120,2020" for n in range(500))
+    files = {
+        1: ("watch_logs", *again, "V1,N1,10,TV,2025-01-20", "U1,M2,10,TV,"),
+        2: ("movies", *unplayed, "M3,C,War,90,2020"),
+        3: ("users", "U3,,,USA,", "V1,,,UK,"),
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "store"), AS_OF).start(raw)
+    lines = delivery(spark, files)
+    limits = {settings.BROADCAST_BYTES: 16_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, limits):
+        moved = shuffled_rows(spark, tmp_path / "events", lambda: warehouse.load(lines, "monday"))
+    assert moved < len(ids) * len(weeks)
+    assert_equals_a_rebuild(warehouse)
+
+
 def closing(spark, *changes: tuple[str, bool]):
     rows = [(n, user, AS_OF, deleted, *[None] * 4) for n, (user, deleted) in enumerate(changes)]
     return frame(spark, rows, USER_UPDATES)
